@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for queries whose result SQL can state exactly.
+
+Each statement reads the tables as views under their own names and returns the
+same rows as the query of the same name.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -394,3 +394,90 @@ def topic_terms_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the file model's topic words as keyed records into a new topic-term table."""
     target = new_work_dir(spark, "topic-terms")
     return export_topic_terms(file_job(spark, root).topic_terms, target)
+
+
+# -- reference SQL (DuckDB) -------------------------------------------------------
+# Each statement reads text_files as a view and returns the rows of the query of
+# the same purpose; tests compare the two.
+
+KEPT_TOKENS_SQL = r"""
+WITH split AS (
+  SELECT path, length(content) > 0 AS is_doc,
+         string_split_regex(lower(content), '[ \t\n\v\f\r]+') AS words
+  FROM text_files
+)
+SELECT path, is_doc,
+       list_filter(words, lambda w: length(w) > 3 AND regexp_full_match(w, '\p{L}+')
+                              AND NOT regexp_matches(w, '[\x{10000}-\x{10FFFF}]')) AS tokens
+FROM split
+"""
+
+TERM_COUNTS_SQL = f"""
+WITH kept AS ({KEPT_TOKENS_SQL}), terms AS (SELECT unnest(tokens) AS term FROM kept)
+SELECT term, count(*)::BIGINT AS n FROM terms GROUP BY term
+"""
+
+TOP_300_TERMS_SQL = f"""
+WITH counts AS ({TERM_COUNTS_SQL})
+SELECT (row_number() OVER (ORDER BY n DESC, term) - 1)::INTEGER AS rank, term, n
+FROM counts ORDER BY n DESC, term LIMIT 300
+"""
+
+VOCABULARY_SQL = f"""
+WITH counts AS ({TERM_COUNTS_SQL}),
+ranked AS (SELECT term, n, row_number() OVER (ORDER BY n DESC, term) - 1 AS r FROM counts)
+SELECT (r - 300)::INTEGER AS term_id, term, n FROM ranked WHERE r >= 300
+"""
+
+REMAINING_TERMS_SQL = f"SELECT term, n FROM ({VOCABULARY_SQL})"
+
+DOC_IDS_SQL = """
+SELECT (row_number() OVER (ORDER BY path) - 1)::BIGINT AS doc_id, path
+FROM text_files WHERE length(content) > 0
+"""
+
+ENCODED_TOKENS_SQL = f"""
+WITH kept AS ({KEPT_TOKENS_SQL}), ids AS ({DOC_IDS_SQL}), vocab AS ({VOCABULARY_SQL}),
+pos AS (
+  SELECT ids.doc_id, unnest(range(len(kept.tokens))) AS pos, unnest(kept.tokens) AS term
+  FROM kept JOIN ids USING (path)
+)
+SELECT pos.doc_id, pos.pos::INTEGER AS pos, vocab.term_id FROM pos JOIN vocab USING (term)
+"""
+
+DECODED_TOKENS_SQL = f"""
+WITH enc AS ({ENCODED_TOKENS_SQL}), vocab AS ({VOCABULARY_SQL})
+SELECT enc.doc_id, enc.pos, vocab.term FROM enc JOIN vocab USING (term_id)
+"""
+
+DOC_TERM_COUNTS_SQL = f"""
+WITH enc AS ({ENCODED_TOKENS_SQL})
+SELECT doc_id, term_id, count(*)::BIGINT AS n FROM enc GROUP BY doc_id, term_id
+"""
+
+COUNT_VECTORS_SQL = f"""
+WITH dtc AS ({DOC_TERM_COUNTS_SQL}), ids AS ({DOC_IDS_SQL}),
+v AS (SELECT count(*)::INTEGER AS size FROM ({VOCABULARY_SQL})),
+per_doc AS (
+  SELECT doc_id, list(term_id ORDER BY term_id) AS indices,
+         list(n::DOUBLE ORDER BY term_id) AS "values"
+  FROM dtc GROUP BY doc_id
+)
+SELECT ids.doc_id, v.size,
+       coalesce(per_doc.indices, []::INTEGER[]) AS indices,
+       coalesce(per_doc."values", []::DOUBLE[]) AS "values"
+FROM ids CROSS JOIN v LEFT JOIN per_doc USING (doc_id)
+"""
+
+VOCABULARY_SUMMARY_SQL = f"""
+WITH kept AS ({KEPT_TOKENS_SQL}), counts AS ({TERM_COUNTS_SQL}), vocab AS ({VOCABULARY_SQL}),
+dtc AS ({DOC_TERM_COUNTS_SQL})
+SELECT
+  (SELECT count(*) FROM text_files)::BIGINT AS files,
+  (SELECT count(*) FROM kept WHERE is_doc)::BIGINT AS documents,
+  (SELECT coalesce(sum(len(tokens)), 0) FROM kept)::BIGINT AS kept_tokens,
+  (SELECT count(*) FROM counts)::BIGINT AS distinct_terms,
+  (SELECT count(*) FROM vocab)::BIGINT AS vocab_size,
+  (SELECT coalesce(sum(n), 0) FROM vocab)::BIGINT AS vocab_tokens,
+  ((SELECT count(*) FROM kept WHERE is_doc) - (SELECT count(DISTINCT doc_id) FROM dtc))::BIGINT AS empty_vector_docs
+"""

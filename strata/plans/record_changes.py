@@ -37,3 +37,44 @@ def record_bulk_upsert(spark: SparkSession, root: str) -> DataFrame:
     folder = new_work_dir(spark, "record-index-upserted")
     write_record_index(merged, folder)
     return spark.read.parquet(folder)
+
+
+# -- reference SQL (DuckDB) -------------------------------------------------------
+# A decided value may be null, and arg_max skips null values, so values travel
+# wrapped in one-element lists.
+
+PATCHED_INDEX_SQL = """
+WITH cur AS (
+  SELECT record_id, index_name, kind, region, amount, score, tags FROM search_records
+  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY version DESC) = 1
+),
+p AS (SELECT DISTINCT ON (seq) * FROM record_patches),
+d AS (
+  SELECT record_id,
+    arg_max(index_name, seq) AS index_name,
+    max(seq) FILTER (WHERE kind IS NOT NULL OR list_contains(set_null, 'kind')) AS kind_seq,
+    (arg_max([CASE WHEN list_contains(set_null, 'kind') THEN NULL ELSE kind END], seq)
+      FILTER (WHERE kind IS NOT NULL OR list_contains(set_null, 'kind')))[1] AS kind,
+    max(seq) FILTER (WHERE region IS NOT NULL OR list_contains(set_null, 'region')) AS region_seq,
+    (arg_max([CASE WHEN list_contains(set_null, 'region') THEN NULL ELSE region END], seq)
+      FILTER (WHERE region IS NOT NULL OR list_contains(set_null, 'region')))[1] AS region,
+    max(seq) FILTER (WHERE amount IS NOT NULL OR list_contains(set_null, 'amount')) AS amount_seq,
+    (arg_max([CASE WHEN list_contains(set_null, 'amount') THEN NULL ELSE amount END], seq)
+      FILTER (WHERE amount IS NOT NULL OR list_contains(set_null, 'amount')))[1] AS amount,
+    max(seq) FILTER (WHERE score IS NOT NULL OR list_contains(set_null, 'score')) AS score_seq,
+    (arg_max([CASE WHEN list_contains(set_null, 'score') THEN NULL ELSE score END], seq)
+      FILTER (WHERE score IS NOT NULL OR list_contains(set_null, 'score')))[1] AS score,
+    max(seq) FILTER (WHERE tags IS NOT NULL OR list_contains(set_null, 'tags')) AS tags_seq,
+    (arg_max([CASE WHEN list_contains(set_null, 'tags') THEN NULL ELSE tags END], seq)
+      FILTER (WHERE tags IS NOT NULL OR list_contains(set_null, 'tags')))[1] AS tags
+  FROM p GROUP BY record_id
+)
+SELECT coalesce(cur.record_id, d.record_id) AS record_id,
+       coalesce(cur.index_name, d.index_name) AS index_name,
+       CASE WHEN d.kind_seq IS NOT NULL THEN d.kind ELSE cur.kind END AS kind,
+       CASE WHEN d.region_seq IS NOT NULL THEN d.region ELSE cur.region END AS region,
+       CASE WHEN d.amount_seq IS NOT NULL THEN d.amount ELSE cur.amount END AS amount,
+       CASE WHEN d.score_seq IS NOT NULL THEN d.score ELSE cur.score END AS score,
+       CASE WHEN d.tags_seq IS NOT NULL THEN d.tags ELSE cur.tags END AS tags
+FROM cur FULL OUTER JOIN d ON cur.record_id = d.record_id
+"""

@@ -181,3 +181,106 @@ def record_scan_export_json(spark: SparkSession, root: str, source_id: int = 17)
     folder = new_work_dir(spark, "record-export")
     S.export_json_lines(S.to_json_documents(cur, "record_id"), folder)
     return S.read_json_lines(spark, folder, "record_id")
+
+
+# -- reference SQL (DuckDB) -------------------------------------------------------
+# Each statement reads search_records as a view; CURRENT_RECORDS_SQL is the
+# record index every other statement starts from.
+
+CURRENT_RECORDS_SQL = """
+SELECT * FROM search_records
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY version DESC) = 1
+"""
+
+PROJECTED_RECORDS_SQL = f"SELECT record_id, kind, amount, tags FROM ({CURRENT_RECORDS_SQL})"
+
+TERM_MATCHES_SQL = f"""
+WITH cur AS ({CURRENT_RECORDS_SQL})
+SELECT 'kind' AS clause, record_id FROM cur WHERE kind = 'alert'
+UNION ALL
+SELECT 'tags' AS clause, record_id FROM cur WHERE list_contains(tags, 'prod')
+"""
+
+RANGE_MATCHES_SQL = f"SELECT record_id, amount FROM ({CURRENT_RECORDS_SQL}) WHERE amount BETWEEN 10 AND 100"
+
+ALL_CLAUSE_MATCHES_SQL = f"""
+SELECT record_id, kind, amount, tags FROM ({CURRENT_RECORDS_SQL})
+WHERE kind = 'alert' AND list_contains(tags, 'prod') AND amount BETWEEN 10 AND 100
+"""
+
+MATCH_COUNT_SQL = f"""
+SELECT count(*) FILTER (WHERE kind = 'alert' AND list_contains(tags, 'prod') AND amount BETWEEN 10 AND 100)::BIGINT
+         AS matches,
+       count(*)::BIGINT AS total
+FROM ({CURRENT_RECORDS_SQL})
+"""
+
+MIN_MAX_SQL = f"""
+WITH cur AS ({CURRENT_RECORDS_SQL})
+SELECT 'amount' AS field, min(amount)::DOUBLE AS min_double, max(amount)::DOUBLE AS max_double,
+       min(amount)::BIGINT AS min_long, max(amount)::BIGINT AS max_long FROM cur
+UNION ALL
+SELECT 'score', min(score), max(score), trunc(min(score))::BIGINT, trunc(max(score))::BIGINT FROM cur
+"""
+
+TAG_FACET_SQL = f"""
+WITH cur AS ({CURRENT_RECORDS_SQL}),
+vals AS (SELECT record_id, unnest(list_distinct(tags)) AS value FROM cur),
+counts AS (SELECT value, count(*)::BIGINT AS count FROM vals WHERE value IS NOT NULL GROUP BY value)
+SELECT (row_number() OVER (ORDER BY count DESC, value) - 1)::INTEGER AS rank, value, count
+FROM counts ORDER BY count DESC, value LIMIT 100
+"""
+
+SOURCE_TAG_FACETS_SQL = f"""
+WITH cur AS ({CURRENT_RECORDS_SQL}),
+outer_counts AS (SELECT source_id, count(*)::BIGINT AS source_count FROM cur GROUP BY source_id),
+outer_top AS (SELECT * FROM outer_counts ORDER BY source_count DESC, source_id LIMIT 100),
+vals AS (
+  SELECT c.source_id, unnest(list_distinct(c.tags)) AS tag
+  FROM cur c JOIN outer_top USING (source_id)
+),
+inner_counts AS (
+  SELECT source_id, tag, count(*)::BIGINT AS tag_count FROM vals WHERE tag IS NOT NULL GROUP BY source_id, tag
+),
+inner_top AS (
+  SELECT *, (row_number() OVER (PARTITION BY source_id ORDER BY tag_count DESC, tag) - 1)::INTEGER AS tag_rank
+  FROM inner_counts QUALIFY tag_rank < 10
+)
+SELECT o.source_id, o.source_count, i.tag, i.tag_count, i.tag_rank
+FROM outer_top o LEFT JOIN inner_top i USING (source_id)
+"""
+
+INDEX_REGION_FACETS_SQL = f"""
+WITH hits AS (SELECT * FROM ({CURRENT_RECORDS_SQL}) WHERE kind = 'alert' AND amount BETWEEN 10 AND 1000),
+total AS (SELECT count(*)::BIGINT AS total_hits FROM hits),
+outer_top AS (
+  SELECT index_name, count(*)::BIGINT AS index_count FROM hits GROUP BY index_name
+  ORDER BY index_count DESC, index_name LIMIT 100
+),
+inner_top AS (
+  SELECT index_name, region, count(*)::BIGINT AS region_count FROM hits
+  WHERE region IS NOT NULL AND index_name IN (SELECT index_name FROM outer_top)
+  GROUP BY index_name, region
+  QUALIFY row_number() OVER (PARTITION BY index_name ORDER BY region_count DESC, region) <= 10
+)
+SELECT o.index_name, o.index_count, i.region, i.region_count, total.total_hits
+FROM outer_top o LEFT JOIN inner_top i USING (index_name) CROSS JOIN total
+"""
+
+EU_WEST_PAGE_SQL = f"""
+WITH m AS (
+  SELECT (row_number() OVER (ORDER BY record_id) - 1)::BIGINT AS pos, record_id, region, amount
+  FROM ({CURRENT_RECORDS_SQL}) WHERE region = 'eu-west'
+)
+SELECT * FROM m WHERE pos BETWEEN 1000 AND 1999
+"""
+
+SOURCE_METRIC_SCAN_SQL = f"""
+SELECT (row_number() OVER (ORDER BY record_id) - 1)::BIGINT AS pos, record_id, source_id, kind, amount
+FROM ({CURRENT_RECORDS_SQL}) WHERE kind = 'metric' AND source_id = 17
+"""
+
+US_EAST_SMALL_SQL = f"""
+SELECT record_id, region, amount, geo FROM ({CURRENT_RECORDS_SQL})
+WHERE region = 'us-east' AND amount BETWEEN 0 AND 500
+"""

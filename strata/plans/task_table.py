@@ -202,3 +202,67 @@ def restore_labels(spark: SparkSession, root: str) -> DataFrame:
     """Status indexes turned back into labels from the label list kept with the index."""
     indexed = index_labels(spark, root)
     return L.restore_labels(indexed.select("task_id", "status_index"), "status_index", "restored")
+
+
+# -- reference SQL (DuckDB) -------------------------------------------------------
+
+_LATEST_UPDATES = """
+upd AS (
+  SELECT DISTINCT ON (change_id) * FROM task_changes WHERE lower(trim(op)) = 'update' AND task_id IS NOT NULL
+),
+latest AS (
+  SELECT task_id,
+    arg_max(status, change_id) FILTER (WHERE status IS NOT NULL) AS status,
+    arg_max(priority, change_id) FILTER (WHERE priority IS NOT NULL) AS priority,
+    arg_max(params_json, change_id) FILTER (WHERE params_json IS NOT NULL) AS params_json,
+    arg_max(note, change_id) FILTER (WHERE note IS NOT NULL) AS note
+  FROM upd GROUP BY task_id
+)
+"""
+
+UPDATED_TASKS_SQL = f"""
+WITH {_LATEST_UPDATES}
+SELECT t.task_id, t.source_id, t.user_id, t.algorithm,
+       coalesce(l.status, t.status) AS status, coalesce(l.priority, t.priority) AS priority, t.score,
+       coalesce(l.params_json, t.params_json) AS params_json, coalesce(l.note, t.note) AS note,
+       t.payload, t.created_at, t.updated_at
+FROM tasks t LEFT JOIN latest l USING (task_id)
+"""
+
+ALL_TASKS_SQL = "SELECT * FROM tasks"
+
+TASKS_WITHOUT_NOTE_SQL = "SELECT * FROM tasks WHERE note IS DISTINCT FROM 'o''neil asked for this'"
+
+TASKS_WITHOUT_HIGH_PRIORITY_LOW_SCORE_SQL = "SELECT * FROM tasks WHERE NOT coalesce(priority > 7 AND score < 0.5, false)"
+
+INSERTED_TASKS_SQL = """
+WITH ins AS (SELECT DISTINCT ON (change_id) * FROM task_changes WHERE lower(trim(op)) = 'insert')
+SELECT ((SELECT coalesce(max(task_id), 0) FROM tasks) + row_number() OVER (ORDER BY change_id))::BIGINT AS task_id,
+       change_id, source_id, user_id, algorithm, status, priority, params_json, note
+FROM ins
+"""
+
+APPLIED_CHANGE_LOG_SQL = f"""
+WITH {_LATEST_UPDATES},
+del AS (SELECT DISTINCT task_id FROM task_changes WHERE lower(trim(op)) = 'delete' AND task_id IS NOT NULL),
+ins AS (SELECT DISTINCT ON (change_id) * FROM task_changes WHERE lower(trim(op)) = 'insert')
+SELECT t.task_id, t.source_id, t.user_id, t.algorithm,
+       coalesce(l.status, t.status) AS status, coalesce(l.priority, t.priority) AS priority, t.score,
+       coalesce(l.params_json, t.params_json) AS params_json, coalesce(l.note, t.note) AS note,
+       t.payload, t.created_at, t.updated_at
+FROM tasks t LEFT JOIN latest l USING (task_id)
+WHERE t.task_id NOT IN (SELECT task_id FROM del)
+UNION ALL
+SELECT ((SELECT coalesce(max(task_id), 0) FROM tasks) + row_number() OVER (ORDER BY change_id))::BIGINT,
+       source_id, user_id, algorithm, status, priority, NULL::DOUBLE, params_json, note, NULL::BLOB,
+       changed_at, NULL::TIMESTAMP
+FROM ins
+"""
+
+STATUS_INDEX_SQL = """
+WITH labels AS (
+  SELECT status, (row_number() OVER (ORDER BY count(*) DESC, status) - 1)::DOUBLE AS status_index
+  FROM tasks WHERE status IS NOT NULL GROUP BY status
+)
+SELECT t.task_id, t.status, l.status_index FROM tasks t LEFT JOIN labels l USING (status)
+"""

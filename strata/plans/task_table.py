@@ -86,6 +86,16 @@ def apply_task_changes(table: DataFrame, changes: DataFrame, first_new_id: int |
     return updated.select(*TASK_COLUMNS).unionByName(new_rows)
 
 
+def apply_keyed_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """As :func:`apply_task_changes`, for a log whose inserts already carry their task_id."""
+    updates = changes_of_kind(changes, "update").where(F.col("task_id").isNotNull())
+    deletes = changes_of_kind(changes, "delete").where(F.col("task_id").isNotNull()).select("task_id")
+    kept = C.delete_keys(table, deletes, "task_id")
+    updated = C.update_by_key(kept, updates, "task_id", "change_id", UPDATABLE)
+    inserts = changes_of_kind(changes, "insert").select("task_id", "change_id", *INSERTED, "changed_at")
+    return updated.select(*TASK_COLUMNS).unionByName(as_task_rows(inserts, table.schema))
+
+
 def apply_change_log(table: DataFrame, changes: DataFrame, out_folder: str, applied: DataFrame | None = None) -> None:
     """Apply the changes not yet in ``applied`` and write the new table version and
     the ledger of applied change ids into ``out_folder``.

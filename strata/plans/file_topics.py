@@ -23,7 +23,7 @@ from strata.operators import topics as T
 from strata.operators import vectors as V
 from strata.operators import vocabulary as voc
 from strata.operators.ranking import dense_index, join_bounded
-from strata.session import new_work_dir, read_table, shuffle_partitions
+from strata.session import new_work_dir, read_table, shuffle_partitions, spread
 
 
 class FileCorpusTopics:
@@ -39,13 +39,19 @@ class FileCorpusTopics:
         dropped_terms: int = voc.DEFAULT_DROPPED_TERMS,
         max_vocab: int | None = None,
         settings: T.TopicSettings | None = None,
+        base: "FileCorpusTopics | None" = None,
     ):
         self.spark: SparkSession = corpus.sparkSession
-        self.corpus = corpus.select("path", "text")
+        self.corpus = spread(corpus.select("path", "text"))
         self.dropped_terms = dropped_terms
         self.max_vocab = max_vocab
         self.settings = settings or T.TopicSettings(k=10, iterations=10)
         self._saved_folder: str | None = None
+        # A job with another vocabulary cap over the same corpus shares the
+        # tokens, documents, counts and full vocabulary of ``base``.
+        if base is not None:
+            for stage in ("kept_tokens", "doc_ids", "documents", "term_counts", "top_terms", "full_vocabulary"):
+                setattr(self, stage, getattr(base, stage))
 
     # -- tokens and documents -------------------------------------------------
     @cached_property
@@ -218,14 +224,15 @@ def file_job(spark: SparkSession, root: str, max_vocab: int | None = None) -> Fi
     key = (spark.sparkContext.applicationId, id(spark), root, max_vocab)
     job = _JOBS.get(key)
     if job is None:
-        job = FileCorpusTopics(text_files_corpus(spark, root), max_vocab=max_vocab)
+        base = None if max_vocab is None else file_job(spark, root)
+        job = FileCorpusTopics(text_files_corpus(spark, root), max_vocab=max_vocab, base=base)
         _JOBS[key] = job
     return job
 
 
 def tokenize_whitespace(spark: SparkSession, root: str) -> DataFrame:
     """Each file's lower-cased tokens, split at ASCII white space."""
-    files = read_table(spark, root, "text_files")
+    files = spread(read_table(spark, root, "text_files"))
     return files.select("path", whitespace_tokens("content").alias("tokens"))
 
 

@@ -48,3 +48,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan yields fewer.
+
+    A file stored as one large row group reads as one task; spreading it once
+    lets the per-row work that follows (tokenising, parsing) use every core.
+    Scans that are already split are left alone, so large inputs pay nothing.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

@@ -102,9 +102,19 @@ def topic_terms(described: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
+def local_model(model: LDAModel) -> LDAModel:
+    """The model held locally for inference.
+
+    A fitted distributed model scores documents through a local copy whose
+    inference seed is drawn at random; an explicit local model carries a fixed
+    seed, so scoring repeats exactly before and after a save.
+    """
+    return model.toLocal() if isinstance(model, DistributedLDAModel) else model
+
+
 def infer_topics(model: LDAModel, vectors: DataFrame, doc_col: str = "doc_id") -> DataFrame:
     """``(doc_id, topic, probability)`` for every document and topic."""
-    scored = model.transform(vectors).select(doc_col, vector_to_array("topicDistribution").alias("mix"))
+    scored = local_model(model).transform(vectors).select(doc_col, vector_to_array("topicDistribution").alias("mix"))
     return scored.select(doc_col, F.posexplode("mix").alias("topic", "probability")).select(
         doc_col, F.col("topic").cast("int").alias("topic"), "probability"
     )
@@ -112,7 +122,7 @@ def infer_topics(model: LDAModel, vectors: DataFrame, doc_col: str = "doc_id") -
 
 def topic_mixtures(model: LDAModel, vectors: DataFrame, doc_col: str = "doc_id") -> DataFrame:
     """``(doc_id, mix array<double>)``: the topic mixture of every document."""
-    return model.transform(vectors).select(doc_col, vector_to_array("topicDistribution").alias("mix"))
+    return local_model(model).transform(vectors).select(doc_col, vector_to_array("topicDistribution").alias("mix"))
 
 
 def mixture_extremes(mixtures: DataFrame, doc_col: str = "doc_id") -> DataFrame:

@@ -118,11 +118,7 @@ class FileCorpusTopics:
     @cached_property
     def vectors(self) -> DataFrame:
         """``(doc_id, features)`` in doc_id order, persisted for the iterative fit."""
-        model = V.vectorizer(self.vocab_terms)
-        vecs = model.transform(self.documents.select("doc_id", "tokens")).select("doc_id", "features")
-        n = shuffle_partitions(self.spark)
-        vecs = vecs.repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id")
-        return vecs.persist(StorageLevel.MEMORY_AND_DISK)
+        return ordered_vectors(V.vectorizer(self.vocab_terms), self.documents).persist(StorageLevel.MEMORY_AND_DISK)
 
     # -- model ----------------------------------------------------------------
     @cached_property
@@ -209,6 +205,17 @@ class FileCorpusTopics:
         return self._saved_folder
 
 
+def ordered_vectors(vectorizer, documents: DataFrame) -> DataFrame:
+    """``(doc_id, features)`` ranged and sorted by doc_id.
+
+    MLlib seeds LDA fitting and inference per partition, so every scoring of
+    the same documents uses this one layout to repeat results exactly.
+    """
+    vecs = vectorizer.transform(documents.select("doc_id", "tokens")).select("doc_id", "features")
+    n = shuffle_partitions(documents.sparkSession)
+    return vecs.repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id")
+
+
 # -- query functions ----------------------------------------------------------
 
 _JOBS: dict[tuple, FileCorpusTopics] = {}
@@ -368,8 +375,7 @@ def lda_score_saved_model(spark: SparkSession, root: str) -> DataFrame:
     folder = job.save()
     model, vocabulary = T.load_model(spark, folder)
     terms = [r["term"] for r in vocabulary.orderBy("term_id").select("term").collect()]
-    vectors = V.vectorizer(terms).transform(job.documents.select("doc_id", "tokens"))
-    return T.infer_topics(model, vectors.select("doc_id", "features"))
+    return T.infer_topics(model, ordered_vectors(V.vectorizer(terms), job.documents))
 
 
 def export_topic_terms(topic_words: DataFrame, target: str) -> DataFrame:

@@ -13,6 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.ranking import DEFAULT_BROADCAST_ROWS, join_bounded
+from strata.operators.vocabulary import explode_terms
+
+
+def _without(rows: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    """Drop rows whose term is in ``excluded`` (a small, bounded term list).
+
+    The most frequent terms are the hottest join keys; removing them with a
+    broadcast anti-join first keeps them out of any shuffle join that follows.
+    """
+    if excluded is None:
+        return rows
+    return rows.join(F.broadcast(excluded.select("term")), "term", "left_anti")
 
 
 def encode_terms(
@@ -21,9 +33,10 @@ def encode_terms(
     doc_col: str = "doc_id",
     tokens_col: str = "tokens",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    excluded: DataFrame | None = None,
 ) -> DataFrame:
     """``(doc_id, pos, term_id)`` for each in-vocabulary token; others keep their positions."""
-    positions = docs.select(doc_col, F.posexplode(tokens_col).alias("pos", "term"))
+    positions = _without(explode_terms(docs, tokens_col, doc_col, with_pos=True), excluded)
     vocab = vocabulary.select("term", "term_id")
     return join_bounded(positions, vocab, "term", "inner", max_broadcast_rows).select(
         doc_col, F.col("pos").cast("int").alias("pos"), "term_id"
@@ -43,10 +56,11 @@ def doc_term_counts(
     doc_col: str = "doc_id",
     tokens_col: str = "tokens",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    excluded: DataFrame | None = None,
 ) -> DataFrame:
     """``(doc_id, term_id, n)``: occurrences of each vocabulary term in each document."""
     per_doc = (
-        docs.select(doc_col, F.explode(tokens_col).alias("term"))
+        _without(explode_terms(docs, tokens_col, doc_col), excluded)
         .groupBy(doc_col, "term")
         .agg(F.count(F.lit(1)).alias("n"))
     )

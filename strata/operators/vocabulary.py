@@ -20,10 +20,25 @@ class EmptyVocabularyError(ValueError):
     """Raised when dropping frequent terms leaves no vocabulary."""
 
 
+def explode_terms(tokens: DataFrame, tokens_col: str, *keep: str, with_pos: bool = False) -> DataFrame:
+    """One row per token, as ``term`` (and ``pos`` with ``with_pos``).
+
+    ``explode`` lets Catalyst infer a non-empty-array filter and push it below
+    an earlier repartition, which evaluates the tokeniser twice, once before the
+    rows are spread. The outer form infers nothing; its null rows for empty
+    arrays are dropped after.
+    """
+    if with_pos:
+        rows = tokens.select(*keep, F.posexplode_outer(tokens_col).alias("pos", "term"))
+    else:
+        rows = tokens.select(*keep, F.explode_outer(tokens_col).alias("term"))
+    return rows.where(F.col("term").isNotNull())
+
+
 def term_counts(tokens: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """``(term, n)``: occurrences of each term over all rows (not document frequency)."""
     return (
-        tokens.select(F.explode(tokens_col).alias("term"))
+        explode_terms(tokens, tokens_col)
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -80,7 +95,7 @@ def fit_vocabulary(
     row and term, not one per token.
     """
     per_doc = (
-        tokens.select(doc_col, F.explode(tokens_col).alias("term"))
+        explode_terms(tokens, tokens_col, doc_col)
         .groupBy(doc_col, "term")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -105,11 +105,11 @@ class FileCorpusTopics:
     # -- vectors --------------------------------------------------------------
     @cached_property
     def encoded(self) -> DataFrame:
-        return V.encode_terms(self.documents, self.vocabulary)
+        return V.encode_terms(self.documents, self.vocabulary, excluded=self.top_terms)
 
     @cached_property
     def doc_term_counts(self) -> DataFrame:
-        return V.doc_term_counts(self.documents, self.vocabulary)
+        return V.doc_term_counts(self.documents, self.vocabulary, excluded=self.top_terms)
 
     @cached_property
     def count_arrays(self) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.text import kept_file_tokens
+from strata.operators.vocabulary import explode_terms
 from strata.streaming.common import BATCH_COL, read_log, run_to_log
 
 
@@ -30,7 +31,7 @@ def start(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(source_folder)
     counts = (
-        files.select(F.explode(kept_file_tokens("value")).alias("term"))
+        explode_terms(files.select(kept_file_tokens("value").alias("tokens")), "tokens")
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("n"))
     )

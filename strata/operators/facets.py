@@ -131,6 +131,8 @@ def facet_terms_approx(
     computed instead, so the answer always meets its error bound.
     """
     values = _values(df.select(field), field, "value").select(F.col("value").cast("string").alias("value"))
+    # Read twice (summaries, exact recount): keep the exploded values once.
+    values = values.persist()
     schema = "value string, count long, total long, cut boolean"
     summaries = values.mapInPandas(lambda it: _misra_gries(it, capacity), schema).persist()
     stats = summaries.agg(F.sum("total"), F.max(F.col("cut").cast("int"))).first()
@@ -154,5 +156,6 @@ def facet_terms_approx(
     complete = not any_cut and not global_cut
     proven = len(rows) == size and rows[-1]["count"] > n_total / (capacity + 1)
     if not (complete or proven):
+        values.unpersist()
         return facet_terms(df, field, size)
     return top.select((F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("rank"), "value", "count")

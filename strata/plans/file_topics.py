@@ -23,7 +23,7 @@ from strata.operators import topics as T
 from strata.operators import vectors as V
 from strata.operators import vocabulary as voc
 from strata.operators.ranking import dense_index, join_bounded
-from strata.session import new_work_dir, read_table, shuffle_partitions, spread
+from strata.session import new_work_dir, read_table, shared_dir, shuffle_partitions, spread
 
 
 class FileCorpusTopics:
@@ -42,6 +42,7 @@ class FileCorpusTopics:
         base: "FileCorpusTopics | None" = None,
     ):
         self.spark: SparkSession = corpus.sparkSession
+        shared_dir(self.spark)  # checkpoints of ids and fit inputs live there
         self.corpus = spread(corpus.select("path", "text"))
         self.dropped_terms = dropped_terms
         self.max_vocab = max_vocab
@@ -117,8 +118,13 @@ class FileCorpusTopics:
 
     @cached_property
     def vectors(self) -> DataFrame:
-        """``(doc_id, features)`` in doc_id order, persisted for the iterative fit."""
-        return ordered_vectors(V.vectorizer(self.vocab_terms), self.documents).persist(StorageLevel.MEMORY_AND_DISK)
+        """``(doc_id, features)`` in doc_id order, checkpointed for the iterative fit.
+
+        MLlib numbers the fit's documents by their position in the input, so
+        the input is written once: a recomputation after a lost executor reads
+        the same rows in the same partitions.
+        """
+        return ordered_vectors(V.vectorizer(self.vocab_terms), self.documents).checkpoint(eager=True)
 
     # -- model ----------------------------------------------------------------
     @cached_property

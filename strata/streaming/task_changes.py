@@ -1,10 +1,14 @@
 """The task change log applied to the task table as changes arrive on a stream.
 
-Each micro-batch drops changes already logged (copies logged twice), gives its
-inserts ids after the largest id so far in arrival order (changed_at, then
-change_id), and logs the changes. Ids depend only on earlier batches, so a
-replayed batch logs the same rows again. The table is the base with the whole
-log applied: updates by highest change_id per column, deletes, keyed inserts.
+Changes logged twice are dropped by the stream's own de-duplication state on
+change_id (kept in the checkpointed state store, so a copy arriving many
+batches later is still recognised). Each micro-batch gives its inserts ids
+after the largest id so far, in arrival order (changed_at, then change_id),
+logs its changes, and records the next free id in a one-row high-water mark.
+Ids depend only on earlier batches' marks, so a replayed batch logs the same
+rows again, and no batch reads the log itself. The table is the base with the
+whole log applied: updates by highest change_id per column, deletes, keyed
+inserts.
 """
 
 from __future__ import annotations
@@ -15,9 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.operators import changes as C
-from strata.operators.ranking import join_bounded
 from strata.plans.task_table import apply_keyed_changes
-from strata.streaming.common import BATCH_COL, read_log, run_to_log
+from strata.streaming.common import BATCH_COL, append_batch, read_log, run_to_log
+
+NEXT_ID = "next_id"
+
+
+def _marks_folder(log_folder: str) -> str:
+    return log_folder.rstrip("/") + "_marks"
 
 
 def start(
@@ -31,25 +40,35 @@ def start(
     available_now: bool = True,
 ) -> StreamingQuery:
     base_next = C.next_key(base, "task_id")
+    marks_folder = _marks_folder(log_folder)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    changes = reader.parquet(source_folder)
+    changes = reader.parquet(source_folder).dropDuplicates(["change_id"])
 
     def to_log(batch: DataFrame, batch_id: int) -> DataFrame:
-        batch = C.drop_copies(batch, "change_id")
+        session = batch.sparkSession
         first = base_next
-        prior = read_log(batch.sparkSession, log_folder)
-        if prior is not None:
-            prior = prior.where(F.col(BATCH_COL) < F.lit(batch_id))
-            batch = join_bounded(batch, prior.select("change_id"), "change_id", "left_anti")
-            first = max(first, C.next_key(prior.where(C.normalized_op() == "insert"), "task_id"))
+        marks = read_log(session, marks_folder)
+        if marks is not None:
+            earlier = marks.where(F.col(BATCH_COL) < F.lit(batch_id)).agg(F.max(NEXT_ID)).first()[0]
+            first = max(first, earlier or 0)
         is_insert = C.normalized_op() == F.lit("insert")
         inserts = C.assign_keys(batch.where(is_insert).drop("task_id"), "task_id", ["changed_at", "change_id"], first)
         others = batch.where(~is_insert | F.col("op").isNull())
-        return inserts.select(*schema.fieldNames()).unionByName(others.select(*schema.fieldNames()))
+        rows = inserts.select(*schema.fieldNames()).unionByName(others.select(*schema.fieldNames()))
+        next_id = C.next_key(inserts.select("task_id"), "task_id", start=first)
+        # The mark is written after the batch's rows; a replay recomputes the same mark.
+        return rows, next_id
+
+    def write(batch: DataFrame, batch_id: int) -> DataFrame | None:
+        rows, next_id = to_log(batch, batch_id)
+        append_batch(rows, batch_id, log_folder)
+        mark = batch.sparkSession.createDataFrame([(next_id,)], f"{NEXT_ID} long")
+        append_batch(mark, batch_id, marks_folder)
+        return None
 
-    return run_to_log(changes, to_log, log_folder, checkpoint, available_now)
+    return run_to_log(changes, write, log_folder, checkpoint, available_now)
 
 
 def current(spark: SparkSession, base: DataFrame, log_folder: str, schema: StructType) -> DataFrame:

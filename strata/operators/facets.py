@@ -159,3 +159,25 @@ def facet_terms_approx(
         values.unpersist()
         return facet_terms(df, field, size)
     return top.select((F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("rank"), "value", "count")
+
+
+def search(
+    df: DataFrame,
+    spec,
+    levels: Sequence[tuple[str, int]],
+    order: Sequence[str],
+    offset: int = 0,
+    size: int = 10,
+):
+    """Filter, facet every match, and page the hits: ``(hits, total, facets)``.
+
+    ``hits`` is one page of matches in ``order`` (a total order) with their
+    positions, ``total`` the number of matches, ``facets`` the nested facets
+    over all matches (not just the page).
+    """
+    from strata.operators.records import filter_records
+    from strata.operators.scans import page
+
+    matches = filter_records(df, spec)
+    total = matches.count()
+    return page(matches, order, offset, size), total, facet_nested(matches, levels)

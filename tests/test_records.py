@@ -126,3 +126,10 @@ def test_json_documents_read_back(spark):
     )
     doc = json.loads(S.to_json_documents(df, "record_id").first().json)
     assert doc == {"record_id": 1, "ts": "2026-01-02T03:04:05.123456", "tags": ["a", "a"], "geo": {"lat": 1.5}, "attrs_json": '{"x": 1}'}
+
+
+def test_search_pages_hits_and_facets_all_matches(recs):
+    hits, total, facets = FA.search(recs, {"term": {"kind": "a"}}, [("region", 10)], ["record_id"], 1, 2)
+    assert total == 4
+    assert [(r.pos, r.record_id) for r in hits.orderBy("pos").collect()] == [(1, 1), (2, 2)]
+    assert {(r.region, r.region_count) for r in facets.collect()} == {("east", 2), ("west", 1)}

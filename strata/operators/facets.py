@@ -69,9 +69,13 @@ def facet_nested(df: DataFrame, levels: Sequence[tuple[str, int]]) -> DataFrame:
         w = Window.partitionBy(*prefix).orderBy(*order) if prefix else Window.orderBy(*order)
         if not prefix:
             counts = counts.orderBy(*order).limit(size)
+        # Filtering on the bare row number lets Spark plan a window group limit:
+        # each task keeps at most ``size`` rows per parent before the shuffle.
         ranked = (
-            counts.withColumn(f"{field}_rank", (F.row_number().over(w) - 1).cast("int"))
-            .where(F.col(f"{field}_rank") < size)
+            counts.withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") <= size)
+            .withColumn(f"{field}_rank", (F.col("_rn") - 1).cast("int"))
+            .drop("_rn")
             .withColumnRenamed(f"_{field}", field)
         )
         if result is None:

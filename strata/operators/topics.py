@@ -88,8 +88,9 @@ def describe_topics(matrix: DataFrame, terms_per_topic: int = 10) -> DataFrame:
         "topic", "term_id", (F.col("weight") / F.col("_total")).alias("weight")
     )
     w = Window.partitionBy("topic").orderBy(F.desc("weight"), F.asc("term_id"))
-    ranked = normalised.withColumn("rank", (F.row_number().over(w) - 1).cast("int"))
-    return ranked.where(F.col("rank") < terms_per_topic).select("topic", "rank", "term_id", "weight")
+    # A filter on the bare row number is planned as a window group limit.
+    ranked = normalised.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= terms_per_topic)
+    return ranked.select("topic", (F.col("_rn") - 1).cast("int").alias("rank"), "term_id", "weight")
 
 
 def topic_terms(described: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -33,3 +33,8 @@ def test_record_scans_read_only_needed_columns(spark, sf001):
 def test_dense_numbering_uses_no_single_partition_exchange(spark, sf001, query):
     text = plan(query(spark, sf001))
     assert "SinglePartition" not in text
+
+
+def test_per_parent_top_n_is_limited_before_the_shuffle(spark, sf001):
+    text = plan(record_search.facet_nested(spark, sf001))
+    assert "WindowGroupLimit" in text and "Partial" in text

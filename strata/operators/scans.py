@@ -126,6 +126,8 @@ def json_object_fields(rec: dict, text_col: str, fields: dict[str, type]) -> dic
         ok = isinstance(value, typ) and not (typ is int and isinstance(value, bool))
         if not ok:
             raise TypeError(f"member {name} is {type(value).__name__}, not {typ.__name__}")
+        if typ is int and not -(1 << 63) <= value < (1 << 63):
+            raise OverflowError(f"member {name} does not fit in 64 bits")
         out[name] = value
     return out
 

@@ -2,7 +2,7 @@
 
 MLlib keeps the V x k topic matrix on the driver (``topicsMatrix``) and
 broadcasts it for inference, so the model size V x k, not the corpus size,
-bounds what reaches the driver. Everything per document (vectors, inference,
+bounds what reaches the driver; it travels to the executors in binary blocks. Everything per document (vectors, inference,
 extremes) stays distributed.
 """
 
@@ -61,18 +61,38 @@ def fit_lda(vectors: DataFrame, settings: TopicSettings, features_col: str = "fe
     return lda.fit(vectors)
 
 
+# Size of one block of topic-matrix rows shipped to the executors.
+MATRIX_BLOCK_BYTES = 1 << 20
+
+
+def _expand_blocks(batches, k: int):
+    """Unpack blocks of matrix rows into long-form (term_id, topic, weight) rows."""
+    for pdf in batches:
+        for first, blob in zip(pdf["first"], pdf["block"]):
+            block = np.frombuffer(blob, dtype=np.float64).reshape(-1, k)
+            n = block.shape[0]
+            yield pd.DataFrame(
+                {
+                    "term_id": np.repeat(np.arange(first, first + n, dtype=np.int32), k),
+                    "topic": np.tile(np.arange(k, dtype=np.int32), n),
+                    "weight": block.reshape(-1),
+                }
+            )
+
+
 def topics_matrix(spark: SparkSession, model: LDAModel) -> DataFrame:
-    """``(term_id, topic, weight)``: expected counts of each term in each topic."""
-    m = model.topicsMatrix().toArray()  # V x k, already local to the driver in MLlib
+    """``(term_id, topic, weight)``: expected counts of each term in each topic.
+
+    MLlib returns the V x k matrix on the driver. It is shipped to the
+    executors as a few binary blocks of rows and unpacked there in parallel,
+    rather than turned into V x k rows on the driver.
+    """
+    m = np.ascontiguousarray(model.topicsMatrix().toArray(), dtype=np.float64)
     v, k = m.shape
-    pdf = pd.DataFrame(
-        {
-            "term_id": np.repeat(np.arange(v, dtype=np.int32), k),
-            "topic": np.tile(np.arange(k, dtype=np.int32), v),
-            "weight": m.reshape(-1).astype(np.float64),
-        }
-    )
-    return spark.createDataFrame(pdf, "term_id int, topic int, weight double")
+    rows_per_block = max(1, MATRIX_BLOCK_BYTES // (8 * k))
+    blocks = [(int(first), m[first : first + rows_per_block].tobytes()) for first in range(0, v, rows_per_block)]
+    packed = spark.createDataFrame(blocks, "first int, block binary")
+    return packed.mapInPandas(lambda it: _expand_blocks(it, k), "term_id int, topic int, weight double")
 
 
 def describe_topics(matrix: DataFrame, terms_per_topic: int = 10) -> DataFrame:

@@ -107,6 +107,8 @@ def test_apply_to_records_turns_failures_into_rows(spark):
         (5, '{"latency_ms": "5", "ok": true}'),
         (6, '{"latency_ms": true, "ok": true}'),
         (7, '{"ok": false}'),
+        (8, '{"latency_ms": 100000000000000000000, "ok": true}'),
+        (9, '{"latency_ms": 5.0, "ok": true}'),
     ]
     df = spark.createDataFrame(rows, "record_id long, attrs_json string")
     def fn(rec):
@@ -114,7 +116,7 @@ def test_apply_to_records_turns_failures_into_rows(spark):
 
     out = {r.record_id: r for r in S.apply_to_records(df, fn, "record_id", ["attrs_json"], "latency_ms long, ok boolean").collect()}
     assert (out[1].latency_ms, out[1].ok, out[1].failed, out[1].error) == (5, True, False, None)
-    for k in range(2, 8):
+    for k in range(2, 10):
         assert out[k].failed and out[k].error and out[k].latency_ms is None
 
 

@@ -9,7 +9,6 @@ offset when the page is shallow and the dense position otherwise.
 from __future__ import annotations
 
 import json
-import traceback
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -96,7 +95,7 @@ def apply_to_records(
                 except Exception as exc:  # a failing record must not stop the scan
                     vals = [None] * len(fields)
                     failed = True
-                    error = f"{type(exc).__name__}: {exc}" or traceback.format_exc(limit=1)
+                    error = f"{type(exc).__name__}: {exc}"
                 for f, v in zip(fields, vals):
                     out[f].append(v)
                 out["failed"].append(failed)

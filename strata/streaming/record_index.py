@@ -8,6 +8,7 @@ late lower versions never replace a higher one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -31,13 +32,54 @@ def start(
     return run_to_log(rows, lambda batch, _id: current_records(batch), log_folder, checkpoint, available_now)
 
 
-def current(spark: SparkSession, log_folder: str, schema: StructType, base: DataFrame | None = None) -> DataFrame:
-    """The index: newest version per record over ``base`` and the log."""
+def current(
+    spark: SparkSession,
+    log_folder: str,
+    schema: StructType,
+    base: DataFrame | None = None,
+    after_batch: int | None = None,
+) -> DataFrame:
+    """The index: newest version per record over ``base`` and the log.
+
+    With ``after_batch`` only later batches are folded in; ``base`` already
+    holds the earlier ones (see :func:`compact`).
+    """
     log = read_log(spark, log_folder)
     rows = base
     if log is not None:
+        if after_batch is not None:
+            log = log.where(F.col(BATCH_COL) > F.lit(after_batch))
         logged = log.drop(BATCH_COL).select(*schema.fieldNames())
         rows = logged if rows is None else rows.select(*schema.fieldNames()).unionByName(logged)
     if rows is None:
         return spark.createDataFrame([], schema)
     return current_records(rows)
+
+
+def compact(
+    spark: SparkSession,
+    log_folder: str,
+    schema: StructType,
+    out_folder: str,
+    base: DataFrame | None = None,
+    after_batch: int | None = None,
+) -> int | None:
+    """Write base + log (as of now) as a new base into ``out_folder``.
+
+    Returns the last batch id it holds; read later states with
+    ``current(..., base=<out_folder table>, after_batch=<that id>)``, so reads
+    stop growing with the number of micro-batches. The stream keeps running.
+    """
+    log = read_log(spark, log_folder)
+    through = None if log is None else log.agg(F.max(BATCH_COL)).first()[0]
+    if log is not None and through is not None:
+        log = log.where(F.col(BATCH_COL) <= F.lit(through))
+    rows = base
+    if log is not None:
+        if after_batch is not None:
+            log = log.where(F.col(BATCH_COL) > F.lit(after_batch))
+        logged = log.drop(BATCH_COL).select(*schema.fieldNames())
+        rows = logged if rows is None else rows.select(*schema.fieldNames()).unionByName(logged)
+    table = spark.createDataFrame([], schema) if rows is None else current_records(rows)
+    table.write.mode("errorifexists").parquet(out_folder)
+    return through if through is not None else after_batch

@@ -135,3 +135,18 @@ def test_search_pages_hits_and_facets_all_matches(recs):
     assert total == 4
     assert [(r.pos, r.record_id) for r in hits.orderBy("pos").collect()] == [(1, 1), (2, 2)]
     assert {(r.region, r.region_count) for r in facets.collect()} == {("east", 2), ("west", 1)}
+
+
+def test_min_max_of_empty_input_is_null(spark):
+    df = spark.createDataFrame([(1, None)], "record_id long, amount long")
+    row = R.field_min_max(df, ["amount"]).first()
+    assert (row.min_double, row.max_double, row.min_long, row.max_long) == (None, None, None, None)
+
+
+def test_field_types_of_a_missing_table_raise(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from strata.plans import record_search
+
+    with pytest.raises(AnalysisException):
+        record_search.field_types(spark, str(tmp_path))

@@ -83,3 +83,31 @@ def test_topic_export_ids_continue(job, spark, tmp_path):
     assert sorted(r.id for r in first) == list(range(100))
     assert sorted(r.id for r in second) == list(range(100, 200))
     assert all(r.topic_number == r.id // 10 + 1 for r in first)
+
+
+def test_sentence_job_on_three_sentences(spark):
+    from strata.plans.sentence_topics import SentenceTopics
+
+    rows = [
+        (0, "Hi I heard about Spark"),
+        (1, "I wish Java could use case classes"),
+        (2, "Logistic,Java,regression,Java,models,are,neat"),
+    ]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string")
+    job = SentenceTopics(corpus)
+    vocab = [r.term for r in job.vocabulary.orderBy("term_id").collect()]
+    assert vocab == ["java", "case", "classes", "heard", "hi", "logistic", "models", "neat", "regression", "spark", "use", "wish"]
+    assert job.settings.alpha == 13.5
+    total = job.topics_matrix.agg(F.sum("weight")).first()[0]
+    assert abs(total - 14.0) < 1e-9
+    words = job.topic_terms.collect()
+    assert len(words) == 4 * 10
+
+
+def test_topic_count_table_equals_the_saved_matrix(job, spark):
+    from strata.operators.topics import read_topic_counts
+
+    table = read_topic_counts(spark, job.save()).withColumnRenamed("weight", "w2")
+    joined = table.join(job.topics_matrix, ["term_id", "topic"])
+    assert joined.count() == job.vocab_size * 10
+    assert joined.where(F.abs(F.col("w2") - F.col("weight")) > 1e-12 * F.abs(F.col("weight"))).count() == 0

@@ -2,7 +2,7 @@
 
 MLlib keeps the V x k topic matrix on the driver (``topicsMatrix``) and
 broadcasts it for inference, so the model size V x k, not the corpus size,
-bounds what reaches the driver; it travels to the executors in binary blocks. Everything per document (vectors, inference,
+bounds what reaches the driver; it travels to the executors in blocks. Everything per document (vectors, inference,
 extremes) stays distributed.
 """
 
@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import LDA, DistributedLDAModel, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,6 +40,21 @@ class TopicSettings:
             self.alpha = default_alpha(self.k)
 
 
+# Non-zero document-term cells per partition of an LDA fit's input.
+CELLS_PER_FIT_PARTITION = 100_000
+
+
+def fit_partitions(spark: SparkSession, cells: int, per_partition: int = CELLS_PER_FIT_PARTITION) -> int:
+    """Partitions for an EM fit: enough for ``cells`` non-zero counts, at least 2,
+    at most ``spark.sql.shuffle.partitions``.
+
+    EM runs a graph join per iteration; with too many small partitions the
+    per-task overhead of every iteration dominates the work.
+    """
+    upper = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(min(upper, max(2, -(-cells // per_partition))))
+
+
 def fit_lda(vectors: DataFrame, settings: TopicSettings, features_col: str = "features") -> DistributedLDAModel:
     """Fit LDA by EM on a ``features`` vector column.
 
@@ -61,38 +74,28 @@ def fit_lda(vectors: DataFrame, settings: TopicSettings, features_col: str = "fe
     return lda.fit(vectors)
 
 
-# Size of one block of topic-matrix rows shipped to the executors.
-MATRIX_BLOCK_BYTES = 1 << 20
-
-
-def _expand_blocks(batches, k: int):
-    """Unpack blocks of matrix rows into long-form (term_id, topic, weight) rows."""
-    for pdf in batches:
-        for first, blob in zip(pdf["first"], pdf["block"]):
-            block = np.frombuffer(blob, dtype=np.float64).reshape(-1, k)
-            n = block.shape[0]
-            yield pd.DataFrame(
-                {
-                    "term_id": np.repeat(np.arange(first, first + n, dtype=np.int32), k),
-                    "topic": np.tile(np.arange(k, dtype=np.int32), n),
-                    "weight": block.reshape(-1),
-                }
-            )
+# Number of matrix cells shipped per block row.
+MATRIX_BLOCK_CELLS = 1 << 17
 
 
 def topics_matrix(spark: SparkSession, model: LDAModel) -> DataFrame:
     """``(term_id, topic, weight)``: expected counts of each term in each topic.
 
-    MLlib returns the V x k matrix on the driver. It is shipped to the
-    executors as a few binary blocks of rows and unpacked there in parallel,
+    MLlib returns the V x k matrix on the driver. It is shipped as a few block
+    rows of ``array<double>`` and unpacked on the executors with ``posexplode``,
     rather than turned into V x k rows on the driver.
     """
-    m = np.ascontiguousarray(model.topicsMatrix().toArray(), dtype=np.float64)
+    m = model.topicsMatrix().toArray()
     v, k = m.shape
-    rows_per_block = max(1, MATRIX_BLOCK_BYTES // (8 * k))
-    blocks = [(int(first), m[first : first + rows_per_block].tobytes()) for first in range(0, v, rows_per_block)]
-    packed = spark.createDataFrame(blocks, "first int, block binary")
-    return packed.mapInPandas(lambda it: _expand_blocks(it, k), "term_id int, topic int, weight double")
+    rows_per_block = max(1, MATRIX_BLOCK_CELLS // k)
+    blocks = [(int(first), m[first : first + rows_per_block].ravel().tolist()) for first in range(0, v, rows_per_block)]
+    packed = spark.createDataFrame(blocks, "first int, cells array<double>")
+    cells = packed.select("first", F.posexplode("cells").alias("i", "weight"))
+    return cells.select(
+        (F.col("first") + F.floor(F.col("i") / k)).cast("int").alias("term_id"),
+        (F.col("i") % k).cast("int").alias("topic"),
+        "weight",
+    )
 
 
 def describe_topics(matrix: DataFrame, terms_per_topic: int = 10) -> DataFrame:

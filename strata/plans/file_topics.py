@@ -124,7 +124,9 @@ class FileCorpusTopics:
         the input is written once: a recomputation after a lost executor reads
         the same rows in the same partitions.
         """
-        return ordered_vectors(V.vectorizer(self.vocab_terms), self.documents).checkpoint(eager=True)
+        cells = self.doc_term_counts.count()
+        parts = T.fit_partitions(self.spark, cells)
+        return ordered_vectors(V.vectorizer(self.vocab_terms), self.documents, parts).checkpoint(eager=True)
 
     # -- model ----------------------------------------------------------------
     @cached_property
@@ -211,14 +213,10 @@ class FileCorpusTopics:
         return self._saved_folder
 
 
-def ordered_vectors(vectorizer, documents: DataFrame) -> DataFrame:
-    """``(doc_id, features)`` ranged and sorted by doc_id.
-
-    MLlib seeds LDA fitting and inference per partition, so every scoring of
-    the same documents uses this one layout to repeat results exactly.
-    """
+def ordered_vectors(vectorizer, documents: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """``(doc_id, features)`` ranged and sorted by doc_id, a fixed layout for fitting."""
     vecs = vectorizer.transform(documents.select("doc_id", "tokens")).select("doc_id", "features")
-    n = shuffle_partitions(documents.sparkSession)
+    n = num_partitions or shuffle_partitions(documents.sparkSession)
     return vecs.repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id")
 
 

@@ -150,18 +150,16 @@ def assign_keys(rows: DataFrame, key: str, order: Sequence[str], first: int) ->
     return dense_index(rows, list(order), key, start=first)
 
 
-def append_rows(df: DataFrame, target: str, batches: Sequence[Column] | None = None) -> int:
-    """Append ``df`` to the Parquet table at ``target`` and return the rows written.
+def append_rows(df: DataFrame, target: str, batches: Sequence[Column] | None = None) -> None:
+    """Append ``df`` to the Parquet table at ``target``.
 
     With ``batches`` (conditions that together cover every row exactly once),
-    each batch is its own write; a failing write raises.
+    each batch is its own write; a failing write raises, so no batch is ever
+    reported as written when it was not.
     """
-    written = 0
     parts = [df] if not batches else [df.where(b) for b in batches]
     for part in parts:
         part.write.mode("append").parquet(target)
-    written = df.count()
-    return written
 
 
 def create_empty_table(df: DataFrame, target: str) -> None:

@@ -68,10 +68,11 @@ def project_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_term(spark: SparkSession, root: str) -> DataFrame:
     """Exact term matches: kind = alert, and tags holding prod, one result set each."""
-    cur = current(spark, root, ["record_id", "kind", "tags"]).persist()
-    by_kind = R.filter_records(cur, {"term": {"kind": "alert"}}).select(F.lit("kind").alias("clause"), "record_id")
-    by_tag = R.filter_records(cur, {"term": {"tags": "prod"}}).select(F.lit("tags").alias("clause"), "record_id")
-    return by_kind.unionByName(by_tag)
+    cur = current(spark, root, ["record_id", "kind", "tags"])
+    clauses = {"kind": {"term": {"kind": "alert"}}, "tags": {"term": {"tags": "prod"}}}
+    # One pass over the current records; each record yields the clauses it matches.
+    matched = F.array(*[F.when(R.filter_condition(spec, cur.schema), F.lit(name)) for name, spec in clauses.items()])
+    return cur.select(F.explode(matched).alias("clause"), "record_id").where(F.col("clause").isNotNull())
 
 
 def filter_range(spark: SparkSession, root: str) -> DataFrame:

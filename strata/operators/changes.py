@@ -65,14 +65,14 @@ def upsert(
     fields: Sequence[str],
     set_null_col: str | None = "set_null",
     keep_from_base: Sequence[str] = (),
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Merge partial updates into ``base``; keys only in ``patches`` are inserted.
 
     Per field the deciding patch (see :func:`fold_patches`) wins; without one the
     base value stays (null for a new key). Lists are replaced whole. Columns in
     ``keep_from_base`` come from the base, or for a new key from its highest-seq
-    patch. Applying the same patches again changes nothing.
+    patch. Applying the same patches again changes nothing. Both sides hold
+    one row per key, so the full outer join is a plain keyed shuffle join.
     """
     folded = fold_patches(patches, key, seq, fields, set_null_col, keep_from_base)
     b = base.select(key, *keep_from_base, *fields)

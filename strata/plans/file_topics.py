@@ -124,7 +124,8 @@ class FileCorpusTopics:
         the input is written once: a recomputation after a lost executor reads
         the same rows in the same partitions.
         """
-        cells = self.doc_term_counts.count()
+        # Distinct tokens per document bound the non-zero cells from above.
+        cells = self.documents.agg(F.sum(F.size(F.array_distinct("tokens")))).first()[0] or 0
         parts = T.fit_partitions(self.spark, cells)
         return ordered_vectors(V.vectorizer(self.vocab_terms), self.documents, parts).checkpoint(eager=True)
 

@@ -150,3 +150,19 @@ def test_field_types_of_a_missing_table_raise(spark, tmp_path):
 
     with pytest.raises(AnalysisException):
         record_search.field_types(spark, str(tmp_path))
+
+
+def test_deep_pages_use_dense_positions(spark, monkeypatch):
+    df = spark.createDataFrame([(i * 2,) for i in range(30)], "record_id long")
+    shallow = [tuple(r) for r in S.page(df, ["record_id"], 5, 4).orderBy("pos").collect()]
+    monkeypatch.setattr(S, "TOP_K_PAGE_LIMIT", 0)
+    deep = [tuple(r) for r in S.page(df, ["record_id"], 5, 4).orderBy("pos").collect()]
+    assert shallow == deep == [(5, 10), (6, 12), (7, 14), (8, 16)]
+
+
+def test_approximate_facet_falls_back_to_exact_when_unproven(spark):
+    rows = [(i, [f"v{i % 40}", f"u{i}"]) for i in range(400)]
+    df = spark.createDataFrame(rows, "record_id long, tags array<string>").repartition(3)
+    exact = [tuple(r) for r in FA.facet_terms(df, "tags", 10).collect()]
+    approx = [tuple(r) for r in FA.facet_terms_approx(df, "tags", 10, capacity=5).collect()]
+    assert sorted(approx) == sorted(exact)

@@ -12,6 +12,7 @@ folder holding ``text_files.parquet`` (``path``, ``content`` columns).
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -26,6 +27,9 @@ from strata.operators.ranking import dense_index, join_bounded
 from strata.session import new_work_dir, read_table, shared_dir, shuffle_partitions, spread
 
 
+_log = logging.getLogger(__name__)
+
+
 class FileCorpusTopics:
     """The file topic job over a ``(path, text)`` corpus.
 
@@ -330,8 +334,18 @@ def lda_topic_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_corpus_topics(spark: SparkSession, root: str) -> DataFrame:
-    """End to end: the 10 topics of the file corpus with their top 10 words."""
-    return file_job(spark, root).topic_terms
+    """End to end: the 10 topics of the file corpus with their top 10 words.
+
+    As a check on the fit, document 0's most and least likely topics are
+    scored and logged.
+    """
+    job = file_job(spark, root)
+    for row in job.score_document(0).collect():
+        _log.info(
+            "document 0: most likely topic %s (%.4f), least likely topic %s (%.4f)",
+            row["max_topic"], row["max_prob"] or 0.0, row["min_topic"], row["min_prob"] or 0.0,
+        )
+    return job.topic_terms
 
 
 def capped_vocab_topics(spark: SparkSession, root: str) -> DataFrame:

@@ -63,18 +63,28 @@ def range_clause(schema: StructType, field: str, low, high) -> Column:
 def filter_condition(spec: Mapping[str, Mapping], schema: StructType) -> Column:
     """AND of all clauses of ``{"term": {field: value}, "range": {field: (lo, hi)}}``.
 
-    Missing values never match (the result is false, not null); an empty spec
-    matches everything. Other clause kinds are rejected.
+    A missing value makes its clause null, which ``where`` and ``when`` treat as
+    no match; use :func:`matches` where a strict boolean is needed. The clauses
+    stay a plain conjunction so that Catalyst can push the scalar ones into the
+    Parquet scan. An empty spec matches everything; other clause kinds are
+    rejected.
     """
     unknown = set(spec) - {"term", "range"}
     if unknown:
         raise ValueError(f"unsupported filter clause kinds: {sorted(unknown)}")
-    cond = F.lit(True)
-    for field, value in spec.get("term", {}).items():
-        cond = cond & term_clause(schema, field, value)
-    for field, (low, high) in spec.get("range", {}).items():
-        cond = cond & range_clause(schema, field, low, high)
-    return F.coalesce(cond, F.lit(False))
+    clauses = [term_clause(schema, f, v) for f, v in spec.get("term", {}).items()]
+    clauses += [range_clause(schema, f, lo, hi) for f, (lo, hi) in spec.get("range", {}).items()]
+    if not clauses:
+        return F.lit(True)
+    cond = clauses[0]
+    for clause in clauses[1:]:
+        cond = cond & clause
+    return cond
+
+
+def matches(spec: Mapping[str, Mapping], schema: StructType) -> Column:
+    """:func:`filter_condition` as a strict boolean: missing values give false."""
+    return F.coalesce(filter_condition(spec, schema), F.lit(False))
 
 
 def spec_fields(spec: Mapping[str, Mapping]) -> list[str]:

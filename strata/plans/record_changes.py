@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import changes as C
-from strata.operators import records as R
 from strata.plans.record_search import write_record_index
 from strata.session import new_work_dir, read_table
 
@@ -32,7 +31,9 @@ def upsert_patches(index: DataFrame, patches: DataFrame) -> DataFrame:
 
 def record_bulk_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge all patches into the current records and write the new index version."""
-    index = R.current_records(read_table(spark, root, "search_records"), UPSERT_COLUMNS)
+    from strata.plans.record_search import current
+
+    index = current(spark, root, UPSERT_COLUMNS)
     merged = upsert_patches(index, read_table(spark, root, "record_patches"))
     folder = new_work_dir(spark, "record-index-upserted")
     write_record_index(merged, folder)

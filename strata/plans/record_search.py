@@ -26,16 +26,36 @@ def records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, RECORDS)
 
 
+_INDEXES: dict[tuple, str] = {}
+
+
+def record_index_folder(spark: SparkSession, root: str) -> str:
+    """The written record index of ``root`` for this session, built on first use.
+
+    The index (current version per record) is computed once and written to
+    the shared folder; every search query then reads that table, so column
+    pruning and filter pushdown reach its Parquet scan and no query repeats
+    the version aggregation. Rebuild it (a new session or
+    :func:`write_record_index`) when the records change.
+    """
+    key = (spark.sparkContext.applicationId, id(spark), root)
+    folder = _INDEXES.get(key)
+    if folder is None:
+        folder = new_work_dir(spark, "record-index")
+        write_record_index(R.current_records(records(spark, root)), folder)
+        _INDEXES[key] = folder
+    return folder
+
+
 def current(spark: SparkSession, root: str, columns=None) -> DataFrame:
-    """Current records of ``root`` projected to ``columns``."""
-    return R.current_records(records(spark, root), columns)
+    """Current records of ``root`` projected to ``columns``, read from the written index."""
+    index = spark.read.parquet(record_index_folder(spark, root))
+    return index if columns is None else index.select(*columns)
 
 
 def index_records(spark: SparkSession, root: str) -> DataFrame:
-    """Build the record index (current version per record), write it, and read it back."""
-    folder = new_work_dir(spark, "record-index")
-    write_record_index(R.current_records(records(spark, root)), folder)
-    return spark.read.parquet(folder)
+    """The record index (current version per record), written once and read back."""
+    return spark.read.parquet(record_index_folder(spark, root))
 
 
 def write_record_index(index: DataFrame, folder: str) -> None:

@@ -38,3 +38,9 @@ def test_dense_numbering_uses_no_single_partition_exchange(spark, sf001, query):
 def test_per_parent_top_n_is_limited_before_the_shuffle(spark, sf001):
     text = plan(record_search.facet_nested(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_record_filters_reach_the_index_scan(spark, sf001):
+    text = plan(record_search.filter_all(spark, sf001))
+    pushed = text[text.index("PushedFilters:") :].split("]")[0]
+    assert "kind" in pushed and "amount" in pushed

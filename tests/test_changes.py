@@ -91,3 +91,14 @@ def test_table_exists_creates_nothing(spark, sf0001):
     first = {r.name: r.exists for r in TT.table_exists(spark, sf0001).collect()}
     assert first == {"tasks": True, "task_changes": True, "search_records": True, "topic_terms": False, "missing_table": False}
     assert {r.name: r.exists for r in TT.table_exists(spark, sf0001).collect()} == first
+
+
+def test_label_round_trip_with_null_and_ties(spark):
+    from strata.operators import labels as LB
+
+    df = spark.createDataFrame([(1, "b"), (2, "a"), (3, None), (4, "b"), (5, "a"), (6, "c")], "id long, s string")
+    indexed = LB.index_labels(df, "s", "i")
+    got = {r.id: r.i for r in indexed.collect()}
+    assert got == {1: 1.0, 2: 0.0, 3: None, 4: 1.0, 5: 0.0, 6: 2.0}  # equal counts ordered by label
+    restored = {r.id: r.back for r in LB.restore_labels(indexed.select("id", "i"), "i", "back").collect()}
+    assert restored == {1: "b", 2: "a", 3: None, 4: "b", 5: "a", 6: "c"}

@@ -53,22 +53,20 @@ def facet_nested(df: DataFrame, levels: Sequence[tuple[str, int]]) -> DataFrame:
     """
     if not levels:
         raise ValueError("a facet request needs at least one level")
-    names = [f for f, _ in levels]
-    base = df.select(*names)
+    # One row per record; each level's field is replaced by its distinct values
+    # as the levels are walked, so deeper levels group by scalar parents.
+    rows = df.select(*[f for f, _ in levels])
     prefix: list[str] = []
     result: DataFrame | None = None
     for field, size in levels:
-        rows = base
-        if result is not None:
-            # Restrict to the chosen parent buckets (at most the product of the sizes).
-            parents = result.select(*prefix).where(F.col(prefix[-1]).isNotNull()).distinct()
-            rows = rows.join(F.broadcast(parents), prefix, "left_semi")
-        rows = _values(rows, field, f"_{field}")
-        counts = rows.groupBy(*prefix, f"_{field}").agg(F.count(F.lit(1)).alias(f"{field}_count"))
+        exploded = _values(rows, field, f"_{field}").drop(field)
+        counts = exploded.groupBy(*prefix, f"_{field}").agg(F.count(F.lit(1)).alias(f"{field}_count"))
         order = [F.desc(f"{field}_count"), F.asc(f"_{field}")]
-        w = Window.partitionBy(*prefix).orderBy(*order) if prefix else Window.orderBy(*order)
-        if not prefix:
+        if prefix:
+            w = Window.partitionBy(*prefix).orderBy(*order)
+        else:
             counts = counts.orderBy(*order).limit(size)
+            w = Window.orderBy(*order)
         # Filtering on the bare row number lets Spark plan a window group limit:
         # each task keeps at most ``size`` rows per parent before the shuffle.
         ranked = (
@@ -83,6 +81,9 @@ def facet_nested(df: DataFrame, levels: Sequence[tuple[str, int]]) -> DataFrame:
         else:
             result = result.join(F.broadcast(ranked), prefix, "left")
         prefix.append(field)
+        # Keep only records under a chosen bucket (at most the product of the sizes).
+        chosen = ranked.select(*prefix)
+        rows = exploded.withColumnRenamed(f"_{field}", field).join(F.broadcast(chosen), prefix, "left_semi")
     return result
 
 

@@ -166,3 +166,10 @@ def test_approximate_facet_falls_back_to_exact_when_unproven(spark):
     exact = [tuple(r) for r in FA.facet_terms(df, "tags", 10).collect()]
     approx = [tuple(r) for r in FA.facet_terms_approx(df, "tags", 10, capacity=5).collect()]
     assert sorted(approx) == sorted(exact)
+
+
+def test_nested_facets_with_an_array_outer_level(recs):
+    nested = FA.facet_nested(recs, [("tags", 10), ("kind", 5)])
+    got = {(r.tags, r.tags_count, r.kind, r.kind_count) for r in nested.collect()}
+    # x: records 0 (a) and 4 (b); y: records 0 and 1 (a); z: record 5 (no kind)
+    assert got == {("x", 2, "a", 1), ("x", 2, "b", 1), ("y", 2, "a", 2), ("z", 1, None, None)}

@@ -80,7 +80,7 @@ def apply_to_records(
     failed). Rows are handed over in Arrow batches.
     """
     fields = [f.split()[0] for f in output_schema.split(",")]
-    schema = f"{key} long, {output_schema}, failed boolean, error string"
+    schema = f"{key} {df.schema[key].dataType.simpleString()}, {output_schema}, failed boolean, error string"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

@@ -444,6 +444,15 @@ SELECT path, is_doc,
 FROM split
 """
 
+LONG_TOKENS_SQL = r"""
+SELECT path,
+       list_filter(string_split_regex(lower(content), '[ \t\n\v\f\r]+'),
+                   lambda w: length(w) + length(regexp_replace(w, '[^\x{10000}-\x{10FFFF}]', '', 'g')) > 3) AS tokens
+FROM text_files
+"""
+
+LETTER_TOKENS_SQL = f"SELECT path, tokens FROM ({KEPT_TOKENS_SQL})"
+
 TERM_COUNTS_SQL = f"""
 WITH kept AS ({KEPT_TOKENS_SQL}), terms AS (SELECT unnest(tokens) AS term FROM kept)
 SELECT term, count(*)::BIGINT AS n FROM terms GROUP BY term

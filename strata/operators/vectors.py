@@ -102,6 +102,21 @@ def vectorizer(terms: list[str], input_col: str = "tokens", output_col: str = "f
     return CountVectorizerModel.from_vocabulary(terms, inputCol=input_col, outputCol=output_col)
 
 
+def vocabulary_terms(vocabulary: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) -> list[str]:
+    """The ``(term_id, term)`` vocabulary as a list in id order, for :func:`vectorizer`.
+
+    The list is held on the driver and broadcast, so its size is checked
+    first: a vocabulary over ``limit`` terms raises instead of exhausting the
+    driver. Cap it (for example with the topic job's ``max_vocab``) to go on.
+    """
+    n = vocabulary.count()
+    if n > limit:
+        raise ValueError(
+            f"the vocabulary has {n} terms, more than the {limit} a driver-side vectorizer takes; cap it"
+        )
+    return [r["term"] for r in vocabulary.orderBy("term_id").select("term").collect()]
+
+
 def vector_cells(vectors: DataFrame, doc_col: str, vector_col: str = "features") -> DataFrame:
     """``(doc_id, term_id, value)`` for every cell of each vector, zeros included."""
     return vectors.select(doc_col, F.posexplode(vector_to_array(vector_col)).alias("term_id", "value")).select(

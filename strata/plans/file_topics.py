@@ -104,8 +104,7 @@ class FileCorpusTopics:
     @cached_property
     def vocab_terms(self) -> list[str]:
         """The vocabulary in id order, for MLlib's driver-side vectorizer."""
-        rows = self.vocabulary.orderBy("term_id").select("term").collect()
-        return [r["term"] for r in rows]
+        return V.vocabulary_terms(self.vocabulary)
 
     # -- vectors --------------------------------------------------------------
     @cached_property
@@ -393,8 +392,7 @@ def lda_score_saved_model(spark: SparkSession, root: str) -> DataFrame:
     job = file_job(spark, root)
     folder = job.save()
     model, vocabulary = T.load_model(spark, folder)
-    terms = [r["term"] for r in vocabulary.orderBy("term_id").select("term").collect()]
-    return T.infer_topics(model, ordered_vectors(V.vectorizer(terms), job.documents))
+    return T.infer_topics(model, ordered_vectors(V.vectorizer(V.vocabulary_terms(vocabulary)), job.documents))
 
 
 def export_topic_terms(topic_words: DataFrame, target: str) -> DataFrame:

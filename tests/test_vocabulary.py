@@ -49,3 +49,10 @@ def test_fit_vocabulary_counts_occurrences_and_documents(spark):
     df = spark.createDataFrame([(0, ["a", "a", "b"]), (1, ["a", "c"]), (2, [])], "id long, tokens array<string>")
     got = [(r.term_id, r.term, r.n, r.df) for r in voc.fit_vocabulary(df, "id", vocab_size=2).orderBy("term_id").collect()]
     assert got == [(0, "a", 3, 2), (1, "b", 1, 1)]
+
+
+def test_vocabulary_terms_follow_ids_and_check_their_size(spark):
+    vocab = spark.createDataFrame([(2, "c"), (0, "a"), (1, "b")], "term_id int, term string")
+    assert V.vocabulary_terms(vocab) == ["a", "b", "c"]
+    with pytest.raises(ValueError, match="3 terms"):
+        V.vocabulary_terms(vocab, limit=2)

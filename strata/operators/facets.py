@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from strata.session import shared_dir
+
 # Default bucket counts: 100 on the outermost level, 10 on each inner level.
 OUTER_SIZE = 100
 INNER_SIZE = 10
@@ -154,14 +156,17 @@ def facet_terms_approx(
         .agg(F.count(F.lit(1)).alias("count"))
     )
     order = [F.desc("count"), F.asc("value")]
-    top = exact.orderBy(*order).limit(size)
+    # At most ``size`` rows, written once to the shared folder: the check below
+    # and the caller read the same rows, and the cached values can be released.
+    shared_dir(df.sparkSession)
+    top = exact.orderBy(*order).limit(size).checkpoint(eager=True)
     rows = top.collect()
     summaries.unpersist()
     head.unpersist()
+    values.unpersist()
     complete = not any_cut and not global_cut
     proven = len(rows) == size and rows[-1]["count"] > n_total / (capacity + 1)
     if not (complete or proven):
-        values.unpersist()
         return facet_terms(df, field, size)
     return top.select((F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("rank"), "value", "count")
 

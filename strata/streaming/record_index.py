@@ -38,17 +38,21 @@ def current(
     schema: StructType,
     base: DataFrame | None = None,
     after_batch: int | None = None,
+    through_batch: int | None = None,
 ) -> DataFrame:
     """The index: newest version per record over ``base`` and the log.
 
     With ``after_batch`` only later batches are folded in; ``base`` already
-    holds the earlier ones (see :func:`compact`).
+    holds the earlier ones (see :func:`compact`). With ``through_batch`` later
+    batches are left out.
     """
     log = read_log(spark, log_folder)
     rows = base
     if log is not None:
         if after_batch is not None:
             log = log.where(F.col(BATCH_COL) > F.lit(after_batch))
+        if through_batch is not None:
+            log = log.where(F.col(BATCH_COL) <= F.lit(through_batch))
         logged = log.drop(BATCH_COL).select(*schema.fieldNames())
         rows = logged if rows is None else rows.select(*schema.fieldNames()).unionByName(logged)
     if rows is None:
@@ -72,14 +76,6 @@ def compact(
     """
     log = read_log(spark, log_folder)
     through = None if log is None else log.agg(F.max(BATCH_COL)).first()[0]
-    if log is not None and through is not None:
-        log = log.where(F.col(BATCH_COL) <= F.lit(through))
-    rows = base
-    if log is not None:
-        if after_batch is not None:
-            log = log.where(F.col(BATCH_COL) > F.lit(after_batch))
-        logged = log.drop(BATCH_COL).select(*schema.fieldNames())
-        rows = logged if rows is None else rows.select(*schema.fieldNames()).unionByName(logged)
-    table = spark.createDataFrame([], schema) if rows is None else current_records(rows)
+    table = current(spark, log_folder, schema, base, after_batch, through)
     table.write.mode("errorifexists").parquet(out_folder)
     return through if through is not None else after_batch

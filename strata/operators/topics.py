@@ -41,7 +41,7 @@ class TopicSettings:
 
 
 # Non-zero document-term cells per partition of an LDA fit's input.
-CELLS_PER_FIT_PARTITION = 100_000
+CELLS_PER_FIT_PARTITION = 50_000
 
 
 def fit_partitions(spark: SparkSession, cells: int, per_partition: int = CELLS_PER_FIT_PARTITION) -> int:

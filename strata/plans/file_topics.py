@@ -164,8 +164,9 @@ class FileCorpusTopics:
         return T.mixture_extremes(self.mixtures)
 
     def score_document(self, doc_id: int = 0) -> DataFrame:
-        """Most and least likely topic of one document."""
-        return self.extremes.where(F.col("doc_id") == F.lit(doc_id))
+        """Most and least likely topic of one document, scoring that document alone."""
+        one = self.vectors.where(F.col("doc_id") == F.lit(doc_id))
+        return T.mixture_extremes(T.topic_mixtures(self.model, one))
 
     def summary(self) -> DataFrame:
         """One row of corpus and vocabulary size figures."""

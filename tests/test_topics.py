@@ -66,6 +66,13 @@ def test_mixtures_sum_to_one_or_zero(job):
     assert all(r.max_prob is None or r.max_prob >= 0.1 >= r.min_prob for r in extremes)
 
 
+def test_one_document_scores_as_in_the_whole_corpus(job):
+    for doc_id in (0, 3):
+        alone = job.score_document(doc_id).collect()
+        among_all = job.extremes.where(F.col("doc_id") == doc_id).collect()
+        assert len(alone) == 1 and alone == among_all
+
+
 def test_saved_model_scores_like_the_fitted_one(job, spark, sf0001):
     saved = FT.lda_score_saved_model(spark, sf0001).withColumnRenamed("probability", "p2")
     joined = saved.join(job.inferred, ["doc_id", "topic"])

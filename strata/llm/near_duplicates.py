@@ -11,8 +11,10 @@ smallest hash. The job goes through narrow tables:
    with every other one.
 3. Nodes that this leaves apart from others of their bucket are compared with the
    rest of it on their registers, in blocks.
-4. Every candidate whose estimated similarity comes near the threshold is checked
-   on the full sets, and confirmed links are followed to components.
+4. A candidate is dropped when its estimated similarity stays well below the
+   threshold, or when parity bits prove that the sets differ in too many shingles.
+   The others are checked on the full sets, and confirmed links are followed to
+   components.
 """
 
 from __future__ import annotations
@@ -38,8 +40,10 @@ MANTISSA_BITS = 10
 ESTIMATE_SLACK = 0.15
 #: Nodes of one bucket compared in one task at a time.
 BLOCK_NODES = 2_000
+#: Bits that tell of how many shingles each hashes to whether the number is odd.
+PARITY_BITS = 2048
 
-_SKETCH_TYPE = "struct<n:bigint, set_a:bigint, set_b:bigint, registers:binary>"
+_SKETCH_TYPE = "struct<n:bigint, set_a:bigint, set_b:bigint, registers:binary, parity:binary>"
 
 
 def row_shingles(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,6 +109,23 @@ def sketch_rows(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> np.ndarray
     return out
 
 
+def parity_bits(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> np.ndarray:
+    """Per row, whether an odd number of its shingles hashes to each bit.
+
+    The bits in which two rows differ are at most as many as the shingles in which
+    their sets differ.
+    """
+    bit = (mix(hashes + np.uint64(7)) % np.uint64(PARITY_BITS)).astype(np.int64)
+    counts = np.bincount(rows * PARITY_BITS + bit, minlength=n_rows * PARITY_BITS)
+    return np.packbits((counts & 1).astype(bool).reshape(n_rows, PARITY_BITS), axis=1)
+
+
+def differ_too_much(parity_a: np.ndarray, parity_b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the parity bits prove the similarity to be under ``percent``."""
+    different = np.bitwise_count(parity_a ^ parity_b).sum(axis=-1, dtype=np.int64)
+    return different * (100 + percent) > (100 - percent) * (n_a + n_b)
+
+
 def _set_identity(hashes: np.ndarray, bounds: np.ndarray, seed: int) -> np.ndarray:
     """A number for each row's set that does not depend on order: the sum of its mixed hashes."""
     total = np.zeros(len(hashes) + 1, np.uint64)
@@ -118,7 +139,7 @@ def _joined(parts: list[np.ndarray]) -> np.ndarray:
 
 def _sketch_udf(k: int):
     def sketch(texts: pa.Array) -> pa.Array:
-        sizes, set_a, set_b, registers = [], [], [], []
+        sizes, set_a, set_b, registers, parity = [], [], [], [], []
         for _, offsets, data in text_chunks(texts):
             words = Words(offsets, data, SPACED_WORD)
             rows, hashes = row_shingles(words, k)
@@ -128,8 +149,10 @@ def _sketch_udf(k: int):
             for seed, out in ((3, set_a), (5, set_b)):
                 out.append(_set_identity(hashes, bounds, seed))
             registers += [r.tobytes() for r in sketch_rows(rows, hashes, n)]
+            parity += [r.tobytes() for r in parity_bits(rows, hashes, n)]
         columns = [pa.array(_joined(x), pa.int64()) for x in (sizes, set_a, set_b)]
-        return pa.StructArray.from_arrays([*columns, pa.array(registers, pa.binary())], ["n", "set_a", "set_b", "registers"])
+        columns += [pa.array(registers, pa.binary()), pa.array(parity, pa.binary())]
+        return pa.StructArray.from_arrays(columns, ["n", "set_a", "set_b", "registers", "parity"])
 
     return F.arrow_udf(sketch, _SKETCH_TYPE).asNondeterministic()
 
@@ -145,20 +168,32 @@ def _registers(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, REGISTERS)
 
 
-def _estimate_udf():
-    def estimate(ra: pa.Array, rb: pa.Array, na: pa.Array, nb: pa.Array) -> pa.Array:
-        return pa.array(estimated_similarity(_registers(ra), _registers(rb), na.to_numpy(), nb.to_numpy()), pa.float64())
+def _parity(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, PARITY_BITS // 8)
+
 
-    return F.arrow_udf(estimate, "double").asNondeterministic()
+def _may_link_udf(percent: int):
+    def may_link(ra: pa.Array, rb: pa.Array, pa_: pa.Array, pb: pa.Array, na: pa.Array, nb: pa.Array) -> pa.Array:
+        na, nb = na.to_numpy(), nb.to_numpy()
+        like = estimated_similarity(_registers(ra), _registers(rb), na, nb) >= percent / 100 - ESTIMATE_SLACK
+        return pa.array(like & ~differ_too_much(_parity(pa_), _parity(pb), na, nb, percent), pa.bool_())
+
+    return F.arrow_udf(may_link, "boolean").asNondeterministic()
+
+
+def _band_keys(registers: np.ndarray) -> np.ndarray:
+    """A key for each band of each sketch, from the band's number and registers."""
+    bands = registers.astype(np.uint64).reshape(-1, BANDS, BAND_REGISTERS)
+    out = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2])
+    for i in range(BAND_REGISTERS):
+        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, i] + np.uint64(1))
+    return out
 
 
 def _band_keys_udf():
     def keys(registers: pa.Array) -> pa.Array:
-        bands = _registers(registers).astype(np.uint64).reshape(-1, BANDS, BAND_REGISTERS)
-        out = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2])
-        for i in range(BAND_REGISTERS):
-            out = mix(out * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, i] + np.uint64(1))
-        flat = pa.array(out.reshape(-1).astype(np.int64))
+        out = _band_keys(_registers(registers))
+        flat = pa.array(out.reshape(-1).view(np.int64))
         return pa.ListArray.from_arrays(pa.array(np.arange(0, out.size + 1, BANDS), pa.int32()), flat)
 
     return F.arrow_udf(keys, "array<bigint>").asNondeterministic()
@@ -181,14 +216,13 @@ def _shingles_udf(k: int):
 
 
 def _close_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose registers leave the threshold possible."""
-    side = lambda s: nodes.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("registers").alias(f"r_{s}"))
+    """The pairs (a, b) whose sketches leave the threshold possible."""
+    side = lambda s: nodes.select(F.col("node").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("n", "registers", "parity")))
     return (
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
         .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        .withColumn("estimate", _estimate_udf()("r_a", "r_b", "n_a", "n_b"))
-        .where(F.col("estimate") >= percent / 100 - ESTIMATE_SLACK)
+        .where(_may_link_udf(percent)("registers_a", "registers_b", "parity_a", "parity_b", "n_a", "n_b"))
         .select("a", "b")
     )
 
@@ -203,18 +237,27 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _compare_apart(percent: int):
-    """Compares a bucket's set-apart nodes with a block of its nodes; emits those that look linked."""
+    """Compares a bucket's set-apart nodes with a block of its nodes; emits those that look linked.
+
+    Two nodes meet in every bucket that they share, but are emitted only from that
+    of their first common band.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         node, part, n = (table.column(c).to_numpy() for c in ("node", "part", "n"))
-        registers = _registers(table.column("registers"))
+        key = table.column("key")[0].as_py()
+        registers, parity = _registers(table.column("registers")), _parity(table.column("parity"))
+        bands = _band_keys(registers)
+        here = int(np.flatnonzero(bands[0].view(np.int64) == key)[0])
         apart = table.column("apart").to_numpy(zero_copy_only=False)
         block = np.flatnonzero(~apart)
         a, b = [], []
         for i in np.flatnonzero(apart):
             others = block[(part[block] != part[i]) & (100 * np.minimum(n[block], n[i]) >= percent * np.maximum(n[block], n[i]))]
+            others = others[~(bands[others, :here] == bands[i, :here]).any(axis=1)]
             like = estimated_similarity(registers[others], registers[i], n[others], n[i])
-            near = node[others[like >= percent / 100 - ESTIMATE_SLACK]]
+            others = others[like >= percent / 100 - ESTIMATE_SLACK]
+            near = node[others[~differ_too_much(parity[others], parity[i], n[others], n[i], percent)]]
             a += [node[i]] * len(near)
             b += near.tolist()
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -246,7 +289,7 @@ def near_duplicate_components(
     nodes = written(
         sketches.where("n > 0 and id is not null")
         .groupBy(F.col("set_a").alias("node"), "set_b")
-        .agg(F.min("id").alias("first_id"), F.first("n").alias("n"), F.first("registers").alias("registers"))
+        .agg(F.min("id").alias("first_id"), F.first("n").alias("n"), F.first("registers").alias("registers"), F.first("parity").alias("parity"))
         .drop("set_b"),
         "shingle-sets",
     )
@@ -301,11 +344,11 @@ def _apart_pairs(buckets: DataFrame, hubs: DataFrame, nodes: DataFrame, parts: D
     )
     placed = placed.join(hub_parts, "key").withColumn("apart", F.col("part") != F.col("hub_part"))
     outside = placed.where("apart").groupBy("key").agg(F.count(F.lit(1)).alias("n_apart"))
-    members = placed.join(outside, "key").join(nodes.select("node", "n", "registers"), "node")
+    members = placed.join(outside, "key").join(nodes.select("node", "n", "registers", "parity"), "node")
     blocks, apart_blocks = (F.ceil(F.col(c) / BLOCK_NODES).cast("int") for c in ("members", "n_apart"))
     every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
     own = lambda n: F.pmod(F.hash("node"), n)
-    columns = ["key", "node", "part", "n", "registers"]
+    columns = ["key", "node", "part", "n", "registers", "parity"]
     grid = members.select(*columns, F.lit(False).alias("apart"), own(blocks).alias("i"), every(apart_blocks).alias("j")).union(
         members.where("apart").select(*columns, "apart", every(blocks).alias("i"), own(apart_blocks).alias("j"))
     )

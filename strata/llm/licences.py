@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.llm.tables import written
 from strata.session import read_table
 
 #: Phrases whose exact places are counted, with their labels.
@@ -77,6 +78,7 @@ def licence_places(docs: DataFrame, row_key: Column) -> DataFrame:
     diagonals = votes.groupBy("row_key", "phrase", "label", "exact", "pairs", (F.col("at") - F.col("place")).alias("start")).agg(
         F.bit_or(bit).alias("found")
     )
+    diagonals = written(diagonals, "licence-diagonals")  # read twice below
     exact = diagonals.where("exact and bit_count(found) = pairs").select(
         "row_key", "label", "exact", F.col("start").cast("long").alias("start"), F.lit(1.0).alias("coverage")
     )

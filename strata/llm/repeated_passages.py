@@ -3,7 +3,9 @@
 Every byte covered by a 400-byte string that also starts elsewhere goes. Two equal
 strings of that length choose the same anchor, the position of their smallest
 100-byte hash, so repeats are looked for only around anchors whose 100 bytes occur
-more than once. The strings that chose one anchor lie side by side; the bytes they
+more than once. Equal strings also have 150 more equal bytes on one side of the anchor
+at least, which rules out short common passages. The strings that chose one anchor lie
+side by side; the bytes they
 cover are the anchor's context. Contexts are dealt to shards by anchor, so that
 equal strings meet, and equal contexts are merged first. An anchor with very many
 contexts is dealt to several shards.
@@ -30,11 +32,13 @@ from strata.session import read_table
 MATCH_BYTES = 400
 ANCHOR_BYTES = 100
 _GRAMS = MATCH_BYTES - ANCHOR_BYTES + 1
+#: Of the bytes beside the anchor in a string, at least half lie on one side.
+SIDE_BYTES = (MATCH_BYTES - ANCHOR_BYTES) // 2
 #: Different contexts of one anchor that go to one shard.
 SHARD_CONTEXTS = 1_000
 SHARD_BYTES = 1 << 20
 
-_ANCHOR_TYPE = "array<struct<anchor:bigint, first:int, last:int, at:int>>"
+_ANCHOR_TYPE = "array<struct<anchor:bigint, first:int, last:int, at:int, left:bigint, right:bigint>>"
 _CONTEXT_TYPE = "array<struct<anchor:bigint, first:int, context:bigint, starts:int, bytes:binary>>"
 
 
@@ -52,12 +56,14 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def find_anchors(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Anchors of a chunk's rows: row, hash, first and last string start, and own position, in bytes of the row."""
-    none = (np.zeros(0, np.int64),) * 5
+    """Anchors of a chunk's rows: row, hash, first and last string start and own position in bytes of
+    the row, and the hashes of the anchor with the bytes on its left and on its right (0: too few in its strings)."""
+    none = (np.zeros(0, np.int64),) * 7
     sizes = np.diff(offsets)
     if len(data) < MATCH_BYTES or not (sizes >= MATCH_BYTES).any():
         return none
-    grams = SubstringHashes(data).windows(ANCHOR_BYTES)
+    hashes = SubstringHashes(data)
+    grams = hashes.windows(ANCHOR_BYTES)
     low = np.uint64(0xFFFFFFFF)
     position = np.arange(len(grams), dtype=np.uint64)
     # Of equal hashes in one string the last position wins, wherever the string stands.
@@ -69,20 +75,25 @@ def find_anchors(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...
     head = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (rows[1:] != rows[:-1])]))
     tail = np.concatenate([head[1:], [len(rows)]]) - 1
     row, at = rows[head], at[head]
-    return row, grams[at].view(np.int64), starts[head] - offsets[row], starts[tail] - offsets[row], at - offsets[row]
+    first, last = starts[head], starts[tail]
+    wide = hashes.windows(ANCHOR_BYTES + SIDE_BYTES).view(np.int64)
+    left = np.where(at - first >= SIDE_BYTES, wide[np.maximum(at - SIDE_BYTES, 0)], 0)
+    has_right = last + MATCH_BYTES - at - ANCHOR_BYTES >= SIDE_BYTES
+    right = np.where(has_right, wide[np.minimum(at, len(wide) - 1)], 0)
+    return row, grams[at].view(np.int64), first - offsets[row], last - offsets[row], at - offsets[row], left, right
 
 
 def _anchors_udf():
     def anchors(texts: pa.Array) -> pa.Array:
-        sizes, columns = [np.zeros(1, np.int64)], [[], [], [], []]
+        sizes, columns = [np.zeros(1, np.int64)], [[], [], [], [], [], []]
         for _, offsets, data in text_chunks(texts):
             row, *found = find_anchors(offsets, data)
             sizes.append(np.bincount(row, minlength=len(offsets) - 1))
             for column, x in zip(columns, found):
                 column.append(x)
-        types = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+        types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
         values = [pa.array(np.concatenate(c) if c else [], pa.int64()).cast(t) for c, t in zip(columns, types)]
-        flat = pa.StructArray.from_arrays(values, ["anchor", "first", "last", "at"])
+        flat = pa.StructArray.from_arrays(values, ["anchor", "first", "last", "at", "left", "right"])
         return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), flat)
 
     return F.arrow_udf(anchors, _ANCHOR_TYPE).asNondeterministic()
@@ -224,8 +235,13 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame,
         "anchors",
     )
     repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    sides = written(anchors.join(repeated, "anchor"), "anchors-with-sides")
+    side = lambda c: sides.where(F.col(c) != 0).groupBy(c).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(c)
+    likely = sides.join(side("left").withColumn("on_left", F.lit(True)), "left", "left").join(
+        side("right").withColumn("on_right", F.lit(True)), "right", "left"
+    )
     shared = written(
-        anchors.join(repeated, "anchor").groupBy("text_id", "first").agg(
+        likely.where("on_left or on_right").groupBy("text_id", "first").agg(
             F.first("anchor").alias("anchor"), F.first("last").alias("last"), F.first("at").alias("at"), F.count(F.lit(1)).alias("copies")
         ),
         "repeated-anchors",

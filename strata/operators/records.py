@@ -140,17 +140,16 @@ def field_extended_stats(df: DataFrame, fields: Sequence[str], sigma: float = 2.
         x = F.col(f).cast("double")
         if isinstance(df.schema[f].dataType, IntegralType):
             # Exact sums for integers: doubles lose digits beyond 2**53.
-            d = F.col(f).cast("decimal(20,0)")
-            total, squares = F.sum(d).cast("double"), F.sum(d * d).cast("double")
+            total = F.sum(F.col(f).cast("decimal(20,0)")).cast("double")
         else:
-            total, squares = F.sum(x), F.sum(x * x)
+            total = F.sum(x)
         aggs += [
             F.count(f).alias(f"{f}__count"),
             F.min(x).alias(f"{f}__min"),
             F.max(x).alias(f"{f}__max"),
             F.avg(x).alias(f"{f}__avg"),
             total.alias(f"{f}__sum"),
-            squares.alias(f"{f}__sumsq"),
+            F.sum(x * x).alias(f"{f}__sumsq"),
             F.var_pop(x).alias(f"{f}__var"),
         ]
     wide = df.agg(*aggs)

@@ -11,9 +11,11 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from strata.operators.ranking import dense_index
 
@@ -79,30 +81,31 @@ def apply_to_records(
     ``failed`` and ``error`` (the exception message, non-null exactly when
     failed). Rows are handed over in Arrow batches.
     """
-    fields = [f.split()[0] for f in output_schema.split(",")]
+    fields = T.StructType.fromDDL(output_schema).names
     schema = f"{key} {df.schema[key].dataType.simpleString()}, {output_schema}, failed boolean, error string"
+    types = {f.name: to_arrow_type(f.dataType) for f in T.StructType.fromDDL(schema)}
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = {key: pdf[key].tolist(), "failed": [], "error": []}
-            for f in fields:
-                out[f] = []
-            for rec in pdf[list(input_cols)].to_dict("records"):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = {name: [] for name in types}
+            inputs = batch.select(list(input_cols)).to_pylist()
+            for k, rec in zip(batch.column(key).to_pylist(), inputs):
                 try:
                     res = fn(rec)
-                    vals = [res[f] for f in fields]
-                    failed, error = False, None
+                    # Typed one by one, so that a value that does not fit fails its own record only.
+                    values = {f: pa.scalar(res[f], types[f]).as_py() for f in fields}
+                    values |= {"failed": False, "error": None}
                 except Exception as exc:  # a failing record must not stop the scan
-                    vals = [None] * len(fields)
-                    failed = True
-                    error = f"{type(exc).__name__}: {exc}"
-                for f, v in zip(fields, vals):
-                    out[f].append(v)
-                out["failed"].append(failed)
-                out["error"].append(error)
-            yield pd.DataFrame(out, columns=[key, *fields, "failed", "error"])
+                    values = dict.fromkeys(fields) | {"failed": True, "error": f"{type(exc).__name__}: {exc}"}
+                for name, value in (values | {key: k}).items():
+                    out[name].append(value)
+            yield pa.record_batch([pa.array(out[name], t) for name, t in types.items()], names=list(types))
 
-    return df.select(key, *[c for c in input_cols if c != key]).mapInPandas(run, schema)
+    return df.select(key, *[c for c in input_cols if c != key]).mapInArrow(run, schema)
+
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not valid JSON")
 
 
 def json_object_fields(rec: dict, text_col: str, fields: dict[str, type]) -> dict:
@@ -114,7 +117,7 @@ def json_object_fields(rec: dict, text_col: str, fields: dict[str, type]) -> dic
     text = rec[text_col]
     if text is None:
         raise ValueError(f"{text_col} is null")
-    obj = json.loads(text)
+    obj = json.loads(text, parse_constant=_no_constant)
     if not isinstance(obj, dict):
         raise TypeError(f"{text_col} is not a JSON object")
     out = {}

@@ -109,6 +109,10 @@ def test_apply_to_records_turns_failures_into_rows(spark):
         (7, '{"ok": false}'),
         (8, '{"latency_ms": 100000000000000000000, "ok": true}'),
         (9, '{"latency_ms": 5.0, "ok": true}'),
+        (10, '{"latency_ms": 5, "ok": true, "x": NaN}'),
+        (11, '{"latency_ms": 5, "ok": true, "x": -Infinity}'),
+        (12, '{"latency_ms": 9007199254740993, "ok": true}'),
+        (13, '{"latency_ms": 9223372036854775807, "ok": true}'),
     ]
     df = spark.createDataFrame(rows, "record_id long, attrs_json string")
     def fn(rec):
@@ -116,8 +120,14 @@ def test_apply_to_records_turns_failures_into_rows(spark):
 
     out = {r.record_id: r for r in S.apply_to_records(df, fn, "record_id", ["attrs_json"], "latency_ms long, ok boolean").collect()}
     assert (out[1].latency_ms, out[1].ok, out[1].failed, out[1].error) == (5, True, False, None)
-    for k in range(2, 10):
+    for k in range(2, 12):
         assert out[k].failed and out[k].error and out[k].latency_ms is None
+    assert (out[12].latency_ms, out[13].latency_ms) == (2**53 + 1, 2**63 - 1)
+
+
+def test_extended_stats_of_the_largest_integers(spark):
+    row = R.field_extended_stats(spark.createDataFrame([(9 * 10**18,), (9 * 10**18,)], "amount long"), ["amount"]).first()
+    assert row["sum"] == 1.8e19
 
 
 def test_json_documents_read_back(spark):

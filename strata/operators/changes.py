@@ -4,7 +4,7 @@ Each change is a DataFrame -> DataFrame operator over a whole batch; writing
 the result is a separate step that always targets a new folder, never the one
 being read. Change sets are folded per key with map-side partial aggregation
 before they meet the table, so a key changed very often costs one row in the
-join, and the folded side is broadcast only after its size is checked.
+join, and Spark picks the join by the folded side's size in bytes.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.ranking import DEFAULT_BROADCAST_ROWS, dense_index, join_bounded
+from strata.operators.ranking import dense_index
 
 
 def normalized_op(col: str = "op") -> Column:
@@ -38,25 +38,48 @@ def fold_patches(
     set_null_col: str | None = "set_null",
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Per key and field, the deciding patch: the highest ``seq`` that supplies the
-    field (non-null) or names it in ``set_null_col``.
+    """One row per key that remembers which patch set each field.
 
-    Output: ``key``, for each field ``<f>`` (the decided value, null when cleared)
-    and ``<f>__set`` (whether any patch decided it), and the ``carry`` columns of
-    the highest-seq patch.
+    Columns: ``key``; ``last_seq``, the key's highest ``seq``, with that patch's ``carry``
+    columns; for each field ``<f>_seq``, the highest ``seq`` that supplies the field
+    (non-null) or names it in ``set_null_col``, and ``<f>``, the value it sets (null when
+    cleared). Both are null for an untouched field. Repeated patches change nothing.
     """
-    aggs = []
+    aggs = [F.max(seq).alias("last_seq"), *[F.max_by(c, seq).alias(c) for c in carry]]
     for f in fields:
         named = F.array_contains(F.col(set_null_col), F.lit(f)) if set_null_col else F.lit(False)
         named = F.coalesce(named, F.lit(False))
-        decides = F.col(f).isNotNull() | named
-        order = F.when(decides, F.col(seq))
-        value = F.when(~named, F.col(f))
-        aggs += [F.max_by(value, order).alias(f), F.max(order).isNotNull().alias(f"{f}__set")]
-    aggs += [F.max_by(F.col(c), F.col(seq)).alias(c) for c in carry]
+        order = F.when(F.col(f).isNotNull() | named, F.col(seq))
+        aggs += [F.max_by(F.when(~named, F.col(f)), order).alias(f), F.max(order).alias(f"{f}_seq")]
     return patches.groupBy(key).agg(*aggs)
 
 
+def merge_folds(folds: DataFrame, key: str, fields: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """Rows of several :func:`fold_patches` results as one, in whatever order the parts arrived."""
+    return folds.groupBy(key).agg(
+        F.max("last_seq").alias("last_seq"),
+        *[F.max_by(c, "last_seq").alias(c) for c in carry],
+        *[agg for f in fields for agg in (F.max_by(f, f"{f}_seq").alias(f), F.max(f"{f}_seq").alias(f"{f}_seq"))],
+    )
+
+
+def apply_fold(
+    base: DataFrame, folded: DataFrame, key: str, fields: Sequence[str], keep_from_base: Sequence[str] = ()
+) -> DataFrame:
+    """``base`` with the fields that ``folded`` patches set; keys only in ``folded`` are inserted."""
+    b = base.select(key, *keep_from_base, *fields)
+    p = folded.select(
+        key,
+        *[F.col(c).alias(f"{c}__patch") for c in [*keep_from_base, *fields]],
+        *[F.col(f"{f}_seq").isNotNull().alias(f"{f}__set") for f in fields],
+    )
+    return b.join(p, key, "full_outer").select(
+        key,
+        *[F.coalesce(F.col(c), F.col(f"{c}__patch")).alias(c) for c in keep_from_base],
+        *[F.when(F.col(f"{f}__set"), F.col(f"{f}__patch")).otherwise(F.col(f)).alias(f) for f in fields],
+    )
+
+
 def upsert(
     base: DataFrame,
     patches: DataFrame,
@@ -66,30 +89,16 @@ def upsert(
     set_null_col: str | None = "set_null",
     keep_from_base: Sequence[str] = (),
 ) -> DataFrame:
-    """Merge partial updates into ``base``; keys only in ``patches`` are inserted.
+    """Merge one batch of partial updates into ``base``; keys only in ``patches`` are inserted.
 
     Per field the deciding patch (see :func:`fold_patches`) wins; without one the
     base value stays (null for a new key). Lists are replaced whole. Columns in
     ``keep_from_base`` come from the base, or for a new key from its highest-seq
-    patch. Applying the same patches again changes nothing. Both sides hold
-    one row per key, so the full outer join is a plain keyed shuffle join.
+    patch. Applying the same patches again changes nothing. For patches that arrive
+    in several batches, keep the fold: :func:`merge_folds`, then :func:`apply_fold`.
     """
     folded = fold_patches(patches, key, seq, fields, set_null_col, keep_from_base)
-    b = base.select(key, *keep_from_base, *fields)
-    p = folded.select(
-        key,
-        *[F.col(c).alias(f"{c}__patch") for c in keep_from_base],
-        *[F.col(f).alias(f"{f}__patch") for f in fields],
-        *[F.col(f"{f}__set") for f in fields],
-    )
-    joined = b.join(p, key, "full_outer")
-    out = [F.col(key)]
-    out += [F.coalesce(F.col(c), F.col(f"{c}__patch")).alias(c) for c in keep_from_base]
-    out += [
-        F.when(F.coalesce(F.col(f"{f}__set"), F.lit(False)), F.col(f"{f}__patch")).otherwise(F.col(f)).alias(f)
-        for f in fields
-    ]
-    return joined.select(*out)
+    return apply_fold(base, folded, key, fields, keep_from_base)
 
 
 # -- keyed updates and deletes ------------------------------------------------------
@@ -108,13 +117,12 @@ def update_by_key(
     key: str,
     order_col: str,
     columns: Sequence[str],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Set ``columns`` of existing rows from ``changes``; a null change value leaves
     the column as it is, and changes for absent keys add nothing."""
     latest = latest_values(changes, key, order_col, columns)
     renamed = latest.select(key, *[F.col(c).alias(f"{c}__new") for c in columns])
-    joined = join_bounded(table, renamed, key, "left", max_broadcast_rows)
+    joined = table.join(renamed, key, "left")
     return joined.select(
         *[F.coalesce(F.col(f"{c}__new"), F.col(c)).alias(c) if c in columns else F.col(c) for c in table.columns]
     )
@@ -131,11 +139,6 @@ def delete_where(table: DataFrame, predicate: str | Column) -> DataFrame:
     return table.where(~F.coalesce(cond, F.lit(False)))
 
 
-def delete_keys(table: DataFrame, keys: DataFrame, key: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Rows whose ``key`` is not in ``keys``."""
-    return join_bounded(table, keys.select(key).distinct(), key, "left_anti", max_broadcast_rows)
-
-
 # -- appends with generated keys ----------------------------------------------------
 
 

@@ -15,13 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from strata.session import shared_dir
-
 # Default bucket counts: 100 on the outermost level, 10 on each inner level.
 OUTER_SIZE = 100
 INNER_SIZE = 10
@@ -92,82 +89,18 @@ def facet_nested(df: DataFrame, levels: Sequence[tuple[str, int]]) -> DataFrame:
 # -- approximate top-N ----------------------------------------------------------
 
 
-def _misra_gries(batches, capacity: int):
-    """Misra-Gries summary of one partition: at most ``capacity`` (value, count) pairs.
+def facet_terms_approx(df: DataFrame, field: str, size: int = OUTER_SIZE, capacity: int = 100_000) -> DataFrame:
+    """``(rank, value, count)``: top values by estimated record count, from one mergeable summary.
 
-    Counts are underestimated by at most (partition total) / (capacity + 1).
-    """
-    counts: pd.Series | None = None
-    total = 0
-    for pdf in batches:
-        vc = pdf["value"].value_counts()
-        total += int(vc.sum())
-        counts = vc if counts is None else counts.add(vc, fill_value=0)
-    if counts is None or counts.empty:
-        return
-    counts = counts.sort_values(ascending=False)
-    cut = len(counts) > capacity
-    if cut:
-        counts = counts.iloc[:capacity] - counts.iloc[capacity]
-        counts = counts[counts > 0]
-    yield pd.DataFrame(
-        {
-            "value": counts.index.astype(object),
-            "count": counts.values.astype("int64"),
-            "total": total,
-            "cut": cut,
-        }
-    )
-
-
-def facet_terms_approx(
-    df: DataFrame,
-    field: str,
-    size: int = OUTER_SIZE,
-    capacity: int = 10_000,
-) -> DataFrame:
-    """``(rank, value, count)``: top values by record count from mergeable summaries.
-
-    Each partition sends at most ``capacity`` candidate values (a Misra-Gries
-    summary) instead of all its distinct values; the summaries are merged and
-    cut back to ``capacity``, which keeps every value whose count exceeds
-    N / (capacity + 1). The candidates are then counted exactly with a
-    broadcast semi-join (at most ``capacity`` rows), so every reported count is
-    exact. When the candidates cannot prove that they hold the true top values
-    (the last reported count is not above the bound), the exact facet is
-    computed instead, so the answer always meets its error bound.
+    The summary tracks ``capacity`` values at most, so memory does not grow with the
+    number of distinct values. Counts are exact up to about ``capacity`` distinct
+    values; beyond that they are off by a few N / ``capacity`` for N counted values.
     """
     values = _values(df.select(field), field, "value").select(F.col("value").cast("string").alias("value"))
-    # Read twice (summaries, exact recount): keep the exploded values once.
-    values = values.persist()
-    schema = "value string, count long, total long, cut boolean"
-    summaries = values.mapInPandas(lambda it: _misra_gries(it, capacity), schema).persist()
-    stats = summaries.agg(F.sum("total"), F.max(F.col("cut").cast("int"))).first()
-    n_total, any_cut = int(stats[0] or 0), bool(stats[1])
-    merged = summaries.groupBy("value").agg(F.sum("count").alias("count"))
-    head = merged.orderBy(F.desc("count"), F.asc("value")).limit(capacity + 1).persist()
-    counts = [r["count"] for r in head.select("count").collect()]
-    global_cut = len(counts) > capacity
-    floor = counts[capacity] if global_cut else 0
-    candidates = head.where(F.col("count") > F.lit(floor)).select("value")
-    exact = (
-        values.join(F.broadcast(candidates), "value", "left_semi")
-        .groupBy("value")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    # All tracked values are ordered here, so that ties at the last rank go by value.
+    tracked = values.agg(F.expr(f"approx_top_k(value, {int(capacity)}, {int(capacity)})").alias("top"))
     order = [F.desc("count"), F.asc("value")]
-    # At most ``size`` rows, written once to the shared folder: the check below
-    # and the caller read the same rows, and the cached values can be released.
-    shared_dir(df.sparkSession)
-    top = exact.orderBy(*order).limit(size).checkpoint(eager=True)
-    rows = top.collect()
-    summaries.unpersist()
-    head.unpersist()
-    values.unpersist()
-    complete = not any_cut and not global_cut
-    proven = len(rows) == size and rows[-1]["count"] > n_total / (capacity + 1)
-    if not (complete or proven):
-        return facet_terms(df, field, size)
+    top = tracked.select(F.inline("top").alias("value", "count")).orderBy(*order).limit(size)
     return top.select((F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("rank"), "value", "count")
 
 

@@ -1,4 +1,4 @@
-"""Dense positional ids and size-checked broadcast joins.
+"""Dense positional ids.
 
 A global ``row_number()`` without a partition key runs in a single task, and
 ``monotonically_increasing_id`` leaves gaps. ``dense_index`` gives the same
@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from strata.session import shared_dir, shuffle_partitions
 
-# Row count above which the small side of a join is no longer broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 _ROW_TAG = "_strata_row_tag"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -61,21 +58,3 @@ def dense_index(
     offset_of = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), (part + 1).cast("int"))
     local = F.col(_ROW_TAG).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     return ranged.withColumn(index_col, offset_of + local).drop(_ROW_TAG)
-
-
-def join_bounded(
-    left: DataFrame,
-    right: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join, broadcasting ``right`` only when it holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows of ``right``; cache or
-    checkpoint ``right`` first when it is expensive to compute. Beyond the bound
-    the join is left to Spark's shuffle joins (and AQE's skew handling).
-    """
-    if right.limit(max_rows + 1).count() <= max_rows:
-        right = F.broadcast(right)
-    return left.join(right, on, how)

@@ -44,15 +44,13 @@ class TopicSettings:
 CELLS_PER_FIT_PARTITION = 50_000
 
 
-def fit_partitions(spark: SparkSession, cells: int, per_partition: int = CELLS_PER_FIT_PARTITION) -> int:
-    """Partitions for an EM fit: enough for ``cells`` non-zero counts, at least 2,
-    at most ``spark.sql.shuffle.partitions``.
+def fit_partitions(cells: int, per_partition: int = CELLS_PER_FIT_PARTITION) -> int:
+    """Partitions for an EM fit: enough for ``cells`` non-zero counts, at least 2.
 
     EM runs a graph join per iteration; with too many small partitions the
     per-task overhead of every iteration dominates the work.
     """
-    upper = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return int(min(upper, max(2, -(-cells // per_partition))))
+    return max(2, -(-cells // per_partition))
 
 
 def fit_lda(vectors: DataFrame, settings: TopicSettings, features_col: str = "features") -> DistributedLDAModel:
@@ -74,6 +72,23 @@ def fit_lda(vectors: DataFrame, settings: TopicSettings, features_col: str = "fe
     return lda.fit(vectors)
 
 
+def fit_lda_online(vectors: DataFrame, k: int = 10, passes: int = 10, batches_per_pass: int = 10, seed: int = DEFAULT_SEED):
+    """Fit LDA by online variational Bayes on mini-batches drawn from all of ``vectors``.
+
+    Each step draws one of ``batches_per_pass`` parts of the documents at random, so a
+    document is seen ``passes`` times on average. No document graph is kept.
+    """
+    lda = LDA(
+        k=k,
+        maxIter=passes * batches_per_pass,
+        optimizer="online",
+        subsamplingRate=1.0 / batches_per_pass,
+        seed=seed,
+        featuresCol="features",
+    )
+    return lda.fit(vectors)
+
+
 # Number of matrix cells shipped per block row.
 MATRIX_BLOCK_CELLS = 1 << 17
 
@@ -177,6 +192,40 @@ def dominant_topic_counts(extremes: DataFrame, k: int) -> DataFrame:
     )
 
 
+def topic_coherence(topic_words: DataFrame, documents: DataFrame) -> DataFrame:
+    """``(topic, terms, coherence)``: how often each topic's top words share documents.
+
+    Coherence sums ``ln((D(a, b) + 1) / D(a))`` over word pairs, ``a`` ranked above
+    ``b``, where D counts the ``(doc_id, tokens)`` documents that hold all its words.
+    """
+    words = topic_words.select("topic", "rank", "term")
+    ranks = (
+        documents.select("doc_id", F.explode(F.array_distinct("tokens")).alias("term"))
+        .join(F.broadcast(words), "term")  # a few words per topic
+        .groupBy("doc_id", "topic")
+        .agg(F.collect_list("rank").alias("ranks"))
+    )
+    # A word paired with itself gives the number of documents that hold it.
+    together = (
+        ranks.select("topic", "ranks", F.explode("ranks").alias("a"))
+        .select("topic", "a", F.explode("ranks").alias("b"))
+        .where("a <= b")
+        .groupBy("topic", "a", "b")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    alone = together.where("a = b").select("topic", "a", F.col("n").alias("n_a"))
+    pairs = words.select("topic", F.col("rank").alias("a")).join(words.select("topic", F.col("rank").alias("b")), "topic")
+    scores = (
+        pairs.where("a < b")
+        .join(together, ["topic", "a", "b"], "left")
+        .join(alone, ["topic", "a"])
+        .groupBy("topic")
+        .agg(F.sum(F.log((F.coalesce("n", F.lit(0)) + 1) / F.col("n_a"))).alias("coherence"))
+    )
+    ranked = words.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("terms"))
+    return ranked.join(scores, "topic", "left").select("topic", "terms", F.coalesce("coherence", F.lit(0.0)).alias("coherence"))
+
+
 def save_model(model: DistributedLDAModel, vocabulary: DataFrame, matrix: DataFrame, folder: str) -> None:
     """Save the model, its vocabulary and its topic-count table into ``folder``.
 

@@ -1,18 +1,19 @@
 """Documents as term ids and count vectors.
 
-The vocabulary is joined, not shipped in a closure: it is broadcast when its
-size is checked to be small and shuffled otherwise. Counting happens before the
-join, so the join sees one row per (document, term) instead of one per token.
+The vocabulary is joined, never collected, so it may outgrow the driver. Tokens are
+grouped by document and term before the join, so the join sees one row per (document,
+term) instead of one per token, and a frequent term weighs no more than its documents.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from strata.operators.ranking import DEFAULT_BROADCAST_ROWS, join_bounded
 from strata.operators.vocabulary import explode_terms
 
 
@@ -32,22 +33,25 @@ def encode_terms(
     vocabulary: DataFrame,
     doc_col: str = "doc_id",
     tokens_col: str = "tokens",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     excluded: DataFrame | None = None,
 ) -> DataFrame:
     """``(doc_id, pos, term_id)`` for each in-vocabulary token; others keep their positions."""
-    positions = _without(explode_terms(docs, tokens_col, doc_col, with_pos=True), excluded)
-    vocab = vocabulary.select("term", "term_id")
-    return join_bounded(positions, vocab, "term", "inner", max_broadcast_rows).select(
-        doc_col, F.col("pos").cast("int").alias("pos"), "term_id"
+    positions = (
+        _without(explode_terms(docs, tokens_col, doc_col, with_pos=True), excluded)
+        .groupBy(doc_col, "term")
+        .agg(F.collect_list(F.col("pos").cast("int")).alias("at"))
+    )
+    return positions.join(vocabulary.select("term", "term_id"), "term").select(
+        doc_col, F.explode("at").alias("pos"), "term_id"
     )
 
 
-def decode_terms(encoded: DataFrame, vocabulary: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Replace ``term_id`` by its term."""
-    vocab = vocabulary.select("term_id", "term")
-    cols = [c for c in encoded.columns if c != "term_id"]
-    return join_bounded(encoded, vocab, "term_id", "inner", max_broadcast_rows).select(*cols, "term")
+def decode_terms(encoded: DataFrame, vocabulary: DataFrame, doc_col: str = "doc_id") -> DataFrame:
+    """``(doc_id, pos, term)``: the tokens of :func:`encode_terms` as terms again."""
+    positions = encoded.groupBy(doc_col, "term_id").agg(F.collect_list("pos").alias("at"))
+    return positions.join(vocabulary.select("term_id", "term"), "term_id").select(
+        doc_col, F.explode("at").alias("pos"), "term"
+    )
 
 
 def doc_term_counts(
@@ -55,7 +59,6 @@ def doc_term_counts(
     vocabulary: DataFrame,
     doc_col: str = "doc_id",
     tokens_col: str = "tokens",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     excluded: DataFrame | None = None,
 ) -> DataFrame:
     """``(doc_id, term_id, n)``: occurrences of each vocabulary term in each document."""
@@ -64,8 +67,7 @@ def doc_term_counts(
         .groupBy(doc_col, "term")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    vocab = vocabulary.select("term", "term_id")
-    return join_bounded(per_doc, vocab, "term", "inner", max_broadcast_rows).select(doc_col, "term_id", "n")
+    return per_doc.join(vocabulary.select("term", "term_id"), "term").select(doc_col, "term_id", "n")
 
 
 def sparse_count_arrays(
@@ -93,27 +95,29 @@ def sparse_count_arrays(
     )
 
 
+def write_vectors(arrays: DataFrame, folder: str, doc_col: str = "doc_id") -> None:
+    """Write the rows of :func:`sparse_count_arrays` the way MLlib stores sparse vectors."""
+    sparse = F.struct(F.lit(0).cast("tinyint").alias("type"), "size", "indices", "values")
+    arrays.select(doc_col, sparse.alias("features")).write.parquet(folder)
+
+
+def read_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """``(doc_id, features)`` with ``features`` as MLlib vectors, from :func:`write_vectors`."""
+    doc, _ = spark.read.parquet(folder).schema
+    return spark.read.schema(StructType([doc, StructField("features", VectorUDT())])).parquet(folder)
+
+
 def vectorizer(terms: list[str], input_col: str = "tokens", output_col: str = "features") -> CountVectorizerModel:
     """A CountVectorizerModel whose vector index i is ``terms[i]``.
 
-    The model keeps its vocabulary on the driver and broadcasts it, which is how
-    MLlib's topic models consume text; ``terms`` is bounded by the model size.
+    The model keeps its vocabulary on the driver and broadcasts it: use it for
+    vocabularies capped at a few terms, and :func:`write_vectors` for whole ones.
     """
     return CountVectorizerModel.from_vocabulary(terms, inputCol=input_col, outputCol=output_col)
 
 
-def vocabulary_terms(vocabulary: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) -> list[str]:
-    """The ``(term_id, term)`` vocabulary as a list in id order, for :func:`vectorizer`.
-
-    The list is held on the driver and broadcast, so its size is checked
-    first: a vocabulary over ``limit`` terms raises instead of exhausting the
-    driver. Cap it (for example with the topic job's ``max_vocab``) to go on.
-    """
-    n = vocabulary.count()
-    if n > limit:
-        raise ValueError(
-            f"the vocabulary has {n} terms, more than the {limit} a driver-side vectorizer takes; cap it"
-        )
+def vocabulary_terms(vocabulary: DataFrame) -> list[str]:
+    """A capped ``(term_id, term)`` vocabulary as a list in id order, for :func:`vectorizer`."""
     return [r["term"] for r in vocabulary.orderBy("term_id").select("term").collect()]
 
 

@@ -23,9 +23,16 @@ from strata.functions.text import kept_file_tokens, keep_letters_only, keep_long
 from strata.operators import topics as T
 from strata.operators import vectors as V
 from strata.operators import vocabulary as voc
-from strata.operators.ranking import dense_index, join_bounded
-from strata.session import new_work_dir, read_table, shared_dir, shuffle_partitions, spread
-
+from strata.operators.ranking import dense_index
+from strata.session import (
+    TableMemo,
+    new_work_dir,
+    read_if_written,
+    read_table,
+    release_cached,
+    shared_dir,
+    spread,
+)
 
 _log = logging.getLogger(__name__)
 
@@ -73,7 +80,7 @@ class FileCorpusTopics:
     @cached_property
     def documents(self) -> DataFrame:
         """``(doc_id, path, tokens)`` for every document, persisted."""
-        docs = join_bounded(self.kept_tokens, self.doc_ids, "path").select("doc_id", "path", "tokens")
+        docs = self.kept_tokens.join(self.doc_ids, "path").select("doc_id", "path", "tokens")
         return docs.persist(StorageLevel.MEMORY_AND_DISK)
 
     # -- vocabulary -----------------------------------------------------------
@@ -101,11 +108,6 @@ class FileCorpusTopics:
     def vocab_size(self) -> int:
         return self.vocabulary.count()
 
-    @cached_property
-    def vocab_terms(self) -> list[str]:
-        """The vocabulary in id order, for MLlib's driver-side vectorizer."""
-        return V.vocabulary_terms(self.vocabulary)
-
     # -- vectors --------------------------------------------------------------
     @cached_property
     def encoded(self) -> DataFrame:
@@ -127,10 +129,7 @@ class FileCorpusTopics:
         the input is written once: a recomputation after a lost executor reads
         the same rows in the same partitions.
         """
-        # Distinct tokens per document bound the non-zero cells from above.
-        cells = self.documents.agg(F.sum(F.size(F.array_distinct("tokens")))).first()[0] or 0
-        parts = T.fit_partitions(self.spark, cells)
-        return ordered_vectors(V.vectorizer(self.vocab_terms), self.documents, parts).checkpoint(eager=True)
+        return ordered_vectors(self.count_arrays).checkpoint(eager=True)
 
     # -- model ----------------------------------------------------------------
     @cached_property
@@ -218,32 +217,34 @@ class FileCorpusTopics:
         return self._saved_folder
 
 
-def ordered_vectors(vectorizer, documents: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def ordered_vectors(count_arrays: DataFrame) -> DataFrame:
     """``(doc_id, features)`` ranged and sorted by doc_id, a fixed layout for fitting."""
-    vecs = vectorizer.transform(documents.select("doc_id", "tokens")).select("doc_id", "features")
-    n = num_partitions or shuffle_partitions(documents.sparkSession)
-    return vecs.repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id")
+    spark = count_arrays.sparkSession
+    folder = new_work_dir(spark, "count-vectors")
+    V.write_vectors(count_arrays, folder)
+    cells = spark.read.parquet(folder).agg(F.sum(F.size("features.indices"))).first()[0] or 0
+    vectors = V.read_vectors(spark, folder)
+    return vectors.repartitionByRange(T.fit_partitions(cells), "doc_id").sortWithinPartitions("doc_id")
 
 
 # -- query functions ----------------------------------------------------------
 
-_JOBS: dict[tuple, FileCorpusTopics] = {}
-
-
 def text_files_corpus(spark: SparkSession, root: str) -> DataFrame:
     """The ``text_files`` table as a ``(path, text)`` corpus."""
     return read_table(spark, root, "text_files").select("path", F.col("content").alias("text"))
 
 
 def file_job(spark: SparkSession, root: str, max_vocab: int | None = None) -> FileCorpusTopics:
-    """The memoised file topic job over ``root``: one fit per session, folder and cap."""
-    key = (spark.sparkContext.applicationId, id(spark), root, max_vocab)
-    job = _JOBS.get(key)
-    if job is None:
-        base = None if max_vocab is None else file_job(spark, root)
-        job = FileCorpusTopics(text_files_corpus(spark, root), max_vocab=max_vocab, base=base)
-        _JOBS[key] = job
-    return job
+    """The file topic job over ``root``: one fit per session and cap until the files change."""
+    return _JOBS.get(spark, root, max_vocab)
+
+
+def _build_job(spark: SparkSession, root: str, max_vocab: int | None) -> FileCorpusTopics:
+    base = None if max_vocab is None else file_job(spark, root)
+    return FileCorpusTopics(text_files_corpus(spark, root), max_vocab=max_vocab, base=base)
+
+
+_JOBS = TableMemo("text_files", _build_job, release_cached)
 
 
 def tokenize_whitespace(spark: SparkSession, root: str) -> DataFrame:
@@ -353,6 +354,36 @@ def capped_vocab_topics(spark: SparkSession, root: str) -> DataFrame:
     return file_job(spark, root, max_vocab=2000).topic_terms
 
 
+def lda_online_fit(spark: SparkSession, root: str) -> DataFrame:
+    """The file corpus's topics fitted from mini-batches, for corpora too large for a document graph."""
+    job = file_job(spark, root)
+    if job.vocab_size == 0:
+        raise ValueError("no terms remain to fit topics on")
+    model = T.fit_lda_online(job.vectors)
+    first = T.mixture_extremes(T.topic_mixtures(model, job.vectors.where("doc_id = 0")))
+    for row in first.collect():
+        _log.info("document 0: %s", row)
+    return T.topic_terms(T.describe_topics(T.topics_matrix(spark, model)), job.vocabulary).select(
+        "topic", "rank", "term_id", "term", "weight"
+    )
+
+
+def topic_coherence(spark: SparkSession, root: str) -> DataFrame:
+    """How well the top 10 words of each topic go together in the files."""
+    job = file_job(spark, root)
+    return T.topic_coherence(job.topic_terms, job.documents)
+
+
+def topic_shares_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Topic trends: each topic's mean share of the files modified in a month."""
+    job = file_job(spark, root)
+    months = read_table(spark, root, "text_files").select("path", F.trunc("modified_at", "month").alias("month"))
+    with_terms = job.mixtures.where(F.exists("mix", lambda share: share > 0))
+    dated = with_terms.join(job.doc_ids, "doc_id").join(months.dropDuplicates(["path"]), "path")
+    shares = dated.select("month", F.posexplode("mix").alias("topic", "share"))
+    return shares.groupBy("month", "topic").agg(F.count(F.lit(1)).alias("documents"), F.avg("share").alias("share"))
+
+
 def lda_infer(spark: SparkSession, root: str) -> DataFrame:
     """Topic mixture of every document."""
     return file_job(spark, root).inferred
@@ -393,7 +424,8 @@ def lda_score_saved_model(spark: SparkSession, root: str) -> DataFrame:
     job = file_job(spark, root)
     folder = job.save()
     model, vocabulary = T.load_model(spark, folder)
-    return T.infer_topics(model, ordered_vectors(V.vectorizer(V.vocabulary_terms(vocabulary)), job.documents))
+    counts = V.doc_term_counts(job.documents, vocabulary)
+    return T.infer_topics(model, ordered_vectors(V.sparse_count_arrays(counts, job.doc_ids, vocabulary.count())))
 
 
 def export_topic_terms(topic_words: DataFrame, target: str) -> DataFrame:
@@ -404,14 +436,10 @@ def export_topic_terms(topic_words: DataFrame, target: str) -> DataFrame:
     new table), so earlier records are never overwritten. Returns this run's
     records.
     """
-    from pyspark.errors import AnalysisException
-
     spark = topic_words.sparkSession
-    try:
-        top = spark.read.parquet(target).agg(F.max("id")).first()[0]
-        first = 0 if top is None else int(top) + 1
-    except AnalysisException:
-        first = 0
+    earlier = read_if_written(spark, target)
+    top = None if earlier is None else earlier.agg(F.max("id")).first()[0]
+    first = 0 if top is None else int(top) + 1
     records = topic_words.select(
         (F.col("topic") + 1).cast("int").alias("topic_number"), "rank", "term", "weight"
     )

@@ -8,35 +8,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import changes as C
-from strata.plans.record_search import write_record_index
+from strata.plans.record_search import current, write_record_index
 from strata.session import new_work_dir, read_table
 
 # Fields a patch may supply or clear.
 PATCHED_FIELDS = ["kind", "region", "amount", "score", "tags"]
 UPSERT_COLUMNS = ["record_id", "index_name", *PATCHED_FIELDS]
+FOLDED_COLUMNS = ["record_id", "last_seq", "index_name", *[c for f in PATCHED_FIELDS for c in (f, f"{f}_seq")]]
 
 
-def upsert_patches(index: DataFrame, patches: DataFrame) -> DataFrame:
-    """The index after merging ``patches`` (resent copies collapse by seq)."""
-    return C.upsert(
-        index.select(*UPSERT_COLUMNS),
-        C.drop_copies(patches, "seq"),
-        key="record_id",
-        seq="seq",
-        fields=PATCHED_FIELDS,
-        set_null_col="set_null",
-        keep_from_base=["index_name"],
-    ).select(*UPSERT_COLUMNS)
+def fold_record_patches(patches: DataFrame) -> DataFrame:
+    """One row per patched record: each field's last value and the seq that set it."""
+    folded = C.fold_patches(patches, "record_id", "seq", PATCHED_FIELDS, carry=["index_name"])
+    return folded.select(*FOLDED_COLUMNS)
+
+
+def merge_record_folds(folds: DataFrame) -> DataFrame:
+    """Folds of several parts of a patch log as the fold of all of them."""
+    return C.merge_folds(folds, "record_id", PATCHED_FIELDS, ["index_name"]).select(*FOLDED_COLUMNS)
+
+
+def apply_record_fold(index: DataFrame, folded: DataFrame) -> DataFrame:
+    return C.apply_fold(index, folded, "record_id", PATCHED_FIELDS, ["index_name"]).select(*UPSERT_COLUMNS)
+
+
+def apply_patch_batch(index: DataFrame, patches: DataFrame, folder: str, earlier: str | None = None) -> None:
+    """Write the index with ``patches`` merged, and the fold of all patches so far, into ``folder``.
+
+    ``index`` is the index before any patch and ``earlier`` the folder of the batch
+    before. The fold knows which patch set each field, so late and resent patches,
+    and any split into batches, lead to the same index.
+    """
+    spark = index.sparkSession
+    folded = fold_record_patches(patches)
+    if earlier is not None:
+        folded = merge_record_folds(folded.unionByName(spark.read.parquet(f"{earlier}/patches")))
+    folded.write.mode("errorifexists").parquet(f"{folder}/patches")
+    write_record_index(apply_record_fold(index, spark.read.parquet(f"{folder}/patches")), f"{folder}/index")
 
 
 def record_bulk_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge all patches into the current records and write the new index version."""
-    from strata.plans.record_search import current
-
-    index = current(spark, root, UPSERT_COLUMNS)
-    merged = upsert_patches(index, read_table(spark, root, "record_patches"))
     folder = new_work_dir(spark, "record-index-upserted")
-    write_record_index(merged, folder)
+    apply_patch_batch(current(spark, root, UPSERT_COLUMNS), read_table(spark, root, "record_patches"), folder)
+    return spark.read.parquet(f"{folder}/index")
+
+
+def record_patch_log_compact(spark: SparkSession, root: str) -> DataFrame:
+    """The patch log folded to one row per record, so that later upserts need not read it again."""
+    folder = new_work_dir(spark, "record-patches-compacted")
+    fold_record_patches(read_table(spark, root, "record_patches")).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -79,3 +100,13 @@ SELECT coalesce(cur.record_id, d.record_id) AS record_id,
        CASE WHEN d.tags_seq IS NOT NULL THEN d.tags ELSE cur.tags END AS tags
 FROM cur FULL OUTER JOIN d ON cur.record_id = d.record_id
 """
+
+COMPACTED_PATCHES_SQL = """
+WITH p AS (SELECT DISTINCT ON (seq) * FROM record_patches)
+SELECT record_id, max(seq) AS last_seq, arg_max([index_name], seq)[1] AS index_name,
+""" + ",\n".join(
+    f"""  arg_max([CASE WHEN list_contains(set_null, '{f}') THEN NULL ELSE {f} END], seq)
+    FILTER (WHERE {f} IS NOT NULL OR list_contains(set_null, '{f}'))[1] AS {f},
+  max(seq) FILTER (WHERE {f} IS NOT NULL OR list_contains(set_null, '{f}')) AS {f}_seq"""
+    for f in PATCHED_FIELDS
+) + "\nFROM p GROUP BY record_id"

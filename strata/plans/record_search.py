@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.operators import facets as FA
 from strata.operators import records as R
 from strata.operators import scans as S
-from strata.session import new_work_dir, read_table
+from strata.session import TableMemo, new_work_dir, read_table
 
 RECORDS = "search_records"
 
@@ -26,27 +26,26 @@ def records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, RECORDS)
 
 
-_INDEXES: dict[tuple, str] = {}
-
-
 def record_index_folder(spark: SparkSession, root: str) -> str:
     """The written record index of ``root`` for this session, built on first use.
 
     The index (current version per record) is computed once and written to
     the shared folder; every search query then reads that table, so column
     pruning and filter pushdown reach its Parquet scan and no query repeats
-    the version aggregation. Rebuild it (a new session or
-    :func:`write_record_index`) when the records change.
+    the version aggregation. It is built anew once the records' files change.
     """
-    key = (spark.sparkContext.applicationId, id(spark), root)
-    folder = _INDEXES.get(key)
-    if folder is None:
-        folder = new_work_dir(spark, "record-index")
-        write_record_index(R.current_records(records(spark, root)), folder)
-        _INDEXES[key] = folder
+    return _INDEXES.get(spark, root)
+
+
+def _build_index(spark: SparkSession, root: str) -> str:
+    folder = new_work_dir(spark, "record-index")
+    write_record_index(R.current_records(records(spark, root)), folder)
     return folder
 
 
+_INDEXES = TableMemo(RECORDS, _build_index)
+
+
 def current(spark: SparkSession, root: str, columns=None) -> DataFrame:
     """Current records of ``root`` projected to ``columns``, read from the written index."""
     index = spark.read.parquet(record_index_folder(spark, root))

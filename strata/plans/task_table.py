@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import changes as C
 from strata.operators import labels as L
-from strata.operators.ranking import join_bounded
-from strata.session import new_work_dir, read_table
+from strata.session import new_work_dir, read_if_written, read_table
 from strata.sources import tables as TB
 
 TASK_COLUMNS = [
@@ -35,6 +34,16 @@ TASK_COLUMNS = [
 UPDATABLE = ["status", "priority", "params_json", "note"]
 # Columns an insert supplies.
 INSERTED = ["source_id", "user_id", "algorithm", "status", "priority", "params_json", "note"]
+FOLDED_COLUMNS = [
+    "change_id",
+    "op",
+    "task_id",
+    "source_id",
+    "user_id",
+    "algorithm",
+    *[name for c in UPDATABLE for name in (c, f"{c}_change_id")],
+    "changed_at",
+]
 
 
 def tasks(spark: SparkSession, root: str) -> DataFrame:
@@ -71,45 +80,78 @@ def as_task_rows(inserted: DataFrame, schema) -> DataFrame:
     )
 
 
-def apply_task_changes(table: DataFrame, changes: DataFrame, first_new_id: int | None = None) -> DataFrame:
-    """The table after applying a change log: inserts, updates, deletes.
+def fold_task_changes(changes: DataFrame) -> DataFrame:
+    """The net changes of a log: one row per insert and one per updated or deleted task.
 
-    Changes naming a task absent from ``table`` do nothing; a deleted task is
-    gone whatever the order of its updates; new tasks get ids after the largest.
+    For each updatable column ``<c>_change_id`` is the change that set it last. A task
+    with any delete is deleted. Folding folded rows again, also of several parts of a
+    log in any order, gives the fold of the whole log.
     """
-    first = C.next_key(table, "task_id") if first_new_id is None else first_new_id
-    updates = changes_of_kind(changes, "update").where(F.col("task_id").isNotNull())
-    deletes = changes_of_kind(changes, "delete").where(F.col("task_id").isNotNull()).select("task_id")
-    kept = C.delete_keys(table, deletes, "task_id")
-    updated = C.update_by_key(kept, updates, "task_id", "change_id", UPDATABLE)
-    new_rows = as_task_rows(inserted_rows(changes, first), table.schema)
-    return updated.select(*TASK_COLUMNS).unionByName(new_rows)
+    set_by = {
+        c: F.when(F.col(c).isNotNull(), F.col(f"{c}_change_id" if f"{c}_change_id" in changes.columns else "change_id"))
+        for c in UPDATABLE
+    }
+    marked = changes.withColumns({"op": C.normalized_op("op"), **{f"{c}_change_id": by for c, by in set_by.items()}})
+    inserts = C.drop_copies(marked.where("op = 'insert'"), "change_id").withColumn("task_id", F.lit(None).cast("long"))
+    deleted = F.bool_or(F.col("op") == "delete")
+    kept = lambda value: F.when(~deleted, value)
+    edits = marked.where("op IN ('update', 'delete') AND task_id IS NOT NULL").groupBy("task_id").agg(
+        F.max("change_id").alias("change_id"),
+        F.max_by("changed_at", "change_id").alias("changed_at"),
+        F.when(deleted, "delete").otherwise("update").alias("op"),
+        *[kept(F.max_by(c, f"{c}_change_id")).alias(c) for c in UPDATABLE],
+        *[kept(F.max(f"{c}_change_id")).alias(f"{c}_change_id") for c in UPDATABLE],
+    )
+    return inserts.select(*FOLDED_COLUMNS).unionByName(edits, allowMissingColumns=True)
+
+
+def apply_edits(table: DataFrame, folded: DataFrame) -> DataFrame:
+    """``table`` after the updates and deletes of folded changes; those of absent tasks do nothing."""
+    edits = folded.where("op <> 'insert'").select(
+        "task_id", (F.col("op") == "delete").alias("_deleted"), *[F.col(c).alias(f"{c}__new") for c in UPDATABLE]
+    )
+    kept = table.join(edits, "task_id", "left").where("_deleted IS NOT TRUE")
+    return kept.select(*[F.coalesce(f"{c}__new", c).alias(c) if c in UPDATABLE else c for c in TASK_COLUMNS])
 
 
 def apply_keyed_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """As :func:`apply_task_changes`, for a log whose inserts already carry their task_id."""
-    updates = changes_of_kind(changes, "update").where(F.col("task_id").isNotNull())
-    deletes = changes_of_kind(changes, "delete").where(F.col("task_id").isNotNull()).select("task_id")
-    kept = C.delete_keys(table, deletes, "task_id")
-    updated = C.update_by_key(kept, updates, "task_id", "change_id", UPDATABLE)
+    """The table after a change log whose inserts already carry their task_id."""
     inserts = changes_of_kind(changes, "insert").select("task_id", "change_id", *INSERTED, "changed_at")
-    return updated.select(*TASK_COLUMNS).unionByName(as_task_rows(inserts, table.schema))
+    return apply_edits(table, fold_task_changes(changes)).unionByName(as_task_rows(inserts, table.schema))
 
 
-def apply_change_log(table: DataFrame, changes: DataFrame, out_folder: str, applied: DataFrame | None = None) -> None:
-    """Apply the changes not yet in ``applied`` and write the new table version and
-    the ledger of applied change ids into ``out_folder``.
+def apply_change_log(table: DataFrame, changes: DataFrame, folder: str, earlier: str | None = None) -> None:
+    """Apply a batch of changes and write the new table version into ``folder``.
 
-    A restart passes the previous version and its ledger, so no change is
-    applied twice.
+    ``table`` is the task table before any change and ``earlier`` the folder of the
+    batch before. Beside ``table`` the folder holds ``edits`` (net updates and deletes
+    so far, with the change that set each column), ``inserts`` (inserted rows with their
+    ids) and ``applied`` (all change ids so far, so that none is applied twice). Any
+    split of a log into batches, late changes included, gives the same tasks; inserts
+    are numbered by change_id within their batch. Changes naming a task absent from
+    ``table`` do nothing; to change inserted tasks, start again from the written table.
     """
-    pending = changes if applied is None else join_bounded(changes, applied.select("change_id"), "change_id", "left_anti")
-    result = apply_task_changes(table, pending)
-    result.write.mode("errorifexists").parquet(f"{out_folder}/table")
-    ledger = pending.select("change_id").distinct()
-    if applied is not None:
-        ledger = ledger.unionByName(applied.select("change_id")).distinct()
-    ledger.write.mode("errorifexists").parquet(f"{out_folder}/applied")
+    spark = table.sparkSession
+    before = {} if earlier is None else {
+        name: spark.read.parquet(f"{earlier}/{name}") for name in ("edits", "inserts", "applied")
+    }
+    ids = table.select("task_id")
+    if before:
+        changes = changes.join(before["applied"], "change_id", "left_anti")
+        ids = ids.unionByName(before["inserts"].select("task_id"))
+    parts = {
+        "edits": fold_task_changes(changes).where("op <> 'insert'"),
+        "inserts": inserted_rows(changes, C.next_key(ids, "task_id")),
+        "applied": changes.select("change_id").distinct(),
+    }
+    for name, rows in parts.items():
+        whole = rows.unionByName(before[name]) if before else rows
+        if before and name == "edits":
+            whole = fold_task_changes(whole)
+        whole.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    written = {name: spark.read.parquet(f"{folder}/{name}") for name in ("edits", "inserts")}
+    result = apply_edits(table, written["edits"]).unionByName(as_task_rows(written["inserts"], table.schema))
+    result.write.mode("errorifexists").parquet(f"{folder}/table")
 
 
 # -- query functions ------------------------------------------------------------
@@ -127,26 +169,28 @@ def append_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_with_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Give inserted tasks ids after the current largest, append them, report the ids."""
-    table = tasks(spark, root)
-    folder = new_work_dir(spark, "tasks-inserts")
-    append_inserts(table, task_changes(spark, root), folder)
-    return spark.read.parquet(f"{folder}/rows").select("task_id", "change_id", *INSERTED)
+    """Append inserted tasks to a new version of the table, with ids after the largest; report the ids."""
+    folder = new_work_dir(spark, "tasks-with-inserts")
+    tasks(spark, root).write.mode("errorifexists").parquet(f"{folder}/table")
+    append_inserts(spark, task_changes(spark, root), f"{folder}/table", f"{folder}/inserts")
+    return spark.read.parquet(f"{folder}/inserts").select("task_id", "change_id", *INSERTED)
 
 
-def append_inserts(table: DataFrame, changes: DataFrame, folder: str, appended: DataFrame | None = None) -> None:
-    """Append the insert changes not yet appended to the append log at ``folder``.
+def append_inserts(spark: SparkSession, changes: DataFrame, table_folder: str, log_folder: str) -> None:
+    """Append the insert changes not yet in the log to the task table at ``table_folder``.
 
-    The table is ``table`` plus every appended row; ids continue after the
-    largest id of both, so a restart never reuses an id.
+    The log keeps each change's assigned id and is written first. A run that stopped
+    before the table had its rows is completed by the next one, and ids continue after
+    the largest of both, so none is used twice.
     """
+    table, log = spark.read.parquet(table_folder), read_if_written(spark, log_folder)
     ids = table.select("task_id")
-    pending = changes
-    if appended is not None:
-        ids = ids.unionByName(appended.select("task_id"))
-        pending = join_bounded(changes, appended.select("change_id"), "change_id", "left_anti")
-    rows = inserted_rows(pending, C.next_key(ids, "task_id"))
-    rows.write.mode("append").parquet(f"{folder}/rows")
+    if log is not None:
+        ids = ids.unionByName(log.select("task_id"))
+        changes = changes.join(log.select("change_id"), "change_id", "left_anti")
+    inserted_rows(changes, C.next_key(ids, "task_id")).write.mode("append").parquet(log_folder)
+    missing = spark.read.parquet(log_folder).join(table.select("task_id"), "task_id", "left_anti")
+    as_task_rows(missing, table.schema).write.mode("append").parquet(table_folder)
 
 
 def update_by_key(spark: SparkSession, root: str) -> DataFrame:
@@ -173,6 +217,22 @@ def task_change_log_apply(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/table")
 
 
+def task_change_log_compact(spark: SparkSession, root: str) -> DataFrame:
+    """The change log folded to its net changes, so that applying it reads one row per changed task."""
+    return _write_and_read(spark, fold_task_changes(task_changes(spark, root)), "task-changes-compacted")
+
+
+def task_search_load(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks as self-contained search documents, with the names of their user and data source."""
+    users = read_table(spark, root, "app_users").select("user_id", "user_name", F.col("role").alias("user_role"))
+    sources = read_table(spark, root, "data_sources").select(
+        "source_id", F.col("name").alias("source_name"), F.col("kind").alias("source_kind")
+    )
+    documents = tasks(spark, root).join(users, "user_id", "left").join(sources, "source_id", "left")
+    names = ["user_name", "user_role", "source_name", "source_kind"]
+    return _write_and_read(spark, documents.select(*TASK_COLUMNS, *names), "task-documents")
+
+
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     folder = new_work_dir(spark, name)
     df.write.mode("errorifexists").parquet(folder)
@@ -276,3 +336,8 @@ WITH labels AS (
 )
 SELECT t.task_id, t.status, l.status_index FROM tasks t LEFT JOIN labels l USING (status)
 """
+
+TASK_DOCUMENTS_SQL = """
+SELECT t.*, u.user_name, u.role AS user_role, s.name AS source_name, s.kind AS source_kind
+FROM tasks t LEFT JOIN app_users u USING (user_id) LEFT JOIN data_sources s USING (source_id)
+"""

@@ -4,23 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.session import read_if_written
+
 BATCH_COL = "batch_id"
 
 
-def read_log(spark: SparkSession, log_folder: str, schema=None) -> DataFrame | None:
+def read_log(spark: SparkSession, log_folder: str) -> DataFrame | None:
     """The log written so far, or None before the first batch."""
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(log_folder)
-    except AnalysisException:
-        return None
+    return read_if_written(spark, log_folder)
 
 
 def append_batch(df: DataFrame, batch_id: int, log_folder: str) -> None:

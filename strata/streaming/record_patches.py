@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.operators.changes import drop_copies
-from strata.plans.record_changes import upsert_patches
+from strata.plans.record_changes import apply_record_fold, fold_record_patches
 from strata.streaming.common import BATCH_COL, read_log, run_to_log
 
 
@@ -36,4 +36,4 @@ def current(spark: SparkSession, index: DataFrame, log_folder: str, schema: Stru
     """The index with every logged patch merged."""
     log = read_log(spark, log_folder)
     patches = spark.createDataFrame([], schema) if log is None else log.drop(BATCH_COL)
-    return upsert_patches(index, patches)
+    return apply_record_fold(index, fold_record_patches(patches))

@@ -46,7 +46,7 @@ def start(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     changes = reader.parquet(source_folder).dropDuplicates(["change_id"])
 
-    def to_log(batch: DataFrame, batch_id: int) -> DataFrame:
+    def to_log(batch: DataFrame, batch_id: int) -> tuple[DataFrame, int]:
         session = batch.sparkSession
         first = base_next
         marks = read_log(session, marks_folder)
@@ -62,8 +62,10 @@ def start(
         return rows, next_id
 
     def write(batch: DataFrame, batch_id: int) -> DataFrame | None:
+        batch.persist()  # numbering and logging both read it
         rows, next_id = to_log(batch, batch_id)
         append_batch(rows, batch_id, log_folder)
+        batch.unpersist()
         mark = batch.sparkSession.createDataFrame([(next_id,)], f"{NEXT_ID} long")
         append_batch(mark, batch_id, marks_folder)
         return None

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import changes as C
+from strata.plans import record_changes as RC
+from strata.plans import record_search as RS
 from strata.plans import task_table as TT
 
 
@@ -68,11 +70,51 @@ def test_change_log_rerun_changes_nothing(spark, sf0001, tmp_path):
     TT.apply_change_log(tasks, changes, first)
     v1 = spark.read.parquet(f"{first}/table")
     second = str(tmp_path / "v2")
-    TT.apply_change_log(v1, changes, second, applied=spark.read.parquet(f"{first}/applied"))
+    TT.apply_change_log(tasks, changes, second, earlier=first)
     v2 = spark.read.parquet(f"{second}/table")
     assert sorted(map(tuple, v1.collect()), key=repr) == sorted(map(tuple, v2.collect()), key=repr)
 
 
+def test_changes_in_late_batches_give_the_same_tasks(spark, sf0001, tmp_path):
+    tasks, changes = TT.tasks(spark, sf0001), TT.task_changes(spark, sf0001)
+    TT.apply_change_log(tasks, changes, str(tmp_path / "whole"))
+    earlier = None
+    for part in (2, 0, 1):  # later changes may come first
+        folder = str(tmp_path / f"part{part}")
+        TT.apply_change_log(tasks, changes.where(F.col("change_id") % 3 == part), folder, earlier)
+        earlier = folder
+    rows = [spark.read.parquet(f"{f}/table").drop("task_id") for f in (str(tmp_path / "whole"), earlier)]
+    old = [spark.read.parquet(f"{f}/table").join(tasks.select("task_id"), "task_id", "left_semi") for f in (str(tmp_path / "whole"), earlier)]
+    for a, b in (rows, old):
+        assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+def test_patches_in_late_batches_give_the_same_index(spark, sf0001, tmp_path):
+    patches = spark.read.parquet(f"{sf0001}/record_patches.parquet")
+    index = RS.current(spark, sf0001, RC.UPSERT_COLUMNS)
+    earlier = None
+    for part in (2, 0, 1):
+        folder = str(tmp_path / f"part{part}")
+        RC.apply_patch_batch(index, patches.where(F.col("seq") % 3 == part), folder, earlier)
+        earlier = folder
+    whole, split = RC.record_bulk_upsert(spark, sf0001), spark.read.parquet(f"{earlier}/index")
+    assert sorted(map(tuple, whole.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
+    folded = RC.record_patch_log_compact(spark, sf0001)
+    assert sorted(map(tuple, folded.collect()), key=repr) == sorted(map(tuple, spark.read.parquet(f"{earlier}/patches").collect()), key=repr)
+
+
+def test_folded_changes_apply_like_the_log(spark, sf0001, tmp_path):
+    tasks, folded = TT.tasks(spark, sf0001), TT.task_change_log_compact(spark, sf0001)
+    TT.apply_change_log(tasks, folded.select(*TT.task_changes(spark, sf0001).columns), str(tmp_path / "folded"))
+    got, want = spark.read.parquet(str(tmp_path / "folded/table")), TT.task_change_log_apply(spark, sf0001)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_no_side_of_an_update_is_forced_to_broadcast(spark, sf0001):
+    updated = C.update_by_key(TT.tasks(spark, sf0001), TT.task_changes(spark, sf0001), "task_id", "change_id", TT.UPDATABLE)
+    assert "strategy=broadcast" not in updated._jdf.queryExecution().analyzed().toString()
+
+
 def test_appended_rows_read_back_unchanged(spark, sf0001):
     out = TT.append_rows(spark, sf0001)
     assert out.exceptAll(TT.tasks(spark, sf0001)).count() == 0

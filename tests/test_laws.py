@@ -29,12 +29,16 @@ def test_whitespace_tokens_concatenate_to_the_content(spark, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_restarted_insert_append_reuses_no_id(spark, folder, tmp_path):
     tasks, changes = TT.tasks(spark, root(folder)), TT.task_changes(spark, root(folder))
-    log = str(tmp_path / "inserts")
-    TT.append_inserts(tasks, changes, log)
-    first = spark.read.parquet(f"{log}/rows").collect()
-    TT.append_inserts(tasks, changes, log, appended=spark.read.parquet(f"{log}/rows"))
-    after = spark.read.parquet(f"{log}/rows").collect()
+    table, log = str(tmp_path / "tasks"), str(tmp_path / "inserts")
+    tasks.write.parquet(table)
+    TT.append_inserts(spark, changes, table, log)
+    first = spark.read.parquet(log).collect()
+    TT.append_inserts(spark, changes, table, log)
+    after = spark.read.parquet(log).collect()
     assert sorted(map(tuple, after)) == sorted(map(tuple, first))
     ids = [r.task_id for r in first]
     top = tasks.agg(F.max("task_id")).first()[0]
     assert sorted(ids) == list(range(top + 1, top + 1 + len(ids)))
+    stored = spark.read.parquet(table)
+    assert stored.where(F.col("task_id") <= top).exceptAll(tasks).count() == 0
+    assert stored.count() == tasks.count() + len(ids)

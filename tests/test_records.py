@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.operators import facets as FA
 from strata.operators import records as R
 from strata.operators import scans as S
+from strata.plans import record_search
 
 SCHEMA = "record_id long, kind string, region string, amount long, tags array<string>, version long"
 ROWS = [
@@ -61,11 +62,11 @@ def test_facets(recs):
     assert got == {("a", 4, "east", 2), ("b", 1, None, None)}
 
 
-def test_approximate_facet_equals_exact_when_proven(spark):
+def test_approximate_facet_is_exact_while_all_values_are_tracked(spark):
     rows = [(i, [f"v{i % 7}", f"w{i % 300}"]) for i in range(3000)]
     df = spark.createDataFrame(rows, "record_id long, tags array<string>").repartition(4)
     exact = [tuple(r) for r in FA.facet_terms(df, "tags", 5).collect()]
-    approx = [tuple(r) for r in FA.facet_terms_approx(df, "tags", 5, capacity=50).collect()]
+    approx = [tuple(r) for r in FA.facet_terms_approx(df, "tags", 5).collect()]
     assert sorted(approx) == sorted(exact)
 
 
@@ -156,7 +157,6 @@ def test_min_max_of_empty_input_is_null(spark):
 def test_field_types_of_a_missing_table_raise(spark, tmp_path):
     from pyspark.errors import AnalysisException
 
-    from strata.plans import record_search
 
     with pytest.raises(AnalysisException):
         record_search.field_types(spark, str(tmp_path))
@@ -170,12 +170,26 @@ def test_deep_pages_use_dense_positions(spark, monkeypatch):
     assert shallow == deep == [(5, 10), (6, 12), (7, 14), (8, 16)]
 
 
-def test_approximate_facet_falls_back_to_exact_when_unproven(spark):
-    rows = [(i, [f"v{i % 40}", f"u{i}"]) for i in range(400)]
-    df = spark.createDataFrame(rows, "record_id long, tags array<string>").repartition(3)
-    exact = [tuple(r) for r in FA.facet_terms(df, "tags", 10).collect()]
-    approx = [tuple(r) for r in FA.facet_terms_approx(df, "tags", 10, capacity=5).collect()]
-    assert sorted(approx) == sorted(exact)
+def test_approximate_facet_over_many_rare_values(spark):
+    # 20 frequent values among 40,000 that occur once, many more than the summary tracks
+    df = spark.range(40_000).select(
+        F.col("id").alias("record_id"), F.array(F.concat(F.lit("v"), F.col("id") % 20), F.concat(F.lit("u"), "id")).alias("tags")
+    ).repartition(5)
+    exact = {r.value: r["count"] for r in FA.facet_terms(df, "tags", 20).collect()}
+    approx = FA.facet_terms_approx(df, "tags", 20, capacity=20_000)
+    got = {r.value: r["count"] for r in approx.collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[v] - n) <= 0.01 * n for v, n in exact.items())
+    assert "Python" not in approx._jdf.queryExecution().executedPlan().toString()
+
+
+def test_search_sees_records_added_in_the_same_session(spark, tmp_path):
+    table = str(tmp_path / "search_records.parquet")
+    rows = spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], "record_id long, version long, kind string")
+    rows.write.parquet(table)
+    assert record_search.index_records(spark, str(tmp_path)).count() == 2
+    rows.selectExpr("record_id + 1 AS record_id", "version + 1 AS version", "'c' AS kind").write.mode("append").parquet(table)
+    assert {r.record_id: r.kind for r in record_search.index_records(spark, str(tmp_path)).collect()} == {1: "a", 2: "c", 3: "c"}
 
 
 def test_nested_facets_with_an_array_outer_level(recs):

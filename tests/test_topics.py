@@ -1,5 +1,7 @@
 """Topic model bookkeeping invariants and recovery of planted topics."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +120,27 @@ def test_topic_count_table_equals_the_saved_matrix(job, spark):
     joined = table.join(job.topics_matrix, ["term_id", "topic"])
     assert joined.count() == job.vocab_size * 10
     assert joined.where(F.abs(F.col("w2") - F.col("weight")) > 1e-12 * F.abs(F.col("weight"))).count() == 0
+
+
+def test_coherence_follows_shared_documents(spark):
+    docs = spark.createDataFrame([(0, ["a", "b", "a"]), (1, ["a"]), (2, ["b", "c"])], "doc_id long, tokens array<string>")
+    words = spark.createDataFrame([(0, 0, "a"), (0, 1, "b"), (0, 2, "c"), (1, 0, "c")], "topic int, rank int, term string")
+    got = {r.topic: (r.terms, r.coherence) for r in T.topic_coherence(words, docs).collect()}
+    # pairs: a-b share 1 of a's 2 documents, a-c none, b-c 1 of b's 2
+    assert got[0][0] == ["a", "b", "c"] and got[0][1] == pytest.approx(math.log(2 / 2) + math.log(1 / 2) + math.log(2 / 2))
+    assert got[1] == (["c"], 0.0)
+
+
+def test_shares_by_month_add_up(spark, sf0001):
+    shares = FT.topic_shares_by_month(spark, sf0001).collect()
+    summary = FT.vocabulary_summary(spark, sf0001).first()
+    months = {r.month for r in shares}
+    for month in months:
+        assert sum(r.share for r in shares if r.month == month) == pytest.approx(1.0, abs=1e-9)
+    assert sum(r.documents for r in shares if r.topic == 0) == summary.documents - summary.empty_vector_docs
+
+
+def test_online_topics_are_ranked_words(spark, sf0001):
+    rows = FT.lda_online_fit(spark, sf0001).collect()
+    assert len(rows) == 100 and len({(r.topic, r.term) for r in rows}) == 100
+    assert all(0 < r.weight <= 1 for r in rows)

@@ -1,6 +1,7 @@
 """Vocabulary cut, term ids and count vectors on hand-made documents."""
 
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from strata.operators import vectors as V
 from strata.operators import vocabulary as voc
@@ -51,8 +52,14 @@ def test_fit_vocabulary_counts_occurrences_and_documents(spark):
     assert got == [(0, "a", 3, 2), (1, "b", 1, 1)]
 
 
-def test_vocabulary_terms_follow_ids_and_check_their_size(spark):
+def test_vocabulary_terms_follow_ids(spark):
     vocab = spark.createDataFrame([(2, "c"), (0, "a"), (1, "b")], "term_id int, term string")
     assert V.vocabulary_terms(vocab) == ["a", "b", "c"]
-    with pytest.raises(ValueError, match="3 terms"):
-        V.vocabulary_terms(vocab, limit=2)
+
+
+def test_written_count_arrays_read_back_as_vectors(spark, tmp_path):
+    rows = [(0, 4, [1, 3], [2.0, 1.0]), (1, 4, [], [])]
+    arrays = spark.createDataFrame(rows, "doc_id long, size int, indices array<int>, values array<double>")
+    V.write_vectors(arrays, str(tmp_path / "vectors"))
+    got = {r.doc_id: r.features for r in V.read_vectors(spark, str(tmp_path / "vectors")).collect()}
+    assert got == {0: Vectors.sparse(4, [1, 3], [2.0, 1.0]), 1: Vectors.sparse(4, [], [])}

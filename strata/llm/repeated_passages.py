@@ -236,13 +236,15 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame,
     )
     repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     sides = written(anchors.join(repeated, "anchor"), "anchors-with-sides")
-    side = lambda c: sides.where(F.col(c) != 0).groupBy(c).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(c)
-    likely = sides.join(side("left").withColumn("on_left", F.lit(True)), "left", "left").join(
-        side("right").withColumn("on_right", F.lit(True)), "right", "left"
-    )
+    # Equal texts have equal anchors, so each different text is looked up once, with its copies.
+    different = sides.groupBy("text_id", "first", "anchor", "last", "at", "left", "right").agg(F.count(F.lit(1)).alias("copies"))
+    beside = different.select(
+        "text_id", "first", "anchor", "last", "at", "copies", F.explode(F.array("left", "right")).alias("side")
+    ).where("side <> 0")
+    repeated_sides = beside.groupBy("side").agg(F.sum("copies").alias("n")).where("n > 1").select("side")
     shared = written(
-        likely.where("on_left or on_right").groupBy("text_id", "first").agg(
-            F.first("anchor").alias("anchor"), F.first("last").alias("last"), F.first("at").alias("at"), F.count(F.lit(1)).alias("copies")
+        beside.join(repeated_sides, "side", "left_semi").groupBy("text_id", "first").agg(
+            *(F.first(c).alias(c) for c in ("anchor", "last", "at", "copies"))
         ),
         "repeated-anchors",
     )

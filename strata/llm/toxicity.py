@@ -5,14 +5,15 @@ for several letters, a repeated sign for one or two of them, and a spaced-out ru
 hold several words. A Viterbi search takes the reading that is likeliest under a
 character model counted over all documents. Plain words need no search.
 
-The scorer is a short list of rules, each a word or the start of one, learned from
-labelled documents. Copies of one toxic text count once, so that words which merely occur in
+The scorer is a short list of rules, learned from labelled documents: a word, or a start
+that two different words of the text share, as the forms of one toxic word do. Copies of one toxic text count once, so that words which merely occur in
 them aren't learned; weaker rules are taken only for documents that no other explains.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,7 +32,7 @@ TRAINING_DOCS = 12_000
 MIN_SUPPORT = 3
 MIN_PRECISION = 0.8
 #: Enough of both to take a clue whatever other rules explain.
-SURE_SUPPORT, SURE_PRECISION = 8, 0.95
+SURE_SUPPORT, SURE_PRECISION = 20, 0.95
 TOXIC_FROM = 0.7
 _PREFIXES = (4, 5, 6, 7)
 
@@ -149,9 +150,15 @@ def restored_words(texts: pa.Array, model: CharacterModel) -> Iterator[set[str]]
         yield words
 
 
+def starts(words: set[str], n: int) -> list[str]:
+    """The first ``n`` letters of each longer word, marked with a dash."""
+    return [w[:n] + "-" for w in words if len(w) > n]
+
+
 def clues(words: set[str]) -> set[str]:
-    """What rules are made of: words, and starts of longer words marked with a dash."""
-    return words.union(*({w[:n] + "-" for w in words if len(w) > n} for n in _PREFIXES))
+    """What rules are made of: words, and starts that at least two of the words have."""
+    begun = Counter(start for n in _PREFIXES for start in starts(words, n))
+    return words.union(start for start, times in begun.items() if times > 1)
 
 
 def learn_rules(docs: DataFrame, labels: DataFrame, model: CharacterModel, max_docs: int = TRAINING_DOCS) -> tuple[dict[str, float], float]:
@@ -211,8 +218,8 @@ def toxicity_score(spark: SparkSession, text: Column, model: CharacterModel, rul
         out = []
         for words in restored_words(texts, model):
             found = words & rules.keys()
-            for n in lengths:
-                found |= {w[:n] + "-" for w in words if len(w) > n} & rules.keys()
+            begun = Counter(start for n in lengths for start in starts(words, n) if start in rules)
+            found.update(start for start, times in begun.items() if times > 1)
             clean = 1.0 - otherwise
             for clue in found:
                 clean *= 1.0 - min(rules[clue], 0.999)

@@ -211,3 +211,7 @@ def test_url_lists_hold_at_fetch_time(spark):
     got = url_lists.listed_captures(spark.createDataFrame(urls, "url string, fetched_at long"), changes).collect()
     want = [[], ["ads"], [], ["ads"], [], ["bad"], [], [], [], []]
     assert Counter((*r["capture"], *r["lists"]) for r in got) == Counter((*u, *w) for u, w in zip(urls, want))
+
+
+def test_forms_of_one_word_are_a_clue():
+    assert toxicity.clues({"zork", "zorkling", "zorkful", "zebra"}) == {"zork", "zorkling", "zorkful", "zebra", "zork-"}

@@ -22,7 +22,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.hashing import SubstringHashes, text_chunks
@@ -37,6 +37,7 @@ SIDE_BYTES = (MATCH_BYTES - ANCHOR_BYTES) // 2
 #: Different contexts of one anchor that go to one shard.
 SHARD_CONTEXTS = 1_000
 SHARD_BYTES = 1 << 20
+COMMON_KEYS = 1_000
 
 _ANCHOR_TYPE = "array<struct<anchor:bigint, first:int, last:int, at:int, left:bigint, right:bigint>>"
 _CONTEXT_TYPE = "array<struct<anchor:bigint, first:int, context:bigint, starts:int, bytes:binary>>"
@@ -221,6 +222,20 @@ def _merge_shards(table: pa.Table) -> pa.Table:
     )
 
 
+def occurring_again(rows: DataFrame, key: str, copies: Column) -> DataFrame:
+    """The rows whose ``key`` occurs more than once, where each row counts ``copies`` times.
+
+    A shuffle would send all rows of a common key to one task. Keys with more than
+    a share of 1 / COMMON_KEYS of these rows are fewer than COMMON_KEYS, so they are broadcast.
+    """
+    keys = rows.groupBy(key).agg(F.sum(copies).alias("copies"), F.count(F.lit(1)).alias("n")).where("copies > 1")
+    keys = written(keys.select(key, "n"), f"repeated-{key}-keys")
+    is_common = F.col("n") * COMMON_KEYS > (keys.agg(F.sum("n")).first()[0] or 0)
+    common = F.broadcast(keys.where(is_common).select(key))
+    others = rows.join(common, key, "left_anti").join(keys.where(~is_common).select(key), key, "left_semi")
+    return rows.join(common, key, "left_semi").unionByName(others)
+
+
 def repeated_spans(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """The texts with repeated passages and where these lie.
 
@@ -234,16 +249,18 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame,
         texts.select(F.xxhash64("text").alias("text_id"), F.explode(_anchors_udf()("text")).alias("a")).select("text_id", "a.*"),
         "anchors",
     )
-    repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    sides = written(anchors.join(repeated, "anchor"), "anchors-with-sides")
     # Equal texts have equal anchors, so each different text is looked up once, with its copies.
-    different = sides.groupBy("text_id", "first", "anchor", "last", "at", "left", "right").agg(F.count(F.lit(1)).alias("copies"))
+    different = written(
+        occurring_again(anchors, "anchor", F.lit(1))
+        .groupBy("text_id", "first", "anchor", "last", "at", "left", "right")
+        .agg(F.count(F.lit(1)).alias("copies")),
+        "anchors-with-sides",
+    )
     beside = different.select(
         "text_id", "first", "anchor", "last", "at", "copies", F.explode(F.array("left", "right")).alias("side")
     ).where("side <> 0")
-    repeated_sides = beside.groupBy("side").agg(F.sum("copies").alias("n")).where("n > 1").select("side")
     shared = written(
-        beside.join(repeated_sides, "side", "left_semi").groupBy("text_id", "first").agg(
+        occurring_again(beside, "side", F.col("copies")).groupBy("text_id", "first").agg(
             *(F.first(c).alias(c) for c in ("anchor", "last", "at", "copies"))
         ),
         "repeated-anchors",

@@ -14,6 +14,9 @@ A shard's suffixes are sorted by Larsson-Sadakane refinement: ranks by the first
 bytes become ranks by 16, 32 and so on, only where suffixes still tie. Suffixes that
 tie at 400 bytes share them. Strings that are alone in their shard are then looked
 up, by binary search, among the strings of the other shards of their anchor.
+
+Passages can also be measured in words. Runs of so many words differ in bytes, so they
+are compared by a hash of their text instead, again only around anchors that repeat.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.hashing import SubstringHashes, text_chunks
+from strata.llm.hashing import PLAIN_WORD, SPACED_WORD, SubstringHashes, text_chunks
 from strata.llm.tables import written
 from strata.session import read_table
 
@@ -309,11 +312,114 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame,
     return texts, placed.select("text_id", moved.alias("runs")).groupBy("text_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
 
-def removed_ranges(runs: list[int]) -> list[tuple[int, int]]:
+def find_words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of a chunk's words in bytes, and each row's first word.
+
+    White space parts words, punctuation at their ends is left out, and each Chinese
+    or Japanese character is a word.
+    """
+    plain = np.flatnonzero(PLAIN_WORD[data])
+    if not len(plain):
+        return plain, plain, np.zeros(len(offsets), np.int64)
+    parted = ~SPACED_WORD[data]
+    parted[offsets[offsets < len(data)]] = True
+    ideograph = np.concatenate([np.zeros(3, bool), (data >= 0xE3) & (data <= 0xE9)])
+    new = np.diff(np.cumsum(parted)[plain], prepend=-1) != 0
+    new |= ideograph[plain + 3] | ideograph[plain]
+    first = np.flatnonzero(new)
+    starts, ends = plain[first], plain[np.append(first[1:], len(plain)) - 1] + 1
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def find_word_anchors(offsets: np.ndarray, data: np.ndarray, n_words: int) -> tuple[np.ndarray, ...]:
+    """Anchors of a chunk's runs of ``n_words`` words: row, hash, and the first and last run that chose
+    the anchor, by the number of its first word in the row."""
+    starts, ends, row_first = find_words(offsets, data)
+    counts = np.maximum(np.diff(row_first) - n_words + 1, 0)
+    if not counts.any():
+        return (np.zeros(0, np.int64),) * 4
+    size = max(n_words // 4, 1)
+    grams = SubstringHashes(data)(starts[: len(starts) - size + 1], ends[size - 1 :])
+    low = np.uint64(0xFFFFFFFF)
+    position = np.arange(len(grams), dtype=np.uint64)
+    chosen = low - (sliding_minimum(grams & ~low | (low - position), n_words - size + 1) & low)
+    rows = np.repeat(np.arange(len(counts)), counts)
+    number = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = chosen[row_first[rows] + number].astype(np.int64)
+    head = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (rows[1:] != rows[:-1])]))
+    tail = np.append(head[1:], len(rows)) - 1
+    return rows[head], grams[at[head]].view(np.int64), number[head], number[tail]
+
+
+def _word_anchors_udf(n_words: int):
+    def anchors(texts: pa.Array) -> pa.Array:
+        sizes, columns = [np.zeros(1, np.int64)], [[], [], []]
+        for _, offsets, data in text_chunks(texts):
+            row, *found = find_word_anchors(offsets, data, n_words)
+            sizes.append(np.bincount(row, minlength=len(offsets) - 1))
+            for column, x in zip(columns, found):
+                column.append(x)
+        types = [pa.int64(), pa.int32(), pa.int32()]
+        values = [pa.array(np.concatenate(c) if c else [], pa.int64()).cast(t) for c, t in zip(columns, types)]
+        flat = pa.StructArray.from_arrays(values, ["anchor", "first", "last"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), flat)
+
+    return F.arrow_udf(anchors, "array<struct<anchor:bigint, first:int, last:int>>").asNondeterministic()
+
+
+def _word_runs_udf(n_words: int):
+    """Hashes a text's runs of words around the given anchors, with their byte ranges."""
+
+    def word_runs(texts: pa.Array, anchors: pa.Array) -> pa.Array:
+        sizes, columns = [0], [[], [], []]
+        for text, found in zip(texts, anchors.to_pylist()):
+            data = np.frombuffer(text.as_buffer(), np.uint8)
+            starts, ends, _ = find_words(np.array([0, len(data)]), data)
+            number = np.concatenate([np.arange(x["first"], x["last"] + 1) for x in found])
+            begin, end = starts[number], ends[number + n_words - 1]
+            for column, x in zip(columns, (SubstringHashes(data)(begin, end).view(np.int64), begin, end)):
+                column.append(x)
+            sizes.append(len(number))
+        types = [pa.int64(), pa.int32(), pa.int32()]
+        values = [pa.array(np.concatenate(c) if c else [], pa.int64()).cast(t) for c, t in zip(columns, types)]
+        flat = pa.StructArray.from_arrays(values, ["words", "begin", "end"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), flat)
+
+    return F.arrow_udf(word_runs, "array<struct<words:bigint, begin:int, end:int>>").asNondeterministic()
+
+
+def repeated_word_spans(docs: DataFrame, n_words: int, text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """Like ``repeated_spans``, for runs of ``n_words`` words; ``runs`` holds the byte ranges themselves."""
+    texts = docs.select(F.col(text_col).alias("text")).where(F.octet_length("text") >= n_words)
+    anchors = written(
+        texts.select(F.xxhash64("text").alias("text_id"), F.explode(_word_anchors_udf(n_words)("text")).alias("a")).select("text_id", "a.*"),
+        "word-anchors",
+    )
+    shared = written(
+        occurring_again(anchors, "anchor", F.lit(1)).groupBy("text_id", "first", "last").agg(F.count(F.lit(1)).alias("copies")),
+        "repeated-word-anchors",
+    )
+    by_text = shared.groupBy("text_id").agg(F.max("copies").alias("copies"), F.collect_list(F.struct("first", "last")).alias("anchors"))
+    wanted = shared.select("text_id").distinct()
+    texts = written(
+        texts.withColumn("text_id", F.xxhash64("text")).join(wanted, "text_id", "left_semi").dropDuplicates(["text_id"]),
+        "texts-with-repeats",
+    )
+    word_runs = written(
+        texts.join(by_text, "text_id")
+        .select("text_id", "copies", F.explode(_word_runs_udf(n_words)("text", "anchors")).alias("r"))
+        .select("text_id", "copies", "r.*"),
+        "word-runs",
+    )
+    found = occurring_again(word_runs, "words", F.col("copies"))
+    return texts, found.groupBy("text_id").agg(F.flatten(F.collect_list(F.array("begin", "end"))).alias("runs"))
+
+
+def removed_ranges(runs: list[int], match_bytes: int = MATCH_BYTES) -> list[tuple[int, int]]:
     """Byte ranges covered by strings that start in the given runs, merged and in order."""
     out: list[list[int]] = []
     for a, b in sorted(zip(runs[::2], runs[1::2])):
-        end = b - 1 + MATCH_BYTES
+        end = b - 1 + match_bytes
         if out and a <= out[-1][1]:
             out[-1][1] = max(out[-1][1], end)
         else:
@@ -351,25 +457,27 @@ def _removal_udf():
     return F.arrow_udf(removal, "struct<n_removed:bigint, n_spans:bigint, kept_sha256:string>").asNondeterministic()
 
 
-def _kept_text_udf():
+def _kept_text_udf(match_bytes: int):
     def kept(texts: pa.Array, runs: pa.Array) -> pa.Array:
         out = []
         for text, found in zip(texts, runs.to_pylist()):
             data = text.as_buffer().to_pybytes()
-            out.append(_cut(data, _whole_characters(data, removed_ranges(found))).decode())
+            out.append(_cut(data, _whole_characters(data, removed_ranges(found, match_bytes))).decode())
         return pa.array(out, pa.string())
 
     return F.arrow_udf(kept, "string").asNondeterministic()
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, n_words: int | None = None) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text`` and ``n_chars`` counted anew where there is one.
 
+    Passages have at least ``n_words`` words, or 400 bytes where that is not given.
     Every row stays, also one that loses its whole text; a character of which only
     some bytes repeat stays whole.
     """
-    texts, spans = repeated_spans(docs)
-    cut = written(texts.join(spans, "text_id").select("text_id", _kept_text_udf()("text", "runs").alias("kept")), "cut-texts")
+    texts, spans = repeated_spans(docs) if n_words is None else repeated_word_spans(docs, n_words)
+    kept = _kept_text_udf(MATCH_BYTES if n_words is None else 1)("text", "runs")
+    cut = written(texts.join(spans, "text_id").select("text_id", kept.alias("kept")), "cut-texts")
     packed = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_id")).join(cut, "text_id", "left")
     text = F.coalesce("kept", "doc.text")
     new = {"text": text, "n_chars": F.when(F.col("kept").isNull(), F.col("doc.n_chars")).otherwise(F.length("kept"))} if (

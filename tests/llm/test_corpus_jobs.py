@@ -109,6 +109,18 @@ def test_strings_apart_in_shards_still_meet(spark, docs, monkeypatch):
     assert digest(repeated_passages.remove_repeated_passages(some)) == whole
 
 
+def test_passages_of_over_fifty_words_go(spark):
+    # Made up: passages of short words, so that 51 of them have under 400 bytes.
+    short = lambda seed, n: " ".join(w[:4] for w in words(seed, n).split())
+    own = [short(50 + i, 70) for i in range(6)]
+    long, brief, signs = short(60, 51), short(61, 50), "".join(map(chr, range(0x4E00, 0x4E00 + 60)))
+    texts = [f"{own[0]} {long}. {own[1]}", f"{own[2]} ({long}", f"{own[3]} {brief} x", f"{brief} {own[4]}", f"y{signs}", f"{own[5]} {signs}", None, long[:90]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in repeated_passages.remove_repeated_passages(docs, n_words=51).collect()}
+    want = [f"{own[0]} . {own[1]}", f"{own[2]} (", *texts[2:4], "y", f"{own[5]} ", *texts[6:]]
+    assert len(long.encode()) < 400 and got == dict(enumerate(want))
+
+
 def test_suffix_ranks_order_prefixes():
     data = np.frombuffer(b"banana bandana banana" * 3, np.uint8)
     padded = data.tobytes() + bytes(20)

@@ -3,7 +3,8 @@
 Disguised words (1di0t, i d i o t, idiooot) are restored first: each sign may stand
 for several letters, a repeated sign for one or two of them, and a spaced-out run may
 hold several words. A Viterbi search takes the reading that is likeliest under a
-character model counted over all documents. Plain words need no search.
+character model counted over all documents. Plain words need no search. Signs at a word's
+end may be letters (worthle$$) or decoration (w0rthless***), so both readings count.
 
 The scorer is a short list of rules, learned from labelled documents: a word, or a start
 that two different words of the text share, as the forms of one toxic word do. Copies of one toxic text count once, so that words which merely occur in
@@ -48,7 +49,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 _S = "[" + re.escape("".join(SIGNS)) + "]"
 _L = "[a-z" + re.escape("".join(SIGNS)) + "]"
 _DISGUISED = re.compile(
-    rf"(?<!\w)(?:{_L}(?:[{_SEPARATORS}]{_L}){{3,}}(?!\w)|[a-z]*(?:{_S}+[a-z]|([a-z])\1\1){_L}*)"
+    rf"(?<!\w)(?:{_L}(?:[{_SEPARATORS}]{_L}){{3,}}(?!\w)|[a-z]*(?:{_S}+[a-z]|([a-z])\1\1){_L}*|[a-z]+{_S}+(?!\w))"
 )
 
 
@@ -126,13 +127,13 @@ _IS_SEPARATOR = _byte_table(_SEPARATORS)
 
 
 def may_be_disguised(texts: pa.Array) -> np.ndarray:
-    """False for the texts without any sign before a letter, letter three times, or four spaced-out letters."""
+    """False for the texts without any sign beside a letter, letter three times, or four spaced-out letters."""
     out = np.zeros(len(texts), bool)
     for row, offsets, data in text_chunks(texts):
         data = ASCII_LOWER[np.append(data, np.zeros(6, np.uint8))]
         letter, sign, gap = _IS_LETTER[data], _IS_SIGN[data], _IS_SEPARATOR[data]
         n = len(data) - 6
-        found = sign[:n] & letter[1 : n + 1]
+        found = sign[:n] & letter[1 : n + 1] | letter[:n] & sign[1 : n + 1]
         found |= letter[:n] & (data[:n] == data[1 : n + 1]) & (data[:n] == data[2 : n + 2])
         found |= gap[1 : n + 1] & gap[3 : n + 3] & gap[5 : n + 5] & (letter | sign)[2 : n + 2] & (letter | sign)[4 : n + 4]
         rows = np.searchsorted(offsets, np.flatnonzero(found), "right") - 1
@@ -140,13 +141,24 @@ def may_be_disguised(texts: pa.Array) -> np.ndarray:
     return out
 
 
+def undecorated(seen: str) -> Iterator[str]:
+    """A disguised word, also without each sign at its end, as long as it stays disguised."""
+    yield seen
+    while seen[-1] in SIGNS or seen[-1] in _SEPARATORS:
+        seen = seen.rstrip(seen[-1])
+        if not _DISGUISED.match(seen):
+            return
+        yield seen
+
+
 def restored_words(texts: pa.Array, model: CharacterModel) -> Iterator[set[str]]:
     """Each text's distinct words in lower case, with disguised ones also as restored."""
     for text, disguised in zip(texts, may_be_disguised(texts)):
         text = (text.as_py() or "").lower()
         words = set(_WORD.findall(text))
         for found in _DISGUISED.finditer(text) if disguised else ():
-            words.update(model.restore(found[0]).split())
+            for seen in undecorated(found[0]):
+                words.update(model.restore(seen).split())
         yield words
 
 

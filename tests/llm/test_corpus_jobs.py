@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -227,3 +228,14 @@ def test_url_lists_hold_at_fetch_time(spark):
 
 def test_forms_of_one_word_are_a_clue():
     assert toxicity.clues({"zork", "zorkling", "zorkful", "zebra"}) == {"zork", "zorkling", "zorkful", "zebra", "zork-"}
+
+
+def test_words_that_end_in_signs_have_both_readings(spark):
+    # Made up: disguised words, and the plain ones that the character model learns from.
+    plain = ["worthless idiot glass worthless idiot grass"] * 5
+    model = toxicity.character_model(spark.createDataFrame([(t,) for t in plain], "text string"))
+    seen = ["worthle$$", "so idi07!", "w0rthless***", "worthle$$!", "idiooot!", "i d i 0 t !", "in 455 of 2005"]
+    want = ["worthless", "idiot", "worthless", "worthless", "idiot", "idiot", "in"]
+    got = list(toxicity.restored_words(pa.array(seen), model))
+    assert all(w in words for w, words in zip(want, got)), got
+    assert got[-1] == {"in", "of"}

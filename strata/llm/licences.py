@@ -2,7 +2,7 @@
 
 Every pair of neighbouring words is hashed and joined to the word pairs of known
 licence phrases. A match votes for a diagonal: the place in the document where the
-phrase would start. A diagonal with all of a phrase's pairs is an exact occurrence;
+phrase would start. A diagonal with all of a phrase's pairs is a whole occurrence;
 neighbouring diagonals that together hold most of them are the phrase with words
 added or left out. Only DataFrame functions are used.
 """
@@ -32,6 +32,25 @@ SENTENCES = {
     "cc by sa": "cc-by-sa",
     "this work has been released into the public domain": "public-domain",
 }
+#: Short names of licences, found only with all their words.
+NAMES = {
+    "mit license": "mit",
+    "apache license 2 0": "apache-2.0",
+    "apache license version 2 0": "apache-2.0",
+    "apache 2 0": "apache-2.0",
+    "bsd license": "bsd",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "gnu gpl": "gpl",
+    "lesser general public license": "lgpl",
+    "gnu lgpl": "lgpl",
+    "mozilla public license": "mpl",
+    "creative commons attribution license": "cc-by",
+    "creative commons attribution 4 0": "cc-by",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "the public domain": "public-domain",
+}
 #: Share of a sentence's word pairs that a place must hold.
 MIN_COVERAGE = 0.75
 #: Words that may be added or left out between two matched parts of a sentence.
@@ -43,15 +62,19 @@ _FUNCTION_WORDS = set("a and any are as be by for has in into is it of or the th
 def _word_pairs(spark: SparkSession) -> DataFrame:
     """One row for each voting word pair of the phrases: a table of a few hundred rows."""
     rows = []
-    for number, (text, label, exact) in enumerate(
-        [(t, l, True) for t, l in PHRASES.items()] + [(t, l, False) for t, l in SENTENCES.items()]
+    for number, (text, label, exact, whole) in enumerate(
+        [(t, l, True, True) for t, l in PHRASES.items()]
+        + [(t, l, False, True) for t, l in NAMES.items()]
+        + [(t, l, False, False) for t, l in SENTENCES.items()]
     ):
         words = text.split()
         pairs = [
-            (i, a, b) for i, (a, b) in enumerate(zip(words, words[1:])) if exact or not {a, b} <= _FUNCTION_WORDS
+            (i, a, b) for i, (a, b) in enumerate(zip(words, words[1:])) if whole or not {a, b} <= _FUNCTION_WORDS
         ]
-        rows += [(number, label, exact, len(pairs), i, a, b) for i, a, b in pairs]
-    table = spark.createDataFrame(rows, "phrase int, label string, exact boolean, pairs int, place int, left string, right string")
+        rows += [(number, label, exact, whole, len(pairs), i, a, b) for i, a, b in pairs]
+    table = spark.createDataFrame(
+        rows, "phrase int, label string, exact boolean, whole boolean, pairs int, place int, left string, right string"
+    )
     return table.withColumn("pair", F.xxhash64("left", "right"))
 
 
@@ -75,17 +98,17 @@ def licence_places(docs: DataFrame, row_key: Column) -> DataFrame:
         (F.get("words", F.col("at")) == F.col("left")) & (F.get("words", F.col("at") + 1) == F.col("right"))
     )
     bit = F.expr("shiftleft(1L, place)")
-    diagonals = votes.groupBy("row_key", "phrase", "label", "exact", "pairs", (F.col("at") - F.col("place")).alias("start")).agg(
+    diagonals = votes.groupBy("row_key", "phrase", "label", "exact", "whole", "pairs", (F.col("at") - F.col("place")).alias("start")).agg(
         F.bit_or(bit).alias("found")
     )
     diagonals = written(diagonals, "licence-diagonals")  # read twice below
-    exact = diagonals.where("exact and bit_count(found) = pairs").select(
+    whole = diagonals.where("whole and bit_count(found) = pairs").select(
         "row_key", "label", "exact", F.col("start").cast("long").alias("start"), F.lit(1.0).alias("coverage")
     )
     order = Window.partitionBy("row_key", "phrase").orderBy("start")
     apart = F.coalesce(F.col("start") - F.lag("start").over(order) > MAX_SHIFT, F.lit(True))
     spans = (
-        diagonals.where("not exact")
+        diagonals.where("not whole")
         .withColumn("apart", apart.cast("int"))
         .withColumn("span", F.sum("apart").over(order))
         .groupBy("row_key", "phrase", "label", "exact", "pairs", "span")
@@ -93,7 +116,7 @@ def licence_places(docs: DataFrame, row_key: Column) -> DataFrame:
         .withColumn("coverage", F.expr("bit_count(found) / pairs"))
         .where(F.col("coverage") >= MIN_COVERAGE)
     )
-    return exact.union(spans.select("row_key", "label", "exact", "start", "coverage"))
+    return whole.union(spans.select("row_key", "label", "exact", "start", "coverage"))
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:

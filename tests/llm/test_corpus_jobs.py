@@ -164,6 +164,17 @@ def test_licence_phrases(spark):
     assert {x[0] for x in got if x[1] == "apache-2.0"} == {6}
 
 
+def test_short_licence_names(spark):
+    texts = {
+        "Licensed under the MIT License": {"mit"}, "Licensed under the Apache License 2.0.": {"apache-2.0"}, "GNU GPL v3": {"gpl"},
+        "under the Apache License, Version 2.0": {"apache-2.0"}, "the license of MIT": set(), "an Apache License of 2 pages": set(),
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = licences.licence_places(rows, F.col("doc_id")).collect()
+    assert [{r["label"] for r in got if r["row_key"] == i} for i in range(len(texts))] == list(texts.values())
+    assert not any(r["exact"] for r in got)
+
+
 def test_fingerprints_estimate_and_merge(spark):
     a, b = words(8, 900), words(9, 300)
     df = spark.createDataFrame([(a, a + " " + b), ("", "x")], "a string, b string")

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.hashing import PLAIN_WORD, SPACED_WORD, SubstringHashes, text_chunks
+from strata.llm.hashing import CHUNK_BYTES, PLAIN_WORD, SPACED_WORD, SubstringHashes, text_chunks
 from strata.llm.tables import written
 from strata.session import read_table
 
@@ -43,7 +43,6 @@ SHARD_BYTES = 1 << 20
 COMMON_KEYS = 1_000
 
 _ANCHOR_TYPE = "array<struct<anchor:bigint, first:int, last:int, at:int, left:bigint, right:bigint>>"
-_CONTEXT_TYPE = "array<struct<anchor:bigint, first:int, context:bigint, starts:int, bytes:binary>>"
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -87,11 +86,23 @@ def find_anchors(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...
     return row, grams[at].view(np.int64), first - offsets[row], last - offsets[row], at - offsets[row], left, right
 
 
+def find_anchors_by_slices(offsets: np.ndarray, data: np.ndarray, size: int = 2 * CHUNK_BYTES) -> tuple[np.ndarray, ...]:
+    """``find_anchors``, with a very long row taken in slices; every string lies whole in one of them."""
+    if len(offsets) != 2 or len(data) <= size + MATCH_BYTES:
+        return find_anchors(offsets, data)
+    found = []
+    for begin in range(0, len(data) - MATCH_BYTES + 1, size):
+        piece = data[begin : begin + size + MATCH_BYTES - 1]
+        row, anchor, first, last, at, left, right = find_anchors(np.array([0, len(piece)]), piece)
+        found.append((row, anchor, first + begin, last + begin, at + begin, left, right))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def _anchors_udf():
     def anchors(texts: pa.Array) -> pa.Array:
         sizes, columns = [np.zeros(1, np.int64)], [[], [], [], [], [], []]
         for _, offsets, data in text_chunks(texts):
-            row, *found = find_anchors(offsets, data)
+            row, *found = find_anchors_by_slices(offsets, data)
             sizes.append(np.bincount(row, minlength=len(offsets) - 1))
             for column, x in zip(columns, found):
                 column.append(x)
@@ -103,25 +114,6 @@ def _anchors_udf():
     return F.arrow_udf(anchors, _ANCHOR_TYPE).asNondeterministic()
 
 
-def _contexts_udf():
-    """Cuts the contexts of a text's anchors; ``context`` is a hash of the bytes and of the anchor's place in them."""
-
-    def contexts(texts: pa.Array, anchors: pa.Array) -> pa.Array:
-        out = []
-        for text, found in zip(texts, anchors.to_pylist()):
-            data = text.as_buffer().to_pybytes()
-            here = []
-            for x in found:
-                cut = data[x["first"] : x["last"] + MATCH_BYTES]
-                name = hashlib.blake2b(cut, digest_size=8, salt=(x["at"] - x["first"]).to_bytes(4, "little")).digest()
-                here.append((x["anchor"], x["first"], int.from_bytes(name, "little", signed=True), x["last"] - x["first"] + 1, cut))
-            out.append([dict(zip(("anchor", "first", "context", "starts", "bytes"), x)) for x in here])
-        types = [("anchor", pa.int64()), ("first", pa.int32()), ("context", pa.int64()), ("starts", pa.int32()), ("bytes", pa.binary())]
-        return pa.array(out, pa.list_(pa.struct(types)))
-
-    return F.arrow_udf(contexts, _CONTEXT_TYPE).asNondeterministic()
-
-
 def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
     """Rank of every suffix by its first ``depth`` bytes; equal ranks mean equal bytes.
 
@@ -239,11 +231,20 @@ def occurring_again(rows: DataFrame, key: str, copies: Column) -> DataFrame:
     return rows.join(common, key, "left_semi").unionByName(others)
 
 
+def _context(a: Column) -> Column:
+    """The bytes that the strings of anchor ``a`` cover in ``text``, and how many of them lie before the anchor."""
+    starts = a["last"] - a["first"] + 1
+    cut = F.substring("text", a["first"] + 1, starts + (MATCH_BYTES - 1))
+    return F.struct(
+        a["anchor"].alias("anchor"), a["first"].alias("first"), (a["at"] - a["first"]).alias("before"), starts.alias("starts"), cut.alias("bytes")
+    )
+
+
 def repeated_spans(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """The texts with repeated passages and where these lie.
 
-    Returns ``texts`` (``text_id``, ``text``: one row per different text that may
-    hold repeats) and ``spans`` (``text_id``, ``runs``: flat [from, to) pairs of
+    Returns ``texts`` (``text_id``, ``text`` as bytes: one row per different text that
+    may hold repeats) and ``spans`` (``text_id``, ``runs``: flat [from, to) pairs of
     string starts). ``text_id`` is ``xxhash64`` of the text. Equal texts in several
     rows repeat each other. Null texts and those under 400 bytes have no repeats.
     """
@@ -273,13 +274,17 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame,
     )
     wanted = shared.select("text_id").distinct()
     texts = written(
-        texts.withColumn("text_id", F.xxhash64("text")).join(wanted, "text_id", "left_semi").dropDuplicates(["text_id"]),
+        texts.select(F.xxhash64("text").alias("text_id"), F.col("text").cast("binary").alias("text"))
+        .join(wanted, "text_id", "left_semi")
+        .dropDuplicates(["text_id"]),
         "texts-with-repeats",
     )
     contexts = written(
         texts.join(by_text, "text_id")
-        .select("text_id", "copies", F.explode(_contexts_udf()("text", "anchors")).alias("c"))
-        .select("text_id", "copies", "c.*"),
+        .select("text_id", "copies", F.explode(F.transform("anchors", _context)).alias("c"))
+        .select(
+            "text_id", "copies", "c.anchor", "c.first", "c.starts", "c.bytes", F.xxhash64("c.bytes", "c.before").alias("context")
+        ),
         "contexts",
     )
     different = written(

@@ -2,25 +2,27 @@
 
 ``scan_in_key_order`` replaces a serial loop over key windows with one
 range-partitioned, sorted scan: every match appears exactly once with its
-0-based position, whatever the partitioning. Pages use Spark's top-k with an
-offset when the page is shallow and the dense position otherwise.
+0-based position, whatever the partitioning. A page is found by counting matches
+per key range, so that only the ranges that hold it are sorted, however deep it lies.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from strata.operators.ranking import dense_index
 
-# Deepest offset + size served by a bounded top-k; deeper pages number all matches.
-TOP_K_PAGE_LIMIT = 100_000
+# Key ranges counted at a time, and how many rows a page is sorted out of at most, its own aside.
+PAGE_RANGES = 64
+PAGE_CANDIDATES = 100_000
 
 # ISO-8601 date and time with microseconds, for zone-less timestamps in JSON.
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -54,16 +56,63 @@ def scan_in_key_order(
 
 
 def page(df: DataFrame, order: Sequence[str], offset: int, size: int, pos_col: str = "pos") -> DataFrame:
-    """Rows at 0-based positions ``offset`` .. ``offset + size - 1`` of ``order`` (a total order)."""
-    if offset + size <= TOP_K_PAGE_LIMIT:
-        window = df.orderBy(*order).offset(offset).limit(size)
-        # The window sees at most ``size`` rows.
-        numbered = window.withColumn(pos_col, F.row_number().over(Window.orderBy(*order)) - 1 + F.lit(offset))
-        return numbered.select(F.col(pos_col).cast("long").alias(pos_col), *df.columns)
-    ranked = dense_index(df, list(order), pos_col)
+    """Rows at 0-based positions ``offset`` .. ``offset + size - 1`` of ``order`` (a total order).
+
+    Ranges of the first order column are counted and narrowed until few rows besides the
+    page's own are left; each step reads only the ranges that hold the page. Orders that
+    begin with a column other than a number or a time sort all matches.
+    """
+    rows, before = df, 0
+    if isinstance(df.schema[order[0]].dataType, (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)):
+        rows, before = _rows_around_page(df, order[0], offset, size)
+    ranked = dense_index(rows, list(order), pos_col, start=before)
     return ranked.where(F.col(pos_col).between(offset, offset + size - 1)).select(pos_col, *df.columns)
 
 
+def _rows_around_page(df: DataFrame, lead: str, offset: int, size: int) -> tuple[DataFrame, int]:
+    """Whole ranges of ``lead`` that hold the page, and how many rows lie before them (nulls come first)."""
+    rows, before = df, 0
+    parts = [i / PAGE_RANGES for i in range(1, PAGE_RANGES)]
+    while True:
+        n, cuts = rows.agg(F.count(F.lit(1)), F.percentile_approx(lead, parts)).first()
+        cuts = sorted(set(cuts or []))
+        if n <= size + PAGE_CANDIDATES or not cuts:
+            return rows, before
+        place = sum((F.when(F.col(lead) >= F.lit(c), 1).otherwise(0) for c in cuts), F.lit(0))
+        counts = dict(rows.groupBy(place.alias("range")).count().collect())
+        ends = list(accumulate((counts.get(i, 0) for i in range(len(cuts) + 1)), initial=before))
+        held = [i for i in range(len(cuts) + 1) if ends[i] < offset + size and ends[i + 1] > offset]
+        if not held:
+            return rows.where(F.lit(False)), before
+        if ends[held[-1] + 1] - ends[held[0]] == n:
+            return rows, before  # one value, or the page itself, takes it all
+        if held[-1] < len(cuts):
+            below = F.col(lead) < F.lit(cuts[held[-1]])
+            rows = rows.where(below if held[0] else below | F.col(lead).isNull())
+        if held[0]:
+            rows = rows.where(F.col(lead) >= F.lit(cuts[held[0] - 1]))
+        before = ends[held[0]]
+
+
+def page_directory(df: DataFrame, key: str, size: int) -> DataFrame:
+    """``(page, first_<key>, last_<key>, records)``: where each page of ``size`` rows begins and ends.
+
+    Pages are numbered from 0 in order of ``key``, a unique column without nulls.
+    """
+    placed = dense_index(df.select(key), [key], "_pos")
+    return placed.groupBy(F.floor(F.col("_pos") / size).alias("page")).agg(
+        F.min(key).alias(f"first_{key}"), F.max(key).alias(f"last_{key}"), F.count(F.lit(1)).alias("records")
+    )
+
+
+def open_page(df: DataFrame, directory: DataFrame, key: str, number: int) -> DataFrame:
+    """The rows of one page of a :func:`page_directory`, by a range on ``key`` that the scan can skip to."""
+    entry = directory.where(F.col("page") == number).first()
+    if entry is None:
+        return df.where(F.lit(False))
+    return df.where(F.col(key).between(entry[f"first_{key}"], entry[f"last_{key}"]))
+
+
 # -- per-record functions -------------------------------------------------------
 
 
@@ -104,7 +153,8 @@ def apply_to_records(
     return df.select(key, *[c for c in input_cols if c != key]).mapInArrow(run, schema)
 
 
-def _no_constant(name: str):
+def reject_constant(name: str):
+    """Refuse NaN, Infinity and -Infinity, which Python's JSON parser would accept."""
     raise ValueError(f"{name} is not valid JSON")
 
 
@@ -117,7 +167,7 @@ def json_object_fields(rec: dict, text_col: str, fields: dict[str, type]) -> dic
     text = rec[text_col]
     if text is None:
         raise ValueError(f"{text_col} is null")
-    obj = json.loads(text, parse_constant=_no_constant)
+    obj = json.loads(text, parse_constant=reject_constant)
     if not isinstance(obj, dict):
         raise TypeError(f"{text_col} is not a JSON object")
     out = {}

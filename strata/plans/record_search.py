@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators import attributes as A
 from strata.operators import facets as FA
 from strata.operators import records as R
 from strata.operators import scans as S
@@ -78,6 +79,26 @@ def field_types(spark: SparkSession, root: str) -> DataFrame:
     return types_of(records(spark, root))
 
 
+def record_attr_types(spark: SparkSession, root: str) -> DataFrame:
+    """Which attributes the records of each index and type hold, with which types.
+
+    Records whose attributes are no valid JSON object are set aside in a table of their own.
+    """
+    folder = new_work_dir(spark, "record-attributes")
+    read_attributes(current(spark, root, ["record_id", "index_name", "doc_type", "attrs_json"]), folder)
+    members = spark.read.parquet(f"{folder}/members")
+    return A.count_member_types(members, "members", ["index_name", "doc_type"])
+
+
+def read_attributes(records: DataFrame, folder: str) -> None:
+    """Write each record's attribute types to ``folder/members`` and the ids of unreadable ones to ``folder/unreadable``."""
+    spark = records.sparkSession
+    parsed = records.select("record_id", "index_name", "doc_type", "attrs_json", A.json_member_types(F.col("attrs_json")).alias("members"))
+    parsed.where("attrs_json is not null").drop("attrs_json").write.parquet(f"{folder}/members")
+    unreadable = spark.read.parquet(f"{folder}/members").where("members is null").select("record_id")
+    unreadable.write.parquet(f"{folder}/unreadable")
+
+
 def project_fields(spark: SparkSession, root: str) -> DataFrame:
     """Current records projected to record_id, kind, colour, amount, tags (unknown names skipped)."""
     wanted = ["record_id", "kind", "colour", "amount", "tags"]
@@ -167,6 +188,11 @@ def page_results(spark: SparkSession, root: str) -> DataFrame:
     return S.page(matches, ["record_id"], 1000, 1000)
 
 
+def search_page_directory(spark: SparkSession, root: str, size: int = 1000) -> DataFrame:
+    """Where each page of all records begins and ends, in record order."""
+    return S.page_directory(current(spark, root, ["record_id"]), "record_id", size)
+
+
 def scan_key_range(spark: SparkSession, root: str) -> DataFrame:
     """Every metric record of source 17, once each, with its position in key order."""
     cur = current(spark, root, ["record_id", "source_id", "kind", "amount"])
@@ -295,6 +321,14 @@ WITH m AS (
 SELECT * FROM m WHERE pos BETWEEN 1000 AND 1999
 """
 
+PAGE_DIRECTORY_SQL = f"""
+WITH placed AS (
+  SELECT record_id, (row_number() OVER (ORDER BY record_id) - 1) // 1000 AS page FROM ({CURRENT_RECORDS_SQL})
+)
+SELECT page::BIGINT AS page, min(record_id) AS first_record_id, max(record_id) AS last_record_id, count(*)::BIGINT AS records
+FROM placed GROUP BY page
+"""
+
 SOURCE_METRIC_SCAN_SQL = f"""
 SELECT (row_number() OVER (ORDER BY record_id) - 1)::BIGINT AS pos, record_id, source_id, kind, amount
 FROM ({CURRENT_RECORDS_SQL}) WHERE kind = 'metric' AND source_id = 17

@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import attributes as A
 from strata.operators import facets as FA
 from strata.operators import records as R
 from strata.operators import scans as S
@@ -162,12 +163,44 @@ def test_field_types_of_a_missing_table_raise(spark, tmp_path):
         record_search.field_types(spark, str(tmp_path))
 
 
-def test_deep_pages_use_dense_positions(spark, monkeypatch):
-    df = spark.createDataFrame([(i * 2,) for i in range(30)], "record_id long")
-    shallow = [tuple(r) for r in S.page(df, ["record_id"], 5, 4).orderBy("pos").collect()]
-    monkeypatch.setattr(S, "TOP_K_PAGE_LIMIT", 0)
-    deep = [tuple(r) for r in S.page(df, ["record_id"], 5, 4).orderBy("pos").collect()]
-    assert shallow == deep == [(5, 10), (6, 12), (7, 14), (8, 16)]
+@pytest.mark.parametrize("candidates", [0, 5, 1000])
+def test_deep_and_shallow_pages_agree(spark, monkeypatch, candidates):
+    monkeypatch.setattr(S, "PAGE_CANDIDATES", candidates)
+    # Ties and nulls in the first column, which the second one orders.
+    rows = sorted(((None if i % 50 == 0 else i % 40 if i < 150 else i), i) for i in range(1, 600) if i % 50) + []
+    rows = [(None, i) for i in range(0, 600, 50)] + rows
+    df = spark.createDataFrame(rows, "a long, b long").repartition(7)
+    for offset, size in ((0, 5), (10, 7), (100, 60), (580, 100), (599, 1), (600, 5)):
+        got = sorted(tuple(r) for r in S.page(df, ["a", "b"], offset, size).collect())
+        assert got == [(offset + i, *r) for i, r in enumerate(rows[offset : offset + size])]
+
+
+def test_page_directory_opens_each_page(spark):
+    df = spark.createDataFrame([(i * i, "x") for i in range(25)], "record_id long, kind string").repartition(3)
+    directory = S.page_directory(df, "record_id", 10)
+    assert sorted(tuple(r) for r in directory.collect()) == [(0, 0, 81, 10), (1, 100, 361, 10), (2, 400, 576, 5)]
+    for number in range(4):
+        opened = {r.record_id for r in S.open_page(df, directory, "record_id", number).collect()}
+        assert opened == {r.record_id for r in S.page(df, ["record_id"], 10 * number, 10).collect()}
+    assert S.page_directory(df.where("record_id < 0"), "record_id", 10).count() == 0
+
+
+def test_types_of_open_attributes(spark, tmp_path):
+    # Made up: repeated names, escapes, numbers written in several ways, and texts that are no JSON object.
+    texts = [
+        '{"a": 1, "b": 1.0, "c": 1e2, "d": -0, "e": null}', ' {"a": "x", "a": 2, "A": true, "\\u0061 ": [NaN_]}'.replace("NaN_", "1"),
+        '{"a": {"b": 1}, "b": false}', "{}", None, "", "null", "[1]", '{"a": NaN}', "{'a': 1}", '{"a": 1} x', '{"a": 01}', '{"a": "\t"}',
+        '{"\\ud800": 1}', '{"n": ' + "9" * 5000 + "}",
+    ]
+    df = spark.createDataFrame([(i, "i", "t" if i else "s", t) for i, t in enumerate(texts)], "record_id long, index_name string, doc_type string, attrs_json string")
+    record_search.read_attributes(df, str(tmp_path))
+    members = spark.read.parquet(f"{tmp_path}/members")
+    got = {tuple(r) for r in A.count_member_types(members, "members", ["doc_type"]).collect()}
+    assert got == {
+        ("s", "a", "long", 1), ("s", "b", "double", 1), ("s", "c", "double", 1), ("s", "d", "long", 1), ("t", "a", "long", 1), ("t", "A", "boolean", 1),
+        ("t", "a ", "array", 1), ("t", "a", "object", 1), ("t", "b", "boolean", 1), ("t", "?", "long", 1), ("t", "n", "long", 1),
+    }
+    assert {r.record_id for r in spark.read.parquet(f"{tmp_path}/unreadable").collect()} == {5, 6, 7, 8, 9, 10, 11, 12}
 
 
 def test_approximate_facet_over_many_rare_values(spark):

@@ -1,19 +1,24 @@
 """LDA topic models fitted by expectation-maximization with MLlib.
 
-MLlib keeps the V x k topic matrix on the driver (``topicsMatrix``) and
-broadcasts it for inference, so the model size V x k, not the corpus size,
-bounds what reaches the driver; it travels to the executors in blocks. Everything per document (vectors, inference,
-extremes) stays distributed.
+The V x k topic matrix is a table: the fitted model is saved, which its executors do in
+parts, and the term weights are read from there. Top words come from MLlib's own
+per-partition selection. Only inference holds the matrix as a whole, on the driver and in
+a broadcast, as MLlib's design has it; everything per document stays distributed.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, DistributedLDAModel, LDAModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
+
+from strata.session import new_work_dir
 
 DEFAULT_SEED = 7
 DEFAULT_ETA = 1.1
@@ -89,46 +94,39 @@ def fit_lda_online(vectors: DataFrame, k: int = 10, passes: int = 10, batches_pe
     return lda.fit(vectors)
 
 
-# Number of matrix cells shipped per block row.
-MATRIX_BLOCK_CELLS = 1 << 17
+def topics_matrix(spark: SparkSession, model: DistributedLDAModel) -> DataFrame:
+    """``(term_id, topic, weight)``: expected counts of each term in each topic."""
+    folder = new_work_dir(spark, "topic-model")
+    model.save(folder)
+    return saved_topics_matrix(spark, folder)
 
 
-def topics_matrix(spark: SparkSession, model: LDAModel) -> DataFrame:
-    """``(term_id, topic, weight)``: expected counts of each term in each topic.
+def saved_topics_matrix(spark: SparkSession, model_folder: str) -> DataFrame:
+    """The matrix of a model that was fitted by EM and saved to ``model_folder``.
 
-    MLlib returns the V x k matrix on the driver. It is shipped as a few block
-    rows of ``array<double>`` and unpacked on the executors with ``posexplode``,
-    rather than turned into V x k rows on the driver.
+    MLlib saves the fit's document graph: documents have ids from 0 up, and term t is
+    node ``-1 - t`` with its expected count in every topic.
     """
-    m = model.topicsMatrix().toArray()
-    v, k = m.shape
-    rows_per_block = max(1, MATRIX_BLOCK_CELLS // k)
-    blocks = [(int(first), m[first : first + rows_per_block].ravel().tolist()) for first in range(0, v, rows_per_block)]
-    packed = spark.createDataFrame(blocks, "first int, cells array<double>")
-    cells = packed.select("first", F.posexplode("cells").alias("i", "weight"))
-    return cells.select(
-        (F.col("first") + F.floor(F.col("i") / k)).cast("int").alias("term_id"),
-        (F.col("i") % k).cast("int").alias("topic"),
-        "weight",
+    node = StructType().add("id", LongType()).add("topicWeights", VectorUDT())
+    terms = spark.read.schema(node).parquet(f"{model_folder}/oldModel/data/topicCounts").where("id < 0")
+    return terms.select(
+        (-1 - F.col("id")).cast("int").alias("term_id"),
+        F.posexplode(vector_to_array("topicWeights")).alias("topic", "weight"),
     )
 
 
-def describe_topics(matrix: DataFrame, terms_per_topic: int = 10) -> DataFrame:
+def describe_topics(model: LDAModel, terms_per_topic: int = 10) -> DataFrame:
     """``(topic, rank, term_id, weight)``: each topic's heaviest terms.
 
     Weights are normalised per topic over the whole vocabulary; ranks follow
-    descending weight with ties broken by the smaller term id. The per-topic
-    top-N runs as a window group limit, so each task keeps at most N rows per
-    topic before the shuffle.
+    descending weight with ties broken by the smaller term id.
     """
-    totals = matrix.groupBy("topic").agg(F.sum("weight").alias("_total"))
-    normalised = matrix.join(F.broadcast(totals), "topic").select(
-        "topic", "term_id", (F.col("weight") / F.col("_total")).alias("weight")
-    )
-    w = Window.partitionBy("topic").orderBy(F.desc("weight"), F.asc("term_id"))
-    # A filter on the bare row number is planned as a window group limit.
-    ranked = normalised.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= terms_per_topic)
-    return ranked.select("topic", (F.col("_rn") - 1).cast("int").alias("rank"), "term_id", "weight")
+    # Twice as many are asked for, so that ties across the last rank are seen.
+    heaviest = model.describeTopics(2 * terms_per_topic)
+    each = heaviest.select("topic", F.explode(F.arrays_zip("termIndices", "termWeights")).alias("t"))
+    w = Window.partitionBy("topic").orderBy(F.desc("t.termWeights"), F.asc("t.termIndices"))
+    ranked = each.withColumn("rank", F.row_number().over(w) - 1).where(F.col("rank") < terms_per_topic)
+    return ranked.select("topic", "rank", F.col("t.termIndices").alias("term_id"), F.col("t.termWeights").alias("weight"))
 
 
 def topic_terms(described: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -192,6 +190,12 @@ def dominant_topic_counts(extremes: DataFrame, k: int) -> DataFrame:
     )
 
 
+def heldout_perplexity(model: LDAModel, vectors: DataFrame) -> float | None:
+    """Negated variational lower bound on the log-likelihood of ``vectors``, per token; None without tokens."""
+    perplexity = local_model(model).logPerplexity(vectors)
+    return perplexity if math.isfinite(perplexity) else None
+
+
 def topic_coherence(topic_words: DataFrame, documents: DataFrame) -> DataFrame:
     """``(topic, terms, coherence)``: how often each topic's top words share documents.
 
@@ -226,7 +230,7 @@ def topic_coherence(topic_words: DataFrame, documents: DataFrame) -> DataFrame:
     return ranked.join(scores, "topic", "left").select("topic", "terms", F.coalesce("coherence", F.lit(0.0)).alias("coherence"))
 
 
-def save_model(model: DistributedLDAModel, vocabulary: DataFrame, matrix: DataFrame, folder: str) -> None:
+def save_model(model: DistributedLDAModel, vocabulary: DataFrame, folder: str) -> None:
     """Save the model, its vocabulary and its topic-count table into ``folder``.
 
     ``folder/model`` is MLlib's own format; ``folder/vocabulary`` and
@@ -234,7 +238,7 @@ def save_model(model: DistributedLDAModel, vocabulary: DataFrame, matrix: DataFr
     """
     model.save(f"{folder}/model")
     vocabulary.select("term_id", "term", "n").write.parquet(f"{folder}/vocabulary")
-    matrix.write.parquet(f"{folder}/topic_counts")
+    saved_topics_matrix(vocabulary.sparkSession, f"{folder}/model").write.parquet(f"{folder}/topic_counts")
 
 
 def load_model(spark: SparkSession, folder: str) -> tuple[DistributedLDAModel, DataFrame]:

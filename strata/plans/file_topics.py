@@ -13,6 +13,8 @@ folder holding ``text_files.parquet`` (``path``, ``content`` columns).
 from __future__ import annotations
 
 import logging
+import math
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -138,11 +140,12 @@ class FileCorpusTopics:
 
     @cached_property
     def topics_matrix(self) -> DataFrame:
-        return T.topics_matrix(self.spark, self.model).persist(StorageLevel.MEMORY_AND_DISK)
+        """``(term_id, topic, weight)``: expected counts, read from the saved model's table."""
+        return T.read_topic_counts(self.spark, self.save())
 
     @cached_property
     def described(self) -> DataFrame:
-        return T.describe_topics(self.topics_matrix, 10)
+        return T.describe_topics(self.model).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def topic_terms(self) -> DataFrame:
@@ -212,7 +215,7 @@ class FileCorpusTopics:
         """Save model, vocabulary and topic counts into a new folder (once per job)."""
         if self._saved_folder is None:
             folder = folder or new_work_dir(self.spark, "file-topic-model")
-            T.save_model(self.model, self.vocabulary, self.topics_matrix, folder)
+            T.save_model(self.model, self.vocabulary, folder)
             self._saved_folder = folder
         return self._saved_folder
 
@@ -363,11 +366,49 @@ def lda_online_fit(spark: SparkSession, root: str) -> DataFrame:
     first = T.mixture_extremes(T.topic_mixtures(model, job.vectors.where("doc_id = 0")))
     for row in first.collect():
         _log.info("document 0: %s", row)
-    return T.topic_terms(T.describe_topics(T.topics_matrix(spark, model)), job.vocabulary).select(
+    return T.topic_terms(T.describe_topics(model), job.vocabulary).select(
         "topic", "rank", "term_id", "term", "weight"
     )
 
 
+def compare_topic_counts(documents: DataFrame, counts: Sequence[int], heldout_one_in: int = 10, dropped_terms: int = voc.DEFAULT_DROPPED_TERMS) -> DataFrame:
+    """One row per number of topics in ``counts``: how well its model predicts documents held out from it.
+
+    ``documents`` has ``(doc_id, tokens)``. Those whose id is divisible by
+    ``heldout_one_in`` are held out; vocabulary and topics come from the others alone.
+    The number with the smallest perplexity is ``chosen``, of equals the smaller one.
+    """
+    spark = documents.sparkSession
+    is_heldout = F.col("doc_id") % heldout_one_in == 0
+    train, heldout = documents.where(~is_heldout), documents.where(is_heldout)
+    term_counts = voc.term_counts(train).persist(StorageLevel.MEMORY_AND_DISK)
+    vocabulary = voc.index_vocabulary(voc.drop_frequent_terms(term_counts, dropped_terms))
+    term_counts.unpersist()
+    size = vocabulary.count()
+
+    def vectors(docs: DataFrame) -> DataFrame:
+        arrays = V.sparse_count_arrays(V.doc_term_counts(docs, vocabulary), docs, size)
+        return ordered_vectors(arrays).checkpoint(eager=True)
+
+    train_vectors, heldout_vectors = vectors(train), vectors(heldout)
+    tokens = V.doc_term_counts(heldout, vocabulary).agg(F.sum("n")).first()[0] or 0
+    same = (size, train_vectors.count(), heldout_vectors.count(), tokens)
+    rows = []
+    for k in sorted(counts):
+        model = T.fit_lda(train_vectors, T.TopicSettings(k=k))
+        rows.append((k, *same, T.heldout_perplexity(model, heldout_vectors) if tokens else None))
+    best = min(rows, key=lambda r: (math.inf if r[-1] is None else r[-1], r[0]))
+    return spark.createDataFrame(
+        [(*r, r is best) for r in rows],
+        "k int, vocab_size int, train_documents long, heldout_documents long, heldout_tokens long, log_perplexity double, chosen boolean",
+    )
+
+
+def topic_count_selection(spark: SparkSession, root: str) -> DataFrame:
+    """How well models of 4, 10 and 20 topics predict a tenth of the files that they have not seen."""
+    return compare_topic_counts(file_job(spark, root).documents, [4, 10, 20])
+
+
 def topic_coherence(spark: SparkSession, root: str) -> DataFrame:
     """How well the top 10 words of each topic go together in the files."""
     job = file_job(spark, root)
@@ -409,8 +450,7 @@ def lda_save_load(spark: SparkSession, root: str) -> DataFrame:
     """Save the fitted model and vocabulary, load both back, report the loaded top words."""
     folder = file_job(spark, root).save()
     model, vocabulary = T.load_model(spark, folder)
-    described = T.describe_topics(T.topics_matrix(spark, model), 10)
-    return T.topic_terms(described, vocabulary)
+    return T.topic_terms(T.describe_topics(model), vocabulary)
 
 
 def lda_read_topic_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -71,17 +71,11 @@ def test_regex_tokens(spark):
     assert got[5] == []
     assert got[6] == ["word"]
     assert got[7] == [] and got[8] == []
-    assert _tokens(spark, ["Harbour,Tide,tables"], TX.regex_tokens) == [["harbour", "tide", "tables"]]
+    assert _tokens(spark, [",a,,B;c_1-2,"], TX.regex_tokens) == [["a", "b", "c_1", "2"]]
 
 
-def test_stop_words_on_the_sentence_table_sample(spark):
-    rows = [
-        (0, "The ferry left at noon"),
-        (1, "Do gulls follow a ferry to the harbour"),
-        (2, "Harbour,tide,tables,Tide,clocks,are,old"),
-    ]
-    df = spark.createDataFrame(rows, "id int, s string").select("id", TX.regex_tokens("s").alias("tokens"))
+def test_stop_words_go_in_any_case_and_number(spark):
+    rows = [(0, ["not", "Not", "knot", "no"]), (1, ["of", "of", "off", "offer"]), (2, ["don", "t", "x"]), (3, []), (4, ["the"])]
+    df = spark.createDataFrame(rows, "id int, tokens array<string>")
     got = {r["id"]: r["tokens"] for r in remove_stop_words(df).collect()}
-    assert got[0] == ["ferry", "left", "noon"]
-    assert got[1] == ["gulls", "follow", "ferry", "harbour"]
-    assert got[2] == ["harbour", "tide", "tables", "tide", "clocks", "old"]
+    assert got[0] == ["knot"] and got[1] == ["offer"] and got[2][-1] == "x" and got[3] == got[4] == []

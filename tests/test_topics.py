@@ -24,7 +24,7 @@ def test_planted_topics_are_recovered(spark, seed):
     vocab = fruit + engine
     vecs = V.vectorizer(vocab).transform(docs).select("doc_id", "features")
     model = T.fit_lda(vecs, T.TopicSettings(k=2, iterations=30, seed=seed))
-    described = T.describe_topics(T.topics_matrix(spark, model), 4).collect()
+    described = T.describe_topics(model, 4).collect()
     for topic in (0, 1):
         rows = [r for r in described if r.topic == topic]
         words = {vocab[r.term_id] for r in rows}
@@ -94,32 +94,69 @@ def test_topic_export_ids_continue(job, spark, tmp_path):
     assert all(r.topic_number == r.id // 10 + 1 for r in first)
 
 
-def test_sentence_job_on_three_sentences(spark):
+def test_sentence_job_counts_only_its_vocabulary(spark):
     from strata.plans.sentence_topics import SentenceTopics
 
-    rows = [
-        (0, "The ferry left at noon"),
-        (1, "Do gulls follow a ferry to the harbour"),
-        (2, "Harbour,tide,tables,Tide,clocks,are,old"),
-    ]
-    corpus = spark.createDataFrame(rows, "doc_id long, text string")
-    job = SentenceTopics(corpus)
-    vocab = [r.term for r in job.vocabulary.orderBy("term_id").collect()]
-    assert vocab == ["ferry", "harbour", "tide", "clocks", "follow", "gulls", "left", "noon", "old", "tables"]
+    # Term i of 25 stands in 30 - i texts, so the last five miss the 20-term vocabulary.
+    terms = [f"term{i:02}" for i in range(25)]
+    texts = [" AND ".join(t for i, t in enumerate(terms) if n < 30 - i) for n in range(30)]
+    job = SentenceTopics(spark.createDataFrame([*enumerate(texts), (30, None), (31, "the")], "doc_id long, text string"))
+    assert [r.term for r in job.vocabulary.orderBy("term_id").collect()] == terms[:20]
     assert job.settings.alpha == 13.5
-    total = job.topics_matrix.agg(F.sum("weight")).first()[0]
-    assert abs(total - 13.0) < 1e-9
-    words = job.topic_terms.collect()
-    assert len(words) == 4 * 10
+    sums = {r.term_id: r.n for r in job.topics_matrix.groupBy("term_id").agg(F.sum("weight").alias("n")).collect()}
+    assert sums == {i: pytest.approx(30 - i) for i in range(20)}
+    assert job.topic_terms.count() == 4 * 10
+
+
+def test_topic_count_table_equals_the_model(job):
+    matrix = job.model.topicsMatrix().toArray()
+    rows = job.topics_matrix.collect()
+    assert len(rows) == matrix.size
+    assert all(r.weight == pytest.approx(matrix[r.term_id, r.topic], rel=1e-12) for r in rows)
+    totals = matrix.sum(axis=0)
+    for r in job.described.collect():
+        assert r.weight == pytest.approx(matrix[r.term_id, r.topic] / totals[r.topic], rel=1e-9)
+        assert (matrix[:, r.topic] > matrix[r.term_id, r.topic] * (1 + 1e-9)).sum() <= r["rank"]
+
+
+def topic_documents(spark, heldout_word):
+    """Made up: two kinds of documents; every tenth, which is held out, also has a word of its own."""
+    kinds = [["apple", "pear", "plum", "fig"], ["bolt", "nut", "gear", "cog"]]
+    rows = [(i, kinds[i % 3 % 2] * 5 + ([heldout_word] * 50 if i % 10 == 0 else [])) for i in range(60)]
+    return spark.createDataFrame([*rows, (60, []), (61, [])], "doc_id long, tokens array<string>")
+
+
+def test_held_out_documents_leave_vocabulary_and_topics_alone(spark):
+    found = [FT.compare_topic_counts(topic_documents(spark, w), [3, 2], dropped_terms=0).collect() for w in ("zinc", "other")]
+    assert [r.k for r in found[0]] == [2, 3] and sum(r.chosen for r in found[0]) == 1
+    best = min(found[0], key=lambda r: r.log_perplexity)
+    for a, b in zip(*found):
+        assert (a.vocab_size, a.train_documents, a.heldout_documents, a.heldout_tokens) == (8, 55, 7, 120)
+        assert math.isfinite(a.log_perplexity) and a.log_perplexity == pytest.approx(b.log_perplexity, rel=1e-9)
+        assert a.chosen == (a.k == best.k)
+
+
+def test_no_held_out_tokens_choose_the_smallest_count(spark):
+    docs = topic_documents(spark, "zinc").where("doc_id % 10 > 0")
+    rows = FT.compare_topic_counts(docs, [2, 3], dropped_terms=0).collect()
+    assert [(r.heldout_tokens, r.log_perplexity, r.chosen) for r in rows] == [(0, None, True), (0, None, False)]
+    with pytest.raises(ValueError):
+        FT.compare_topic_counts(docs, [2], dropped_terms=8)
+
 
+def test_likelihood_is_that_of_the_model(job):
+    row = job.avg_log_likelihood().first()
+    assert row.documents == job.doc_ids.count() and row.log_prior == job.model.logPrior()
+    assert row.avg_log_likelihood == pytest.approx(job.model.trainingLogLikelihood() / row.documents) and row.avg_log_likelihood < 0
 
-def test_topic_count_table_equals_the_saved_matrix(job, spark):
-    from strata.operators.topics import read_topic_counts
 
-    table = read_topic_counts(spark, job.save()).withColumnRenamed("weight", "w2")
-    joined = table.join(job.topics_matrix, ["term_id", "topic"])
-    assert joined.count() == job.vocab_size * 10
-    assert joined.where(F.abs(F.col("w2") - F.col("weight")) > 1e-12 * F.abs(F.col("weight"))).count() == 0
+def test_documents_per_dominant_topic(job, spark, sf0001):
+    counts = {r.topic: r.documents for r in FT.dominant_topic_facets(spark, sf0001).collect()}
+    mixes = {}
+    for r in job.inferred.collect():
+        mixes.setdefault(r.doc_id, {})[r.topic] = r.probability
+    best = [min(m, key=lambda t: (-m[t], t)) for m in mixes.values() if any(m.values())]
+    assert counts == {t: best.count(t) for t in range(10)}
 
 
 def test_coherence_follows_shared_documents(spark):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import changes as C
+from strata.operators import keyed_index as K
 from strata.operators import labels as L
 from strata.session import new_work_dir, read_if_written, read_table
 from strata.sources import tables as TB
@@ -222,15 +223,37 @@ def task_change_log_compact(spark: SparkSession, root: str) -> DataFrame:
     return _write_and_read(spark, fold_task_changes(task_changes(spark, root)), "task-changes-compacted")
 
 
-def task_search_load(spark: SparkSession, root: str) -> DataFrame:
+def task_documents(spark: SparkSession, root: str, task_rows: DataFrame) -> DataFrame:
     """Tasks as self-contained search documents, with the names of their user and data source."""
     users = read_table(spark, root, "app_users").select("user_id", "user_name", F.col("role").alias("user_role"))
     sources = read_table(spark, root, "data_sources").select(
         "source_id", F.col("name").alias("source_name"), F.col("kind").alias("source_kind")
     )
-    documents = tasks(spark, root).join(users, "user_id", "left").join(sources, "source_id", "left")
-    names = ["user_name", "user_role", "source_name", "source_kind"]
-    return _write_and_read(spark, documents.select(*TASK_COLUMNS, *names), "task-documents")
+    documents = task_rows.join(users, "user_id", "left").join(sources, "source_id", "left")
+    return documents.select(*TASK_COLUMNS, "user_name", "user_role", "source_name", "source_kind")
+
+
+def load_task_documents(documents: DataFrame, folder: str) -> None:
+    """Upsert documents by task_id into the search index at ``folder``, which the first load makes."""
+    if read_if_written(documents.sparkSession, f"{folder}/buckets") is None:
+        K.create_index(documents, folder, "task_id")
+    else:
+        K.upsert(documents, folder)
+
+
+def task_search_load(spark: SparkSession, root: str) -> DataFrame:
+    """The search index after all tasks were loaded into it."""
+    folder = new_work_dir(spark, "task-index")
+    load_task_documents(task_documents(spark, root, tasks(spark, root)), folder)
+    return K.read_index(spark, folder)
+
+
+def task_index_sync(spark: SparkSession, root: str) -> DataFrame:
+    """The search index of tasks, brought in step with the task table after its change log was applied."""
+    folder = new_work_dir(spark, "task-index")
+    load_task_documents(task_documents(spark, root, tasks(spark, root)), folder)
+    K.sync(task_documents(spark, root, task_change_log_apply(spark, root)), folder)
+    return K.read_index(spark, folder)
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

@@ -91,12 +91,11 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 def licence_places(docs: DataFrame, row_key: Column) -> DataFrame:
     """Places of licence phrases: ``row_key``, ``label``, ``exact``, ``start`` (in words) and ``coverage``."""
     words = docs.select(row_key.alias("row_key"), F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), F.lit(0)).alias("words"))
-    pair = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1)))
-    pairs = words.where(F.size("words") > 1).select("row_key", "words", F.posexplode(pair).alias("at", "pair"))
+    after = F.slice("words", 2, F.size("words"))
+    pair = F.zip_with("words", after, lambda a, b: F.struct(F.xxhash64(a, b).alias("pair"), a.alias("a"), b.alias("b")))
+    pairs = words.where(F.size("words") > 1).select("row_key", F.posexplode(pair).alias("at", "p")).select("row_key", "at", "p.*")
     # The phrase table is part of this module, so its size is fixed.
-    votes = pairs.join(F.broadcast(_word_pairs(docs.sparkSession)), "pair").where(
-        (F.get("words", F.col("at")) == F.col("left")) & (F.get("words", F.col("at") + 1) == F.col("right"))
-    )
+    votes = pairs.join(F.broadcast(_word_pairs(docs.sparkSession)), "pair").where("a = left and b = right")
     bit = F.expr("shiftleft(1L, place)")
     diagonals = votes.groupBy("row_key", "phrase", "label", "exact", "whole", "pairs", (F.col("at") - F.col("place")).alias("start")).agg(
         F.bit_or(bit).alias("found")

@@ -44,12 +44,14 @@ SIGNS = {
 }
 _SIGN_COST, _REPEAT_COST, _BREAK_COST = -1.0, -1.5, -2.5
 _SEPARATORS = " ._-"
+#: Different signs and separators in a row at a word's end that may each be a letter or decoration.
+DECORATION_SIGNS = 16
 
 _WORD = re.compile(r"[^\W\d_]+")
 _S = "[" + re.escape("".join(SIGNS)) + "]"
 _L = "[a-z" + re.escape("".join(SIGNS)) + "]"
 _DISGUISED = re.compile(
-    rf"(?<!\w)(?:{_L}(?:[{_SEPARATORS}]{_L}){{3,}}(?!\w)|[a-z]*(?:{_S}+[a-z]|([a-z])\1\1){_L}*|[a-z]+{_S}+(?!\w))"
+    rf"(?<!\w)(?:{_L}(?:[{_SEPARATORS}]{_L}){{3,}}(?!\w)|(?<!{_S})[a-z]*(?:{_S}+[a-z]|([a-z])\1\1){_L}*|[a-z]+{_S}+(?!\w))"
 )
 
 
@@ -71,7 +73,7 @@ class CharacterModel:
         spaced = len(seen) > 2 and not any(c.isalnum() or c in SIGNS for c in seen[1::2])
         if spaced:
             seen = seen[::2]
-        best = {(0, 0): (0.0, "")}
+        best: dict = {(0, 0): (0.0, ())}  # score and path, each step linked to the one before
         for run in re.finditer(r"(.)\1*", seen):
             sign, times = run[1], len(run[0])
             letters = [(c, _SIGN_COST) for c in SIGNS[sign]] if sign in SIGNS else [(sign, 0.0)]
@@ -80,8 +82,8 @@ class CharacterModel:
                 choices += [(2 * c, cost + _REPEAT_COST * (times > 2)) for c, cost in letters]
             if spaced:
                 choices += [(" " + c, cost + _BREAK_COST) for c, cost in choices]
-            after: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in best.items():
+            after: dict = {}
+            for (a, b), (score, path) in best.items():
                 for letters, cost in choices:
                     x, y, total = a, b, score + cost
                     for c in letters:
@@ -89,9 +91,14 @@ class CharacterModel:
                         total += self._log[x][y][z]
                         x, y = y, z
                     if (x, y) not in after or after[x, y][0] < total:
-                        after[x, y] = total, text + letters
+                        after[x, y] = total, (path, letters)
             best = after
-        return max((score + self._log[a][b][0], text) for (a, b), (score, text) in best.items())[1]
+        _, path = max(((score + self._log[a][b][0], path) for (a, b), (score, path) in best.items()), key=lambda x: x[0])
+        read = []
+        while path:
+            path, letters = path
+            read.append(letters)
+        return "".join(reversed(read))
 
 
 def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,13 +149,20 @@ def may_be_disguised(texts: pa.Array) -> np.ndarray:
 
 
 def undecorated(seen: str) -> Iterator[str]:
-    """A disguised word, also without each sign at its end, as long as it stays disguised."""
+    """A disguised word, also without the signs at its end, as long as it stays disguised.
+
+    The last ``DECORATION_SIGNS`` are taken off one by one, then all that are left.
+    """
     yield seen
-    while seen[-1] in SIGNS or seen[-1] in _SEPARATORS:
-        seen = seen.rstrip(seen[-1])
-        if not _DISGUISED.match(seen):
+    for _ in range(DECORATION_SIGNS):
+        shorter = seen.rstrip(seen[-1]) if seen[-1] in SIGNS or seen[-1] in _SEPARATORS else seen
+        if shorter == seen or not _DISGUISED.match(shorter):
             return
+        seen = shorter
         yield seen
+    shorter = seen.rstrip("".join(SIGNS) + _SEPARATORS)
+    if shorter != seen and _DISGUISED.match(shorter):
+        yield shorter
 
 
 def restored_words(texts: pa.Array, model: CharacterModel) -> Iterator[set[str]]:

@@ -12,13 +12,15 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from base64 import b32encode
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_UNSEEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>", re.S | re.I)
+_UNSEEN = re.compile(r"<(?:(!--)|(script|style|noscript|template)\b)", re.I)
+_UNSEEN_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template")} | {"!--": re.compile("-->")}
 _BREAK = re.compile(r"<(?:/?(?:p|div|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|title|blockquote|pre)|br|hr)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[/!a-zA-Z][^>]*>")
 _BLANKS = re.compile(r"[^\S\n]+")
@@ -28,9 +30,28 @@ _FIELDS = ["warc_type", "record_id", "refers_to", "target_uri", "headers", "cont
 _RECORDS = pa.list_(pa.struct([(f, pa.string()) for f in _FIELDS]))
 
 
+def _without_unseen(markup: str) -> str:
+    """``markup`` with a blank for each comment, script and style; those that never end stay."""
+    parts, kept_from, at, endless = [], 0, 0, set()
+    while begin := _UNSEEN.search(markup, at):
+        name, at = (begin[1] or begin[2]).lower(), begin.end()
+        end = None if name in endless else _UNSEEN_END[name].search(markup, at)
+        if end:
+            parts.append(markup[kept_from : begin.start()])
+            kept_from = at = end.end()
+        else:
+            endless.add(name)  # nor do later ones of this kind
+    return " ".join([*parts, markup[kept_from:]])
+
+
+def _replaced(tags: re.Pattern, by: str, markup: str) -> str:
+    last = markup.rfind(">") + 1  # no tag ends beyond, so none is looked for there
+    return tags.sub(by, markup[:last]) + markup[last:]
+
+
 def page_text(markup: str) -> str:
     """The readable text of an HTML page, one line a block."""
-    text = _TAG.sub("", _BREAK.sub("\n", _UNSEEN.sub(" ", markup)))
+    text = _replaced(_TAG, "", _replaced(_BREAK, "\n", _without_unseen(markup)))
     lines = (_BLANKS.sub(" ", line).strip() for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -43,6 +64,35 @@ def _head(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return first, fields, parts[1] if len(parts) > 1 else b""
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a body sent in chunks; of a broken one what comes before the fault, or all if nothing does."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9a-fA-F]{1,8})[^\r\n]*\r?\n").match(body, at):
+        n = int(size[1], 16)
+        if not n:
+            break
+        parts.append(body[size.end() : size.end() + n])
+        at = size.end() + n
+        at += len(re.compile(rb"\r?\n|").match(body, at)[0])
+    return b"".join(parts) if parts or size else body
+
+
+def _unpacked(body: bytes, http: dict[str, str]) -> bytes:
+    """The body without its transfer and content codings; one that can't be undone leaves it as it is."""
+    if "chunked" in http.get("transfer-encoding", "").lower():
+        body = _joined_chunks(body)
+    codings = [c.strip() for c in http.get("content-encoding", "").lower().split(",")]
+    for coding in reversed(codings):
+        # gzip or zlib with a header, then deflate without one
+        for bits in {"gzip": (47,), "x-gzip": (47,), "deflate": (47, -15)}.get(coding, ()):
+            try:
+                body = zlib.decompressobj(bits).decompress(body)
+                break
+            except zlib.error:
+                continue
+    return body
+
+
 def _record(kind: str, content_type: str, source: dict[str, str], content: str) -> dict[str, str | None]:
     refers_to = source.get("warc-record-id")
     record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {refers_to} {source.get("warc-target-uri")}')}>"
@@ -78,7 +128,9 @@ def derive(record: bytes | None) -> list[dict[str, str | None]]:
     described += [(f"http-header-{name.lower()}", value) for name, value in http]
     metadata = "".join(f"{name}: {value}\r\n" for name, value in described)
 
-    named = _CHARSET.search(dict((n.lower(), v) for n, v in http).get("content-type", "").encode()) or _CHARSET.search(body[:2048])
+    by_name = {name.lower(): value for name, value in http}
+    body = _unpacked(body, by_name)
+    named = _CHARSET.search(by_name.get("content-type", "").encode()) or _CHARSET.search(body[:2048])
     try:
         markup = body.decode(named[1].decode() if named else "utf-8", "replace")
     except LookupError:

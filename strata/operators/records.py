@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StructType
 
@@ -114,7 +114,7 @@ def count_matches(df: DataFrame, spec: Mapping[str, Mapping]) -> DataFrame:
 
 
 def field_min_max(df: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per field: extremes as doubles and truncated toward zero to longs."""
+    """One row per field: extremes as doubles and truncated toward zero to longs (null if too large or NaN)."""
     aggs = []
     for f in fields:
         aggs += [F.min(f).alias(f"{f}__min"), F.max(f).alias(f"{f}__max")]
@@ -124,14 +124,37 @@ def field_min_max(df: DataFrame, fields: Sequence[str]) -> DataFrame:
             F.lit(f).alias("field"),
             F.col(f"{f}__min").cast("double").alias("min_double"),
             F.col(f"{f}__max").cast("double").alias("max_double"),
-            F.col(f"{f}__min").cast("long").alias("min_long"),
-            F.col(f"{f}__max").cast("long").alias("max_long"),
+            F.col(f"{f}__min").try_cast("long").alias("min_long"),
+            F.col(f"{f}__max").try_cast("long").alias("max_long"),
         )
         for f in fields
     ]
     return wide.select(F.inline(F.array(*rows)))
 
 
+def stored_min_max(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
+    """:func:`field_min_max` of a whole Parquet table, from its files' footers: no rows are read.
+
+    Footers lack extremes where a part of a file has no value or holds NaN in a field; then
+    the rows are read.
+    """
+    try:
+        found = field_min_max(_footer_scan(spark, folder), fields)
+        return spark.createDataFrame(found.collect(), found.schema)
+    except Exception as error:
+        if "No min/max found" not in str(error):
+            raise
+        return field_min_max(spark.read.parquet(folder), fields)
+
+
+def _footer_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The table in a session of its own, whose reader answers aggregates from footers."""
+    scope = spark.newSession()
+    scope.conf.set("spark.sql.sources.useV1SourceList", "")
+    scope.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return scope.read.parquet(folder)
+
+
 def field_extended_stats(df: DataFrame, fields: Sequence[str], sigma: float = 2.0) -> DataFrame:
     """One row per field: count, min, max, avg, sum, sum of squares, population
     variance and standard deviation, and avg +/- ``sigma`` standard deviations."""

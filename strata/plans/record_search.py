@@ -134,8 +134,8 @@ def count_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def field_min_max(spark: SparkSession, root: str) -> DataFrame:
-    """Min and max of amount and score as doubles and truncated longs."""
-    return R.field_min_max(current(spark, root, ["record_id", "amount", "score"]), ["amount", "score"])
+    """Min and max of amount and score as doubles and truncated longs, from the index's file footers."""
+    return R.stored_min_max(spark, record_index_folder(spark, root), ["amount", "score"])
 
 
 def field_extended_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -136,10 +136,35 @@ def test_contaminated_documents_go(spark, docs):
     kept = decontamination.remove_contaminated(docs, items)
     assert kept.columns == docs.columns
     assert Counter(r["doc_id"] for r in kept.collect()) == Counter([3, 4, 5, 6, 7, 10, None, 11, 11, 12])
-    hits = lambda **k: docs.select(decontamination.benchmark_hits(items, docs["text"], **k).alias("h")).select("h.*").collect()
+    hits = lambda **k: Counter(str(r) for r in decontamination.with_benchmark_hits(docs, items, **k).select("doc.doc_id", "hits.*").collect())
     assert hits() == hits(block_chars=50)
-    nothing = decontamination.benchmark_hits(items.limit(0), docs["text"])
-    assert docs.select(F.size(nothing["items"]).alias("n")).agg(F.sum("n")).first()[0] == 0
+    nothing = decontamination.with_benchmark_hits(docs, items.limit(0))
+    assert nothing.agg(F.sum(F.size("hits.items"))).first()[0] == 0
+
+
+def test_hits_match_every_window(spark, tmp_path, docs, no_docs):
+    shared = " ".join(BASE.split()[20:60])
+    items = [(7, shared), (8, None), (None, "One, TWO"), (9, ""), (10, shared), (11, "ALL rights reserved"), (12, words(3, 13).title()), (12, "x y")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    plain = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", low(t))
+    windows = {}
+    for i, t in items:
+        w = plain(t)
+        k = min(13, len(w))
+        for j in range(len(w) - k + 1 if w else 0):
+            windows.setdefault(tuple(w[j : j + k]), set()).update([] if i is None else [str(i)])
+    want = Counter()
+    for i, t in TEXTS:
+        w, hit, found = plain(t), set(), set()
+        for k in {len(x) for x in windows}:
+            for j in range(len(w) - k + 1):
+                if (x := tuple(w[j : j + k])) in windows:
+                    hit.update(range(j, j + k))
+                    found |= windows[x]
+        names = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
+        want[i, len(w), len(hit), len(found), names, bool(hit) and 20 * len(hit) >= len(w)] += 1
+    assert Counter(tuple(r) for r in decontamination.document_contamination(spark, str(tmp_path)).collect()) == want
 
 
 def test_mix_reaches_each_target(docs, no_docs):

@@ -86,6 +86,32 @@ def facet_nested(df: DataFrame, levels: Sequence[tuple[str, int]]) -> DataFrame:
     return result
 
 
+def significant_terms(df: DataFrame, group: str, field: str, size: int = INNER_SIZE, min_count: int = 3) -> DataFrame:
+    """Per ``group``, the values of ``field`` that are far more common there than in all of ``df``.
+
+    With a the value's share of the group's records and b its share of all records, the
+    score is (a - b) * a / b. Values need a above b and ``min_count`` of the group's records.
+    """
+    group_sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("group_count"))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    counts = _values(df.select(group, field), field, "value").groupBy(group, "value").agg(F.count(F.lit(1)).alias("count"))
+    everywhere = counts.groupBy("value").agg(F.sum("count").alias("total_count"))
+    here, all_over = F.col("count") / F.col("group_count"), F.col("total_count") / total
+    scored = (
+        counts.where(F.col("count") >= min_count)
+        .join(everywhere, "value")
+        .join(group_sizes, group)
+        .select("*", here.alias("here"), all_over.alias("all_over"))
+        .where("here > all_over")
+        .withColumn("score", F.round((F.col("here") - F.col("all_over")) * F.col("here") / F.col("all_over"), 9))
+    )
+    best = Window.partitionBy(group).orderBy(F.desc("score"), F.asc("value"))
+    ranked = scored.withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") <= size)
+    return ranked.select(
+        group, (F.col("_rn") - 1).cast("int").alias("rank"), "value", "count", "group_count", "total_count", "score"
+    )
+
+
 # -- approximate top-N ----------------------------------------------------------
 
 

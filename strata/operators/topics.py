@@ -230,6 +230,44 @@ def topic_coherence(topic_words: DataFrame, documents: DataFrame) -> DataFrame:
     return ranked.join(scores, "topic", "left").select("topic", "terms", F.coalesce("coherence", F.lit(0.0)).alias("coherence"))
 
 
+def topic_similarity(new: DataFrame, old: DataFrame) -> DataFrame:
+    """``(new_topic, old_topic, similarity)``: cosine of the term weights of two models' topics.
+
+    Both sides hold ``(term, topic, weight)``. A term that only one model knows weighs 0 in
+    the other; topics without a common term have no row.
+    """
+    def scaled(weights: DataFrame, name: str) -> DataFrame:
+        lengths = weights.groupBy("topic").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
+        share = F.col("weight") / F.col("length")
+        # One length for each topic.
+        return weights.join(F.broadcast(lengths), "topic").select(
+            "term", F.col("topic").alias(f"{name}_topic"), share.alias(f"{name}_share")
+        )
+
+    both = scaled(new, "new").join(scaled(old, "old"), "term")
+    cosine = F.least(F.sum(F.col("new_share") * F.col("old_share")), F.lit(1.0))
+    return both.groupBy("new_topic", "old_topic").agg(cosine.alias("similarity"))
+
+
+def pair_topics(similarity: list[list[float]]) -> list[int]:
+    """The old topic for each new one, each used once, so that the similarities sum to the most.
+
+    ``similarity[new][old]`` is square. The best sum is kept for every set of old topics,
+    which suits models of up to about 20 topics.
+    """
+    best: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
+    for row in similarity:
+        longer: dict[int, tuple[float, list[int]]] = {}
+        for taken, (total, pairs) in best.items():
+            for old, similar in enumerate(row):
+                with_old = taken | 1 << old
+                if with_old != taken and total + similar > longer.get(with_old, (-1.0, []))[0]:
+                    longer[with_old] = (total + similar, [*pairs, old])
+        best = longer
+    (_, pairs), = best.values()
+    return pairs
+
+
 def save_model(model: DistributedLDAModel, vocabulary: DataFrame, folder: str) -> None:
     """Save the model, its vocabulary and its topic-count table into ``folder``.
 

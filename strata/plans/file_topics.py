@@ -415,6 +415,37 @@ def topic_coherence(spark: SparkSession, root: str) -> DataFrame:
     return T.topic_coherence(job.topic_terms, job.documents)
 
 
+def match_refitted_topics(new: FileCorpusTopics, old: FileCorpusTopics) -> DataFrame:
+    """For each topic of ``new``, the one topic of ``old`` that it continues, and both topics' top words."""
+    def weights(job: FileCorpusTopics) -> DataFrame:
+        return job.topics_matrix.join(job.vocabulary, "term_id").select("term", "topic", "weight")
+
+    def top_words(job: FileCorpusTopics) -> dict[int, list[str]]:
+        words: dict[int, list[str]] = {t: [] for t in range(job.settings.k)}
+        for row in job.topic_terms.orderBy("topic", "rank").collect():  # ten words a topic
+            words[row["topic"]].append(row["term"])
+        return words
+
+    k = new.settings.k
+    similarity = [[0.0] * k for _ in range(k)]
+    for row in T.topic_similarity(weights(new), weights(old)).collect():  # k x k
+        similarity[row["new_topic"]][row["old_topic"]] = row["similarity"]
+    new_words, old_words = top_words(new), top_words(old)
+    return new.spark.createDataFrame(
+        [(n, o, similarity[n][o], new_words[n], old_words[o]) for n, o in enumerate(T.pair_topics(similarity))],
+        "new_topic int, old_topic int, similarity double, new_terms array<string>, old_terms array<string>",
+    )
+
+
+def topic_refit_match(spark: SparkSession, root: str, refit_date: str = "2026-07-01") -> DataFrame:
+    """Which topic of the files before ``refit_date`` each topic of all files continues."""
+    earlier = read_table(spark, root, "text_files").where(F.col("modified_at") < F.lit(refit_date).cast("timestamp_ntz"))
+    old = FileCorpusTopics(earlier.select("path", F.col("content").alias("text")))
+    matched = match_refitted_topics(file_job(spark, root), old)
+    release_cached(old)
+    return matched
+
+
 def topic_shares_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Topic trends: each topic's mean share of the files modified in a month."""
     job = file_job(spark, root)

@@ -45,3 +45,28 @@ def test_term_count_stream_counts_each_file_once_across_restarts(spark, tmp_path
     term_counts.start(spark, str(source), log, ckpt).awaitTermination()
     got = {r.term: r.n for r in term_counts.current(spark, log).collect()}
     assert got == {"word": 3, "words": 1, "other": 2}
+
+
+def test_topic_index_keeps_one_row_a_file_across_restarts(spark, tmp_path):
+    from strata.operators.keyed_index import read_index
+    from strata.streaming import topic_index
+    from test_topics import ENGINE, FRUIT, planted_job
+
+    source, index, ckpt = str(tmp_path / "src"), str(tmp_path / "index"), str(tmp_path / "ckpt")
+    kind = "path string, content string, modified_at timestamp_ntz, size_bytes long"
+    schema, model = spark.createDataFrame([], kind).schema, planted_job(spark, 24).save()
+
+    def arrive(*files):
+        rows = spark.createDataFrame([(p, text, day, 1) for p, text, day in files], "path string, text string, day string, n long")
+        rows.selectExpr("path", "text content", "cast(day as timestamp_ntz) modified_at", "n size_bytes").write.mode("append").parquet(source)
+        topic_index.start(spark, source, schema, model, index, ckpt).awaitTermination()
+        return {r["path"]: r for r in read_index(spark, index).collect()}
+
+    fruit, engine = " ".join(FRUIT * 5), " ".join(ENGINE * 5)
+    first = arrive(("/a", fruit, "2026-01-01"), ("/b", "unknown words", "2026-01-01"), ("/c", "", "2026-01-01"), ("/d", None, "2026-01-01"))
+    assert set(first) == {"/a", "/b"}
+    assert set(first["/a"]["terms"][:4]) == set(FRUIT) and first["/a"]["probability"] > 0.5
+    assert (first["/b"]["topic"], first["/b"]["probability"], first["/b"]["terms"]) == (None, None, None)
+    second = arrive(("/b", engine, "2026-01-02"), ("/e", engine, "2026-01-02"))
+    assert set(second) == {"/a", "/b", "/e"} and second["/a"] == first["/a"]
+    assert set(second["/b"]["terms"][:4]) == set(ENGINE)

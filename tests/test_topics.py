@@ -181,3 +181,35 @@ def test_online_topics_are_ranked_words(spark, sf0001):
     rows = FT.lda_online_fit(spark, sf0001).collect()
     assert len(rows) == 100 and len({(r.topic, r.term) for r in rows}) == 100
     assert all(0 < r.weight <= 1 for r in rows)
+
+
+FRUIT, ENGINE = ["apple", "banana", "cherry", "grape"], ["engine", "piston", "clutch", "brake"]
+
+
+def planted_job(spark, n_files, extra=()):
+    """Files about fruit and files about engines, in turn."""
+    rows = [(f"/{i:03}.txt", " ".join((FRUIT if i % 2 else ENGINE) * 20 + list(extra))) for i in range(n_files)]
+    corpus = spark.createDataFrame(rows, "path string, text string")
+    return FT.FileCorpusTopics(corpus, dropped_terms=0, settings=T.TopicSettings(k=2, iterations=20))
+
+
+def test_refitted_topics_keep_their_words(spark):
+    new, old = planted_job(spark, 40, ["novel"]), planted_job(spark, 24)
+    matched = FT.match_refitted_topics(new, old).collect()
+    assert [r["new_topic"] for r in matched] == [0, 1] and {r["old_topic"] for r in matched} == {0, 1}
+    for row in matched:
+        assert set(row["new_terms"][:4]) == set(row["old_terms"][:4])
+        assert 0.9 < row["similarity"] <= 1
+
+
+def test_pairing_has_the_largest_sum():
+    import itertools
+    import random
+
+    rng = random.Random(5)
+    for k in (1, 2, 5, 6):
+        similar = [[rng.choice([0.0, rng.random()]) for _ in range(k)] for _ in range(k)]
+        total = lambda pairs: sum(similar[n][o] for n, o in enumerate(pairs))
+        pairs = T.pair_topics(similar)
+        assert sorted(pairs) == list(range(k))
+        assert total(pairs) == pytest.approx(max(map(total, itertools.permutations(range(k)))))

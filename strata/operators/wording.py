@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.vocabulary import explode_terms
+from strata.session import shared_dir
 
 
 def weighted_terms(documents: DataFrame) -> DataFrame:
@@ -44,10 +45,12 @@ def phrases(tokens: DataFrame, min_count: int = 5, min_score: float = 10.83) ->
     following = F.slice("tokens", 2, F.greatest(F.size("tokens"), F.lit(0)))
     neighbours = F.arrays_zip(F.col("tokens").alias("first"), following.alias("second"))
     pairs = tokens.select(F.explode_outer(neighbours).alias("pair")).select("pair.first", "pair.second")
-    counts = pairs.dropna().groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+    shared_dir(tokens.sparkSession)  # makes sure the checkpoint has a home
+    # Written once, so that the sums by word and in all don't split the texts again.
+    counts = pairs.dropna().groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     starts = counts.groupBy("first").agg(F.sum("n").alias("starts"))
     ends = counts.groupBy("second").agg(F.sum("n").alias("ends"))
-    total = counts.agg(F.sum("n")).scalar()
+    total = F.lit(counts.agg(F.sum("n")).first()[0])
     found = counts.where(F.col("n") >= min_count).join(starts, "first").join(ends, "second").withColumn("total", total)
     n, starts_n, ends_n, total_n = (F.col(c).cast("double") for c in ("n", "starts", "ends", "total"))
     score = 2 * (

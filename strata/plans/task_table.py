@@ -115,10 +115,24 @@ def apply_edits(table: DataFrame, folded: DataFrame) -> DataFrame:
     return kept.select(*[F.coalesce(f"{c}__new", c).alias(c) if c in UPDATABLE else c for c in TASK_COLUMNS])
 
 
-def apply_keyed_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """The table after a change log whose inserts already carry their task_id."""
-    inserts = changes_of_kind(changes, "insert").select("task_id", "change_id", *INSERTED, "changed_at")
-    return apply_edits(table, fold_task_changes(changes)).unionByName(as_task_rows(inserts, table.schema))
+def net_changes(changes: DataFrame) -> dict[str, DataFrame]:
+    """Net edits and inserted rows of a change log whose inserts already carry their task_id."""
+    return {
+        "edits": fold_task_changes(changes).where("op <> 'insert'"),
+        "inserts": changes_of_kind(changes, "insert").select("task_id", "change_id", *INSERTED, "changed_at"),
+    }
+
+
+def merge_net_changes(one: dict[str, DataFrame], other: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Net changes of two parts of a log as those of both."""
+    return {
+        "edits": fold_task_changes(one["edits"].unionByName(other["edits"])).where("op <> 'insert'"),
+        "inserts": C.drop_copies(one["inserts"].unionByName(other["inserts"]), "change_id"),
+    }
+
+
+def apply_net_changes(table: DataFrame, net: dict[str, DataFrame]) -> DataFrame:
+    return apply_edits(table, net["edits"]).unionByName(as_task_rows(net["inserts"], table.schema))
 
 
 def apply_change_log(table: DataFrame, changes: DataFrame, folder: str, earlier: str | None = None) -> None:

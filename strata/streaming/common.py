@@ -13,9 +13,34 @@ from strata.session import read_if_written
 BATCH_COL = "batch_id"
 
 
-def read_log(spark: SparkSession, log_folder: str) -> DataFrame | None:
-    """The log written so far, or None before the first batch."""
-    return read_if_written(spark, log_folder)
+#: Before the first batch.
+NO_BATCH = -1
+
+
+def read_log(spark: SparkSession, log_folder: str, after_batch: int = NO_BATCH, through_batch: int | None = None) -> DataFrame | None:
+    """The log's batches after ``after_batch``, up to ``through_batch`` if given; None before the first batch.
+
+    Every file of the log holds one batch, so Parquet skips the others by their statistics.
+    """
+    log = read_if_written(spark, log_folder)
+    if log is None:
+        return None
+    wanted = F.col(BATCH_COL) > after_batch
+    return log.where(wanted if through_batch is None else wanted & (F.col(BATCH_COL) <= through_batch))
+
+
+def last_whole_batch(spark: SparkSession, log_folder: str, after_batch: int = NO_BATCH) -> int:
+    """The newest batch that is surely logged whole, or ``after_batch`` if none is newer.
+
+    The log's last batch may still be being written, or be written again after a failure,
+    so a compacted log must not count it as done.
+    """
+    log = read_log(spark, log_folder, after_batch)
+    newest = None if log is None else log.agg(F.max(BATCH_COL)).first()[0]
+    if newest is None:
+        return after_batch
+    whole = log.where(F.col(BATCH_COL) < newest).agg(F.max(BATCH_COL)).first()[0]
+    return after_batch if whole is None else whole
 
 
 def append_batch(df: DataFrame, batch_id: int, log_folder: str) -> None:

@@ -8,12 +8,11 @@ late lower versions never replace a higher one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.operators.records import current_records
-from strata.streaming.common import BATCH_COL, read_log, run_to_log
+from strata.streaming.common import NO_BATCH, last_whole_batch, read_log, run_to_log
 
 
 def start(
@@ -37,7 +36,7 @@ def current(
     log_folder: str,
     schema: StructType,
     base: DataFrame | None = None,
-    after_batch: int | None = None,
+    after_batch: int = NO_BATCH,
     through_batch: int | None = None,
 ) -> DataFrame:
     """The index: newest version per record over ``base`` and the log.
@@ -46,14 +45,10 @@ def current(
     holds the earlier ones (see :func:`compact`). With ``through_batch`` later
     batches are left out.
     """
-    log = read_log(spark, log_folder)
+    log = read_log(spark, log_folder, after_batch, through_batch)
     rows = base
     if log is not None:
-        if after_batch is not None:
-            log = log.where(F.col(BATCH_COL) > F.lit(after_batch))
-        if through_batch is not None:
-            log = log.where(F.col(BATCH_COL) <= F.lit(through_batch))
-        logged = log.drop(BATCH_COL).select(*schema.fieldNames())
+        logged = log.select(*schema.fieldNames())
         rows = logged if rows is None else rows.select(*schema.fieldNames()).unionByName(logged)
     if rows is None:
         return spark.createDataFrame([], schema)
@@ -66,16 +61,14 @@ def compact(
     schema: StructType,
     out_folder: str,
     base: DataFrame | None = None,
-    after_batch: int | None = None,
-) -> int | None:
-    """Write base + log (as of now) as a new base into ``out_folder``.
+    after_batch: int = NO_BATCH,
+) -> int:
+    """Write base + log as a new base into ``out_folder``; the log's last batch stays out, as it may be unfinished.
 
     Returns the last batch id it holds; read later states with
     ``current(..., base=<out_folder table>, after_batch=<that id>)``, so reads
     stop growing with the number of micro-batches. The stream keeps running.
     """
-    log = read_log(spark, log_folder)
-    through = None if log is None else log.agg(F.max(BATCH_COL)).first()[0]
-    table = current(spark, log_folder, schema, base, after_batch, through)
-    table.write.mode("errorifexists").parquet(out_folder)
-    return through if through is not None else after_batch
+    through = last_whole_batch(spark, log_folder, after_batch)
+    current(spark, log_folder, schema, base, after_batch, through).write.mode("errorifexists").parquet(out_folder)
+    return through

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.operators.changes import drop_copies
-from strata.plans.record_changes import apply_record_fold, fold_record_patches
-from strata.streaming.common import BATCH_COL, read_log, run_to_log
+from strata.plans.record_changes import apply_record_fold, fold_record_patches, merge_record_folds
+from strata.streaming.common import NO_BATCH, last_whole_batch, read_log, run_to_log
 
 
 def start(
@@ -32,8 +32,39 @@ def start(
     return run_to_log(patches, lambda batch, _id: drop_copies(batch, "seq"), log_folder, checkpoint, available_now)
 
 
-def current(spark: SparkSession, index: DataFrame, log_folder: str, schema: StructType) -> DataFrame:
-    """The index with every logged patch merged."""
-    log = read_log(spark, log_folder)
-    patches = spark.createDataFrame([], schema) if log is None else log.drop(BATCH_COL)
-    return apply_record_fold(index, fold_record_patches(patches))
+def _folded(
+    spark: SparkSession, log_folder: str, schema: StructType, earlier: DataFrame | None, after_batch: int, through_batch: int | None = None
+) -> DataFrame:
+    log = read_log(spark, log_folder, after_batch, through_batch)
+    folded = fold_record_patches(spark.createDataFrame([], schema) if log is None else log)
+    return folded if earlier is None else merge_record_folds(earlier.unionByName(folded))
+
+
+def current(
+    spark: SparkSession,
+    index: DataFrame,
+    log_folder: str,
+    schema: StructType,
+    earlier: DataFrame | None = None,
+    after_batch: int = NO_BATCH,
+) -> DataFrame:
+    """The index with every logged patch merged; ``earlier`` is a compacted log up to ``after_batch``."""
+    return apply_record_fold(index, _folded(spark, log_folder, schema, earlier, after_batch))
+
+
+def compact(
+    spark: SparkSession,
+    log_folder: str,
+    schema: StructType,
+    out_folder: str,
+    earlier: DataFrame | None = None,
+    after_batch: int = NO_BATCH,
+) -> int:
+    """Write the log as one row per patched record into ``out_folder`` and return the last batch it holds.
+
+    Each field keeps the seq that set it, so patches that arrive late still lose to
+    higher ones. The log's last batch stays out, as it may be unfinished.
+    """
+    through = last_whole_batch(spark, log_folder, after_batch)
+    _folded(spark, log_folder, schema, earlier, after_batch, through).write.mode("errorifexists").parquet(out_folder)
+    return through

@@ -19,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.operators import changes as C
-from strata.plans.task_table import apply_keyed_changes
-from strata.streaming.common import BATCH_COL, append_batch, read_log, run_to_log
+from strata.plans.task_table import apply_net_changes, merge_net_changes, net_changes
+from strata.streaming.common import BATCH_COL, NO_BATCH, append_batch, last_whole_batch, read_log, run_to_log
 
 NEXT_ID = "next_id"
 
@@ -73,8 +73,41 @@ def start(
     return run_to_log(changes, write, log_folder, checkpoint, available_now)
 
 
-def current(spark: SparkSession, base: DataFrame, log_folder: str, schema: StructType) -> DataFrame:
-    """The task table with every logged change applied."""
-    log = read_log(spark, log_folder)
-    changes = spark.createDataFrame([], schema) if log is None else log.drop(BATCH_COL)
-    return apply_keyed_changes(base, changes)
+def _net_changes(
+    spark: SparkSession, log_folder: str, schema: StructType, earlier_folder: str | None, after_batch: int, through_batch: int | None = None
+) -> dict[str, DataFrame]:
+    log = read_log(spark, log_folder, after_batch, through_batch)
+    net = net_changes(spark.createDataFrame([], schema) if log is None else log)
+    if earlier_folder is None:
+        return net
+    return merge_net_changes(net, {name: spark.read.parquet(f"{earlier_folder}/{name}") for name in net})
+
+
+def current(
+    spark: SparkSession,
+    base: DataFrame,
+    log_folder: str,
+    schema: StructType,
+    earlier_folder: str | None = None,
+    after_batch: int = NO_BATCH,
+) -> DataFrame:
+    """The task table with every logged change applied; ``earlier_folder`` holds a compacted log up to ``after_batch``."""
+    return apply_net_changes(base, _net_changes(spark, log_folder, schema, earlier_folder, after_batch))
+
+
+def compact(
+    spark: SparkSession,
+    log_folder: str,
+    schema: StructType,
+    out_folder: str,
+    earlier_folder: str | None = None,
+    after_batch: int = NO_BATCH,
+) -> int:
+    """Write the log's net edits and its inserts below ``out_folder`` and return the last batch they hold.
+
+    The log's last batch stays out, as it may be unfinished.
+    """
+    through = last_whole_batch(spark, log_folder, after_batch)
+    for name, rows in _net_changes(spark, log_folder, schema, earlier_folder, after_batch, through).items():
+        rows.write.mode("errorifexists").parquet(f"{out_folder}/{name}")
+    return through

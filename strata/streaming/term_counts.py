@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.text import kept_file_tokens
 from strata.operators.vocabulary import explode_terms
-from strata.streaming.common import BATCH_COL, read_log, run_to_log
+from strata.streaming.common import BATCH_COL, NO_BATCH, last_whole_batch, read_log, run_to_log
 
 
 def start(
@@ -38,9 +38,24 @@ def start(
     return run_to_log(counts, lambda batch, _id: batch, log_folder, checkpoint, available_now, "update")
 
 
-def current(spark: SparkSession, log_folder: str) -> DataFrame:
-    """``(term, n)``: the newest total of every term."""
-    log = read_log(spark, log_folder)
+def _newest(spark: SparkSession, log_folder: str, earlier: DataFrame | None, after_batch: int, through_batch: int | None = None) -> DataFrame:
+    log = read_log(spark, log_folder, after_batch, through_batch)
     if log is None:
-        return spark.createDataFrame([], "term string, n long")
-    return log.groupBy("term").agg(F.max_by("n", BATCH_COL).alias("n"))
+        log = spark.createDataFrame([], f"term string, n long, {BATCH_COL} long")
+    rows = log if earlier is None else log.unionByName(earlier)
+    return rows.groupBy("term").agg(F.max_by("n", BATCH_COL).alias("n"), F.max(BATCH_COL).alias(BATCH_COL))
+
+
+def current(spark: SparkSession, log_folder: str, earlier: DataFrame | None = None, after_batch: int = NO_BATCH) -> DataFrame:
+    """``(term, n)``: the newest total of every term; ``earlier`` is a compacted log up to ``after_batch``."""
+    return _newest(spark, log_folder, earlier, after_batch).select("term", "n")
+
+
+def compact(spark: SparkSession, log_folder: str, out_folder: str, earlier: DataFrame | None = None, after_batch: int = NO_BATCH) -> int:
+    """Write the newest total of every term into ``out_folder`` and return the last batch it holds.
+
+    The log's last batch stays out, as it may be unfinished.
+    """
+    through = last_whole_batch(spark, log_folder, after_batch)
+    _newest(spark, log_folder, earlier, after_batch, through).write.mode("errorifexists").parquet(out_folder)
+    return through

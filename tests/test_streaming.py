@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from strata.operators.records import current_records
-from strata.streaming import record_index, term_counts
+from strata.plans.record_changes import apply_record_fold, fold_record_patches
+from strata.streaming import record_index, record_patches, task_changes, term_counts
 
 SCHEMA = "record_id long, version long, kind string"
 
@@ -46,6 +47,49 @@ def test_term_count_stream_counts_each_file_once_across_restarts(spark, tmp_path
     got = {r.term: r.n for r in term_counts.current(spark, log).collect()}
     assert got == {"word": 3, "words": 1, "other": 2}
 
+    first, second = str(tmp_path / "totals1"), str(tmp_path / "totals2")
+    through = term_counts.compact(spark, log, first)
+    (source / "d.txt").write_text("word fresh")
+    term_counts.start(spark, str(source), log, ckpt).awaitTermination()
+    later = term_counts.compact(spark, log, second, spark.read.parquet(first), through)
+    assert later > through
+    for folder, batch in ((first, through), (second, later)):
+        got = {r.term: r.n for r in term_counts.current(spark, log, spark.read.parquet(folder), batch).collect()}
+        assert got == {"word": 4, "words": 1, "other": 2, "fresh": 1}
+
+
+def test_patch_stream_gives_the_same_index_after_compactions(spark, tmp_path):
+    source, log, ckpt = str(tmp_path / "src"), str(tmp_path / "log"), str(tmp_path / "ckpt")
+    kind = "seq long, record_id long, index_name string, kind string, region string, amount double, score double, tags array<string>, set_null array<string>"
+    schema = spark.createDataFrame([], kind).schema
+    patch = lambda seq, record, kind=None, region=None, cleared=None: (seq, record, "i", kind, region, None, None, None, cleared)
+    arrivals = [[patch(5, 1, "new"), patch(6, 2, cleared=["kind"])], [patch(3, 1, "late", "eu")], [patch(5, 1, "new"), patch(7, 3, "added")], [patch(2, 2, "old")]]
+    index = spark.createDataFrame([(1, "i", "a", "us", 1.0, None, ["t"]), (2, "i", "b", None, 2.0, 0.5, [])], "record_id long, index_name string, kind string, region string, amount double, score double, tags array<string>")
+    folded, through = None, -1
+    for n, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(source)
+        record_patches.start(spark, source, schema, log, ckpt, max_files_per_trigger=None).awaitTermination()
+        through = record_patches.compact(spark, log, schema, str(tmp_path / f"fold{n}"), folded, through)
+        folded = spark.read.parquet(str(tmp_path / f"fold{n}"))
+        assert through == n - 1  # the last batch might still be being written
+        got = {str(r) for r in record_patches.current(spark, index, log, schema, folded, through).collect()}
+        seen = spark.createDataFrame([r for part in arrivals[: n + 1] for r in part], schema)
+        assert got == {str(r) for r in apply_record_fold(index, fold_record_patches(seen)).collect()}
+
+
+def test_task_stream_gives_the_same_table_after_compactions(spark, sf0001, tmp_path):
+    tasks, changes = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("tasks", "task_changes"))
+    source, log, ckpt = str(tmp_path / "src"), str(tmp_path / "log"), str(tmp_path / "ckpt")
+    net, through = None, -1
+    for n in range(3):
+        changes.where(F.pmod(F.hash("change_id"), F.lit(3)) == n).write.mode("append").parquet(source)
+        task_changes.start(spark, source, changes.schema, tasks, log, ckpt, max_files_per_trigger=None).awaitTermination()
+        through = task_changes.compact(spark, log, changes.schema, str(tmp_path / f"net{n}"), net, through)
+        net = str(tmp_path / f"net{n}")
+        rows = lambda df: sorted(map(str, df.collect()))
+        assert rows(task_changes.current(spark, tasks, log, changes.schema, net, through)) == rows(task_changes.current(spark, tasks, log, changes.schema))
+    assert through == 1
+
 
 def test_topic_index_keeps_one_row_a_file_across_restarts(spark, tmp_path):
     from strata.operators.keyed_index import read_index

@@ -273,7 +273,11 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that score as toxic; learned from the labels that aren't held out."""
+    """``docs`` without those that score as toxic; learned from the labels that aren't held out.
+
+    Null and empty texts stay, as do rows without an id; repeated rows stay or go
+    together. An empty table gives no rows.
+    """
     scored = scored_documents(docs, labels.where(~is_held_out(F.col("doc_id"))))
     return scored.where(F.col("score") < TOXIC_FROM).select("doc.*")
 

@@ -87,3 +87,11 @@ def test_json_documents_round_trip(spark, folder):
                 assert doc[c] == {k: x for k, x in v.items() if x is not None}
             else:
                 assert doc[c] == v, c
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_exported_lines_are_the_documents_of_one_source(spark, folder):
+    of_source = {rid for rid, source in current_rows(folder, ["record_id", "source_id"]) if source == 17}
+    got = [(r.record_id, json.loads(r.json)) for r in RS.record_scan_export_json(spark, root(folder)).collect()]
+    want = {r.record_id: json.loads(r.json) for r in RS.records_to_json(spark, root(folder)).collect() if r.record_id in of_source}
+    assert len(got) == len(want) and dict(got) == want

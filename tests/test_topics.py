@@ -213,3 +213,13 @@ def test_pairing_has_the_largest_sum():
         pairs = T.pair_topics(similar)
         assert sorted(pairs) == list(range(k))
         assert total(pairs) == pytest.approx(max(map(total, itertools.permutations(range(k)))))
+
+
+def test_capped_vocabulary_holds_the_most_frequent_terms(spark, sf0001):
+    from strata.plans import file_topics
+
+    rows = file_topics.capped_vocab_topics(spark, sf0001).collect()
+    counts = {r["term"]: r["n"] for r in file_topics.drop_frequent_terms(spark, sf0001).collect()}
+    floor = sorted(counts.values(), reverse=True)[:2000][-1]
+    assert {(r["topic"], r["rank"]) for r in rows} == {(t, k) for t in range(10) for k in range(10)}
+    assert all(counts[r["term"]] >= floor for r in rows)

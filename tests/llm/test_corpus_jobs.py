@@ -122,6 +122,33 @@ def test_passages_of_over_fifty_words_go(spark):
     assert len(long.encode()) < 400 and got == dict(enumerate(want))
 
 
+@pytest.mark.parametrize("parts", [1, 2])
+def test_equal_runs_of_words_are_found_by_their_bytes(parts):
+    # Made up: few different words and gaps, so that many runs of four words repeat.
+    rng = np.random.default_rng(3)
+    texts = ["".join(w + g for w, g in zip(rng.choice(["ab", "a", "é", "字"], 40), rng.choice([" ", ", "], 40))).rstrip(", ") for _ in range(6)]
+    contexts, want, runs = [t.encode() for t in texts], [], Counter()
+    for data in contexts:
+        starts, ends, _ = repeated_passages.find_words(np.array([0, len(data)]), np.frombuffer(data, np.uint8))
+        want.append([(a, b, data[a:b]) for a, b in zip(starts, ends[3:])])
+        runs.update(x for _, _, x in want[-1])
+    table = pa.table({"anchor": range(6), "context": range(6), "bytes": contexts, "copies": [1] * 6, "starts": [len(w) for w in want], "parts": [parts] * 6})
+    got = repeated_passages.repeated_strings(table, n_words=4).to_pylist()
+    inside = lambda pairs: {i for a, b in pairs for i in range(a, b)}
+    for row, strings in zip(got, want):
+        assert inside(zip(row["runs"][::2], row["runs"][1::2])) == inside((a, b) for a, b, x in strings if runs[x] > 1)
+    assert sum(len(row["hashes"]) for row in got) == (len(runs) if parts > 1 else 0)
+
+
+def test_runs_of_words_apart_in_shards_still_meet(spark, docs, monkeypatch):
+    some = docs.where("doc_id in (0, 1, 2, 6, 7)")
+    digest = lambda: Counter((r["doc_id"], r["text"]) for r in repeated_passages.remove_repeated_passages(some, n_words=51).collect())
+    whole = digest()
+    monkeypatch.setattr(repeated_passages, "SHARD_CONTEXTS", 1)
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 700)
+    assert digest() == whole
+
+
 def test_suffix_ranks_order_prefixes():
     data = np.frombuffer(b"banana bandana banana" * 3, np.uint8)
     padded = data.tobytes() + bytes(20)

@@ -144,6 +144,12 @@ def test_no_held_out_tokens_choose_the_smallest_count(spark):
         FT.compare_topic_counts(docs, [2], dropped_terms=8)
 
 
+def test_large_fits_have_few_large_partitions():
+    assert [T.fit_partitions(n) for n in (0, 100_000, 250_000)] == [2, 2, 5]
+    assert T.fit_partitions(3_000_000) == T.fit_partitions(30_000_000) == T.FIT_TASKS
+    assert T.fit_partitions(200_000_000) == 50
+
+
 def test_likelihood_is_that_of_the_model(job):
     row = job.avg_log_likelihood().first()
     assert row.documents == job.doc_ids.count() and row.log_prior == job.model.logPrior()

@@ -144,6 +144,20 @@ def test_no_held_out_tokens_choose_the_smallest_count(spark):
         FT.compare_topic_counts(docs, [2], dropped_terms=8)
 
 
+def test_held_out_bound_is_that_of_mllib(job):
+    some = job.vectors.where("doc_id % 3 = 0")
+    assert math.isclose(T.heldout_perplexity(job.model, some), job.model.toLocal().logPerplexity(some), rel_tol=1e-5)
+    assert T.heldout_perplexity(job.model, some.limit(0)) is None
+
+
+def test_log_gamma_and_slope():
+    x = [1e-3, 0.1, 1.0, 1.1, 2.5, 40.0, 1e5]
+    value, slope = T.log_gamma_and_slope(x)
+    assert value == pytest.approx([math.lgamma(v) for v in x], rel=1e-11, abs=1e-11)
+    step = [v * 1e-5 for v in x]
+    assert slope == pytest.approx([(math.lgamma(v + h) - math.lgamma(v - h)) / (2 * h) for v, h in zip(x, step)], rel=1e-4, abs=1e-5)
+
+
 def test_large_fits_have_few_large_partitions():
     assert [T.fit_partitions(n) for n in (0, 100_000, 250_000)] == [2, 2, 5]
     assert T.fit_partitions(3_000_000) == T.fit_partitions(30_000_000) == T.FIT_TASKS

@@ -16,6 +16,7 @@ from strata.operators import keyed_index
 from strata.operators import topics as T
 from strata.operators import vectors as V
 from strata.session import new_work_dir, read_if_written
+from strata.streaming.common import limit_lookup_tasks
 
 _INDEX_TYPE = (
     "path string, modified_at timestamp_ntz, size_bytes long, topic int, probability double, terms array<string>"
@@ -53,6 +54,7 @@ def start(
         finally:
             files.unpersist()
 
+    limit_lookup_tasks(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

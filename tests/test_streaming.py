@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from strata.operators.records import current_records
 from strata.plans.record_changes import apply_record_fold, fold_record_patches
 from strata.streaming import record_index, record_patches, task_changes, term_counts
+from strata.streaming.common import LOOKUP_TASKS
 
 SCHEMA = "record_id long, version long, kind string"
 
@@ -114,3 +115,19 @@ def test_topic_index_keeps_one_row_a_file_across_restarts(spark, tmp_path):
     second = arrive(("/b", engine, "2026-01-02"), ("/e", engine, "2026-01-02"))
     assert set(second) == {"/a", "/b", "/e"} and second["/a"] == first["/a"]
     assert set(second["/b"]["terms"][:4]) == set(ENGINE)
+
+
+def test_a_stream_looks_up_many_files_in_few_tasks(spark, tmp_path):
+    source = tmp_path / "files"
+    source.mkdir()
+    for i in range(150):
+        (source / f"{i}.txt").write_text("several words")
+    spark.conf.unset(LOOKUP_TASKS)
+    query = term_counts.start(spark, str(source), str(tmp_path / "log"), str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(query.runId) for s in tracker.getJobInfo(job).stageIds]
+    assert stages
+    assert max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
+    got = {r.term: r.n for r in term_counts.current(spark, str(tmp_path / "log")).collect()}
+    assert got == {"several": 150, "words": 150}

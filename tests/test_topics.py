@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.operators import topics as T
 from strata.operators import vectors as V
 from strata.plans import file_topics as FT
+from strata.session import shared_dir
 
 
 def test_k_below_two_is_rejected():
@@ -15,6 +16,13 @@ def test_k_below_two_is_rejected():
         T.TopicSettings(k=1)
 
 
+def test_a_short_fit_is_checkpointed_on_its_way(spark):
+    shared_dir(spark)
+    docs = spark.createDataFrame([(i, ["apple", "engine"]) for i in range(4)], "doc_id long, tokens array<string>")
+    vecs = V.vectorizer(["apple", "engine"]).transform(docs)
+    assert T.fit_lda(vecs, T.TopicSettings(k=2, iterations=4)).getCheckpointFiles()
+
+
 @pytest.mark.parametrize("seed", [1, 7, 42])
 def test_planted_topics_are_recovered(spark, seed):
     fruit = ["apple", "banana", "cherry", "grape"]

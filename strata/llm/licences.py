@@ -85,7 +85,10 @@ def ascii_lower(text: Column) -> Column:
     return F.lower(text)
 
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Runs of letters, digits and all characters beyond ASCII. The same class written as excluded
+# ranges is several times slower where many tasks share a JVM.
+_WORD = r"[0-9a-z\x80-\x{10FFFF}]+"
+_ANY_CASE_WORD = r"[0-9A-Za-z\x80-\x{10FFFF}]+"
 
 
 def licence_places(docs: DataFrame, row_key: Column) -> DataFrame:
@@ -136,7 +139,7 @@ def document_licences(spark: SparkSession, root: str) -> DataFrame:
         F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
         F.max("coverage").alias("score"),
     )
-    n_words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")), F.lit(0)).cast("long")
+    n_words = F.coalesce(F.regexp_count("text", F.lit(_ANY_CASE_WORD)), F.lit(0)).cast("long")
     return (
         docs.select("doc_id", row_key.alias("row_key"), n_words.alias("n_words"))
         .join(found, "row_key", "left")

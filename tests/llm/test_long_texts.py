@@ -79,3 +79,22 @@ def test_broken_codings_give_what_can_be_read():
     assert warc.derive(response("Content-Encoding: gzip", half))[1]["content"].startswith("word")
     assert warc.derive(response("Transfer-Encoding: chunked", b"3\r\nabc\r\nzz"))[1]["content"] == "abc"
     assert warc.derive(response("Transfer-Encoding: chunked", b"0\r\n\r\n"))[1]["content"] == ""
+
+
+def test_words_of_licence_search_are_found_fast(spark):
+    excluded = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+    text = F.concat(F.repeat(F.lit("plain wörds, 12 𝒶b\n"), 200), F.col("id").cast("string"))
+    docs = spark.range(0, 4_000, 1, 8).select(text.alias("text"))
+
+    def count(pattern):
+        """The number of words and the least time of three runs."""
+        times = []
+        for _ in range(3):
+            began = time.perf_counter()
+            words = docs.agg(F.sum(F.regexp_count("text", F.lit(pattern)))).first()[0]
+            times.append(time.perf_counter() - began)
+        return words, min(times)
+
+    (n_excluded, slow), (n_words, fast) = count(excluded), count(licences._WORD)
+    assert n_words == n_excluded == 4_000 * 801
+    assert 1.3 * fast < slow
